@@ -1,0 +1,28 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after its row count has been measured against a
+limit; beyond the limit the join is left to Spark's shuffle strategies (with
+AQE's skew handling), so a dimension that grows with the data can never
+overflow executor memory.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+#: Rows above which a side is shuffled instead of broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, what: str = "table", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
+    n = df.limit(limit + 1).count()
+    if n <= limit:
+        return F.broadcast(df)
+    log.info("%s has more than %d rows; joining without broadcast", what, limit)
+    return df
