@@ -39,3 +39,16 @@ def over_prepared(body: str) -> str:
 
 def over_baseline(body: str) -> str:
     return compose(body, {"prepared": prepared_sql(), "baseline": load_sql("baseline_queue")})
+
+
+def warehouse_sql(name: str) -> str:
+    """Reference SQL of a warehouse job, with the intermediate views it builds on."""
+    views = {
+        "momentum_training_table": {"momentum": "momentum_features", "mix": "query_mix_features"},
+        "page_tiers": {"rates": "page_90d_rates"},
+        "time_split_cutoffs": {"labels": "forward_window_labels"},
+    }.get(name)
+    body = load_sql(name)
+    if not views:
+        return body
+    return compose(body, {view: load_sql(source) for view, source in views.items()})

@@ -67,9 +67,14 @@ def write_month_partitions(daily: DataFrame, path: str) -> None:
     daily.write.mode("overwrite").partitionBy("month").parquet(path)
 
 
-def read_months(spark: SparkSession, path: str, months: Sequence[str]) -> DataFrame:
-    """Read only the chosen month partitions; the predicate prunes folders at planning time."""
-    return spark.read.parquet(path).where(F.col("month").isin(list(months)))
+def read_months(spark: SparkSession, path: str, months: Sequence[str],
+                schema: T.StructType | None = None) -> DataFrame:
+    """Read only the chosen month partitions; the predicate prunes folders at planning time.
+
+    Pass the table's schema to keep ``month`` a string rather than an inferred type.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).where(F.col("month").isin(list(months)))
 
 
 #: Tokens a headered CSV export uses for missing values (pandas' default list).

@@ -67,7 +67,10 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key: list[
 
 
 def _is_null(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
 
 
 def _norm(v):
