@@ -1,8 +1,7 @@
 """Page-level features from the daily fact and the query mix.
 
 Windows are anchored on the table's latest report date, resolved once and
-passed as a literal so the date filter reaches the Parquet scan and prunes
-month partitions. Per-page aggregates group by ``(client, page)``: a page has
+passed as a literal so the date filter reaches the Parquet scan. Per-page aggregates group by ``(client, page)``: a page has
 at most one row per day (plus a few repeats), so even the client holding a
 third of the rows spreads over many small groups. Where a page-level
 aggregate needs distinct days, the window is first hash-partitioned by page,

@@ -2,8 +2,9 @@
 
 Each table is a Parquet dataset named ``<root>/<name>.parquet`` (a single file
 or a folder, partitioned or not). Reads are lazy: Catalyst prunes columns and
-pushes filters into the scan, and a ``month`` predicate prunes partitions of a
-month-partitioned daily fact.
+pushes filters into the scan (Parquet row-group statistics skip dates outside
+a window), and an opt-in ``month`` predicate prunes partitions of a
+month-partitioned daily fact whose months are known to match its dates.
 """
 
 from __future__ import annotations
@@ -55,15 +56,24 @@ def month_of(day: dt.date) -> str:
     return f"{day.year:04d}-{day.month:02d}"
 
 
-def date_window(start_exclusive: dt.date | None, end_inclusive: dt.date | None) -> Column:
-    """``start < report_date <= end`` plus the matching ``month`` range for pruning."""
+def date_window(start_exclusive: dt.date | None, end_inclusive: dt.date | None,
+                prune_months: bool = False) -> Column:
+    """``start < report_date <= end`` on the date column, pushed down to the scan.
+
+    With ``prune_months`` the matching ``month`` range is added as well, which
+    prunes month partitions at planning time. That is only right for a table
+    whose ``month`` always equals the month of ``report_date``, so it is off
+    unless the caller vouches for that.
+    """
     cond = F.lit(True)
     if start_exclusive is not None:
-        cond = cond & (F.col("report_date") > F.lit(start_exclusive)) \
-            & (F.col("month") >= F.lit(month_of(start_exclusive)))
+        cond = cond & (F.col("report_date") > F.lit(start_exclusive))
+        if prune_months:
+            cond = cond & (F.col("month") >= F.lit(month_of(start_exclusive)))
     if end_inclusive is not None:
-        cond = cond & (F.col("report_date") <= F.lit(end_inclusive)) \
-            & (F.col("month") <= F.lit(month_of(end_inclusive)))
+        cond = cond & (F.col("report_date") <= F.lit(end_inclusive))
+        if prune_months:
+            cond = cond & (F.col("month") <= F.lit(month_of(end_inclusive)))
     return cond
 
 
