@@ -31,15 +31,19 @@ def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def precision_at_k(df: DataFrame, label: str, score: str, ks: Sequence[int] = (20, 50, 100),
                    tie: str = "content_id") -> DataFrame:
-    """Mean label of the first min(k, n) rows by score descending, then ``tie``; 0 if empty."""
+    """Mean label of the first min(k, n) rows by score descending, then ``tie``; 0 if empty.
+
+    Only the best max(k) rows are gathered (each task keeps its own best ones
+    before the merge); one aggregate over them gives every k.
+    """
     spark = df.sparkSession
     top = top_k(df.select(label, score, tie), [desc(score), asc(tie)], max(ks))
     # The window runs over at most max(ks) rows that the limit already gathered.
     ranked = top.withColumn("_rn", F.row_number().over(Window.orderBy(F.col(score).desc(), F.col(tie).asc())))
-    wanted = spark.createDataFrame([(int(k),) for k in ks], "k int")
-    hits = (wanted.join(ranked, F.col("_rn") <= F.col("k"), "left")
-            .groupBy("k").agg(F.coalesce(F.avg(F.col(label).cast("double")), F.lit(0.0)).alias("precision")))
-    return hits.select("k", "precision")
+    y = F.col(label).cast("double")
+    row = ranked.agg(*[F.avg(F.when(F.col("_rn") <= k, y)).alias(f"p{i}") for i, k in enumerate(ks)]).first()
+    values = [(int(k), float(row[f"p{i}"]) if row[f"p{i}"] is not None else 0.0) for i, k in enumerate(ks)]
+    return spark.createDataFrame(values, "k int, precision double")
 
 
 def confusion(df: DataFrame, label: str, score: str, threshold: float = 0.5) -> DataFrame:
@@ -112,14 +116,18 @@ def class_report(df: DataFrame, label: str, prediction: Column) -> DataFrame:
     def wmean(a: str, b: str) -> Column:
         return _ratio0(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), total)
 
+    def row(name: str, pr: Column, rc: Column, f: Column, support: Column) -> Column:
+        return F.struct(F.lit(name).alias("row_label"), pr.cast("double").alias("precision"),
+                        rc.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("long").alias("support"))
+
     rows = [
-        F.struct(F.lit("0").alias("row_label"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f1_0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1_1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.col("acc"), F.col("acc"), F.col("acc"), total),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f1_0") + F.col("f1_1")) / 2, total),
-        F.struct(F.lit("weighted avg"), wmean("p0", "p1"), wmean("r0", "r1"), wmean("f1_0", "f1_1"), total),
+        row("0", F.col("p0"), F.col("r0"), F.col("f1_0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1_1"), F.col("s1")),
+        row("accuracy", F.col("acc"), F.col("acc"), F.col("acc"), total),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f1_0") + F.col("f1_1")) / 2, total),
+        row("weighted avg", wmean("p0", "p1"), wmean("r0", "r1"), wmean("f1_0", "f1_1"), total),
     ]
     return (m.select(F.explode(F.array(*rows)).alias("r"))
             .select(F.col("r.row_label").alias("row_label"), F.col("r.precision").cast("double").alias("precision"),
@@ -136,27 +144,28 @@ def base_rate(df: DataFrame, label: str) -> DataFrame:
 
 def threshold_sweep(df: DataFrame, label: str, score: str,
                     cutoffs: Sequence[float] = tuple(round(0.1 * i, 1) for i in range(1, 10))) -> DataFrame:
-    """Rows captured, hits, false alarms, precision and recall at each score cutoff."""
+    """Rows captured, hits, false alarms, precision and recall at each score cutoff.
+
+    Each row is counted once, in the band of the highest cutoff it reaches
+    (a ``when`` chain over the sorted cutoffs); captured counts are then running
+    sums over the few bands, from the top cutoff down.
+    """
     spark: SparkSession = df.sparkSession
-    cuts = spark.createDataFrame([(float(c),) for c in cutoffs], "cutoff double")
+    cuts = sorted(float(c) for c in cutoffs)
+    band = F.lit(-1)
+    for i, c in enumerate(cuts):
+        band = F.when(F.col(score) >= F.lit(c), F.lit(i)).otherwise(band)
     y = F.col(label) == 1
-    # Per distinct score first, so the cutoff join touches one row per score value.
-    scores = df.groupBy(F.col(score).cast("double").alias("_score")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(y).alias("_pos"))
-    total_pos = F.sum("_pos").over(Window.partitionBy(F.lit(0)))
-    del total_pos
-    positives = scores.agg(F.coalesce(F.sum("_pos"), F.lit(0)).alias("all_pos"))
-    joined = cuts.join(F.broadcast(cuts).alias("c2"), "cutoff").select("cutoff") if False else cuts
-    swept = (joined.join(scores, F.col("_score") >= F.col("cutoff"), "left")
-             .groupBy("cutoff")
-             .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("captured"),
-                  F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("true_positives"))
-             .crossJoin(positives))
-    return swept.select(
-        "cutoff", "captured", "true_positives",
-        (F.col("captured") - F.col("true_positives")).alias("false_positives"),
-        _ratio0(F.col("true_positives"), F.col("captured")).alias("precision"),
-        _ratio0(F.col("true_positives"), F.col("all_pos")).alias("recall"))
+    bands = {r["band"]: (r["rows"], r["pos"]) for r in
+             df.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("rows"), F.count_if(y).alias("pos")).collect()}
+    all_pos = sum(p for _, p in bands.values())
+    out, rows, pos = [], 0, 0
+    for i in range(len(cuts) - 1, -1, -1):
+        r, p = bands.get(i, (0, 0))
+        rows, pos = rows + r, pos + p
+        out.append((cuts[i], rows, pos, rows - pos, pos / rows if rows else 0.0, pos / all_pos if all_pos else 0.0))
+    return spark.createDataFrame(sorted(out), "cutoff double, captured long, true_positives long, "
+                                              "false_positives long, precision double, recall double")
 
 
 def calibration_table(df: DataFrame, label: str, score: str, bins: int = 10) -> DataFrame:

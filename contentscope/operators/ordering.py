@@ -170,24 +170,51 @@ def running_total(df: DataFrame, order: Sequence[OrderKey], value_cols: Sequence
     return out.drop(BUCKET)
 
 
-def percentile_rank(df: DataFrame, column: str, out: str,
-                    bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
-    """Average-tie percentile rank: (rows below + (rows equal + 1) / 2) / n; null counts as 0.
+def value_ranks(df: DataFrame, columns: Sequence[str], bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """Average 1-based rank of every distinct value of each column: ``(column_name, value, avg_rank)``.
 
-    Works on the distinct values with their counts, so a value shared by many
-    rows costs one row; the small value table is joined back by value.
+    The columns are unpivoted into one long table and reduced to a count per
+    distinct ``(column, value)``; one distributed running count over that
+    table ranks every column at once (ties share their mean rank). Null
+    values are skipped.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("_vr")).select("_vr.column_name", "_vr.value").where(F.col("value").isNotNull())
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_vr_count"))
+    cum = running_total(counts, [asc("column_name"), asc("value")], ["_vr_count"], bucketing=bucketing)
+    starts = cum.groupBy("column_name").agg(F.min(F.col("cum__vr_count") - F.col("_vr_count")).alias("_vr_start"))
+    return (cum.join(F.broadcast(starts), "column_name")
+            .select("column_name", "value",
+                    (F.col("cum__vr_count") - F.col("_vr_start")
+                     - (F.col("_vr_count") - F.lit(1)) / F.lit(2.0)).alias("avg_rank")))
+
+
+def with_ranks(df: DataFrame, columns: dict[str, str], scale_by_rows: bool = False,
+               null_as_zero: bool = False, bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """Add, for each ``source -> out`` pair, the average rank of the row's value.
+
+    With ``scale_by_rows`` the rank is divided by the row count (a percentile
+    rank); with ``null_as_zero`` nulls rank as 0. Each column's distinct-value
+    rank table is joined back by value, broadcast when its size is checked.
     """
-    value = F.coalesce(F.col(column).cast("double"), F.lit(0.0))
-    counts = df.groupBy(value.alias("_pr_value")).agg(F.count(F.lit(1)).alias("_pr_count"))
-    cum = running_total(counts, [asc("_pr_value")], ["_pr_count"], bucketing=bucketing)
-    total = df.count()
-    ranks = cum.select(
-        "_pr_value",
-        ((F.col("cum__pr_count") - (F.col("_pr_count") - F.lit(1)) / F.lit(2.0)) / F.lit(float(max(total, 1))))
-        .alias(out))
-    return (df.withColumn("_pr_value", value)
-            .join(sized_broadcast(ranks, "percentile rank values"), "_pr_value", "left")
-            .drop("_pr_value"))
+    value = {c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if null_as_zero else F.col(c).cast("double"))
+             for c in columns}
+    keyed = df.withColumns({f"_rk_{i}": value[c] for i, c in enumerate(columns)})
+    ranks = value_ranks(keyed, [f"_rk_{i}" for i in range(len(columns))], bucketing).persist()
+    n = float(max(df.count(), 1)) if scale_by_rows else 1.0
+    out = keyed
+    for i, (c, name) in enumerate(columns.items()):
+        table = ranks.where(F.col("column_name") == f"_rk_{i}").select(
+            F.col("value").alias(f"_rk_{i}"), (F.col("avg_rank") / F.lit(n)).alias(name))
+        out = out.join(sized_broadcast(table, f"ranks of {c}"), f"_rk_{i}", "left")
+    return out.drop(*[f"_rk_{i}" for i in range(len(columns))])
+
+
+def percentile_rank(df: DataFrame, column: str, out: str,
+                    bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """Average-tie percentile rank: (rows below + (rows equal + 1) / 2) / n; null counts as 0."""
+    return with_ranks(df, {column: out}, scale_by_rows=True, null_as_zero=True, bucketing=bucketing)
 
 
 def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
@@ -229,3 +256,52 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
 def top_k(df: DataFrame, order: Sequence[OrderKey], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; each task keeps only its own best ``k``."""
     return df.orderBy(*[key.sort_expr() for key in order]).limit(k)
+
+
+def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence[float],
+                      bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per ``group`` (nulls skipped).
+
+    Returns ``group``, ``n`` (non-null values) and one ``q<i>`` column per
+    requested quantile, in order. The work is a count per distinct
+    ``(group, value)``, one distributed running count over that small table,
+    and a broadcast lookup of the two values around each wanted position, so a
+    group holding a third of all rows costs no more than any other group and
+    no task buffers a group's values. Groups whose values are all null are
+    returned with ``n = 0`` and null quantiles.
+    """
+    g, v = "_gq_group", "_gq_value"
+    base = df.select(F.col(group).alias(g), F.col(value).cast("double").alias(v))
+    counts = base.where(F.col(v).isNotNull()).groupBy(g, v).agg(F.count(F.lit(1)).alias("_gq_count"))
+    # Ordering needs non-null keys: a null flag, then the group value with nulls filled by a typed default.
+    filler = F.lit("") if dict(base.dtypes)[g] == "string" else F.lit(0).cast(dict(base.dtypes)[g])
+    counts = counts.withColumns({"_gq_gnull": F.col(g).isNull().cast("int"),
+                                 "_gq_gkey": F.coalesce(F.col(g), filler)})
+    cum = running_total(counts, [asc("_gq_gnull"), asc("_gq_gkey"), asc(v)], ["_gq_count"], bucketing=bucketing)
+    cum = cum.withColumn("_gq_end", F.col("cum__gq_count"))
+    groups = cum.groupBy(g).agg(F.min(F.col("_gq_end") - F.col("_gq_count")).alias("_gq_start"),
+                                F.sum("_gq_count").alias("_gq_n"))
+    local = (cum.join(sized_broadcast(groups, "quantile groups"), g)
+             .select(g, v, (F.col("_gq_end") - F.col("_gq_count") - F.col("_gq_start")).alias("_gq_from"),
+                     (F.col("_gq_end") - F.col("_gq_start")).alias("_gq_to")))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    wanted = (groups.select(g, "_gq_n", F.posexplode(qs).alias("_gq_i", "_gq_q"))
+              .withColumn("_gq_h", (F.col("_gq_n") - 1).cast("double") * F.col("_gq_q"))
+              .withColumn("_gq_lo", F.floor("_gq_h").cast("long"))
+              .withColumn("_gq_hi", F.ceil("_gq_h").cast("long")))
+    wanted = sized_broadcast(wanted, "quantile positions")
+    lo = local.alias("lo")
+    hi = local.alias("hi")
+    w = wanted.alias("w")
+    picked = (w.join(lo, (F.col(f"w.{g}").eqNullSafe(F.col(f"lo.{g}"))) & (F.col("lo._gq_from") <= F.col("w._gq_lo"))
+                     & (F.col("w._gq_lo") < F.col("lo._gq_to")))
+              .join(hi, (F.col(f"w.{g}").eqNullSafe(F.col(f"hi.{g}"))) & (F.col("hi._gq_from") <= F.col("w._gq_hi"))
+                    & (F.col("w._gq_hi") < F.col("hi._gq_to")))
+              .select(F.col(f"w.{g}").alias(g), "w._gq_i",
+                      (F.col(f"lo.{v}") + (F.col("w._gq_h") - F.col("w._gq_lo"))
+                       * (F.col(f"hi.{v}") - F.col(f"lo.{v}"))).alias("_gq_x")))
+    per_group = picked.groupBy(g).agg(F.map_from_entries(F.collect_list(F.struct("_gq_i", "_gq_x"))).alias("_gq_m"))
+    all_groups = base.groupBy(g).agg(F.count(v).alias("n"))
+    out = all_groups.join(per_group, g, "left")
+    return out.select(F.col(g).alias(group), "n",
+                      *[F.col("_gq_m").getItem(i).alias(f"q{i}") for i in range(len(quantiles))])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentscope.operators.ordering import (
-    DEFAULT_BUCKETING, Bucketing, asc, desc, exact_quantiles, global_row_number, percentile_rank)
+    DEFAULT_BUCKETING, Bucketing, asc, desc, exact_quantiles, global_row_number, with_ranks)
 
 
 @dataclass(frozen=True)
@@ -136,9 +136,8 @@ def baseline_action(reasons: Column) -> Column:
 def baseline_scores(prepared: DataFrame, weights: BaselineWeights = BaselineWeights(),
                     bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
     """Add the four components and the clipped weighted ``baseline_refresh_score``."""
-    df = percentile_rank(prepared, "impressions_90d", "visibility_score", bucketing)
-    df = percentile_rank(df, "days_since_last_update", "freshness_risk_score", bucketing)
-    df = percentile_rank(df, "word_count", "_word_rank", bucketing)
+    df = with_ranks(prepared, {"impressions_90d": "visibility_score", "days_since_last_update": "freshness_risk_score",
+                               "word_count": "_word_rank"}, scale_by_rows=True, null_as_zero=True, bucketing=bucketing)
     q = clip(F.col("avg_position"), 1.0, 50.0)
     lo, hi = min_max(prepared.select(clip(F.col("avg_position"), 1.0, 50.0).alias("q")), "q")
     v = F.col("visibility_score")

@@ -52,3 +52,29 @@ def warehouse_sql(name: str) -> str:
     if not views:
         return body
     return compose(body, {view: load_sql(source) for view, source in views.items()})
+
+
+def over_raw(name: str) -> str:
+    """A query over the raw export lines (view ``raw``)."""
+    return compose(load_sql(name), {"raw": load_sql("raw_lines")})
+
+
+def prepared_query(name: str) -> str:
+    """A query over the prepared pages (view ``prepared``)."""
+    return over_prepared(load_sql(name))
+
+
+def baseline_query(name: str) -> str:
+    """A query over the baseline queue (view ``baseline``) and the prepared pages."""
+    return over_baseline(load_sql(name))
+
+
+def final_rules_query(name: str) -> str:
+    """A query over the final-queue rules under the stand-in probability (view ``final_rules``)."""
+    return compose(load_sql(name), {"prepared": prepared_sql(), "baseline": load_sql("baseline_queue"),
+                                    "final_rules": load_sql("final_rules_view")})
+
+
+def table_query(name: str) -> str:
+    """A query over the stored tables only."""
+    return load_sql(name)
