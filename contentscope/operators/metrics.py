@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contentscope.operators.ordering import (
-    DEFAULT_BUCKETING, Bucketing, asc, desc, running_total, top_k)
+    DEFAULT_BUCKETING, Bucketing, asc, desc, grouped_row_number, running_total, top_k)
 
 
 def _ratio0(num: Column, den: Column) -> Column:
@@ -191,13 +191,79 @@ def error_slices(df: DataFrame, by: str, label: str, score: str, threshold: floa
                     _ratio0(tp, tp + fn).alias("recall"))
 
 
+def grouped_scorer_metrics(long: DataFrame, group: str, label: str, score: str, tie: str = "content_id",
+                           ks: Sequence[int] = (20, 50, 100), threshold: float = 0.5,
+                           bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """Long table ``(group, metric, value)``: precision at k, average precision, ROC AUC and threshold metrics.
+
+    ``long`` holds one row per (group, scored row), e.g. every scorer's score
+    of the same held-out pages. Each metric family is one grouped
+    computation over all groups at once.
+    """
+    y = F.col(label) == 1
+    ranked = grouped_row_number(long.select(group, label, score, tie), group, [desc(score), asc(tie)], "_rn",
+                                bucketing)
+    pk = ranked.groupBy(group).agg(*[
+        F.coalesce(F.avg(F.when(F.col("_rn") <= k, F.col(label).cast("double"))), F.lit(0.0)).alias(f"precision_at_{k}")
+        for k in ks])
+    pred = F.col(score) >= F.lit(threshold)
+    c = long.groupBy(group).agg(F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"),
+                                F.count_if(~pred & y).alias("fn"), F.count_if(~pred & ~y).alias("tn"))
+    tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
+    th = c.select(group, _ratio0(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+                  _ratio0(tp, tp + fp).alias("precision"), _ratio0(tp, tp + fn).alias("recall"))
+    th = th.withColumn("f1", _ratio0(F.lit(2.0) * F.col("precision") * F.col("recall"),
+                                     F.col("precision") + F.col("recall")))
+    auc = grouped_roc_auc(long, group, label, score, bucketing).select(group, "roc_auc")
+    ap = grouped_average_precision(long, group, label, score, bucketing)
+    wide = pk.join(ap, group, "full_outer").join(auc, group, "full_outer").join(th, group, "full_outer")
+    names = [f"precision_at_{k}" for k in ks] + ["average_precision", "roc_auc", "accuracy", "precision",
+                                                  "recall", "f1"]
+    return wide.select(group, F.explode(F.array(*[
+        F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])).alias("m")) \
+        .select(group, "m.metric", "m.value")
+
+
 def scorer_metrics(df: DataFrame, label: str, score: str, scorer: str, tie: str = "content_id",
                    bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
-    """Long table ``(scorer, metric, value)`` of every ranking and threshold metric."""
-    pk = precision_at_k(df, label, score, (20, 50, 100), tie).select(
-        F.concat(F.lit("precision_at_"), F.col("k").cast("string")).alias("metric"), F.col("precision").alias("value"))
-    ap = average_precision(df, label, score, bucketing).select(F.lit("average_precision").alias("metric"),
-                                                               F.col("average_precision").alias("value"))
-    auc = roc_auc(df, label, score, bucketing).select(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value"))
-    th = threshold_metrics(df, label, score)
-    return pk.unionByName(ap).unionByName(auc).unionByName(th).select(F.lit(scorer).alias("scorer"), "metric", "value")
+    """Long table ``(scorer, metric, value)`` of every ranking and threshold metric of one score."""
+    long = df.select(F.lit(scorer).alias("scorer"), label, score, tie)
+    return grouped_scorer_metrics(long, "scorer", label, score, tie, bucketing=bucketing)
+
+
+def grouped_average_precision(df: DataFrame, group: str, label: str, score: str,
+                              bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """Step-wise average precision per group (0.0 when a group has one class)."""
+    counts = df.groupBy(group, F.col(score).cast("double").alias("_score")).agg(
+        F.sum(F.col(label).cast("long")).alias("_pos"), F.count(F.lit(1)).alias("_all"))
+    cum = running_total(counts, [asc(group), desc("_score")], ["_pos", "_all"], bucketing=bucketing)
+    starts = cum.groupBy(group).agg(F.min(F.col("cum__pos") - F.col("_pos")).alias("_p0"),
+                                    F.min(F.col("cum__all") - F.col("_all")).alias("_a0"))
+    prec = (F.col("cum__pos") - F.col("_p0")) / (F.col("cum__all") - F.col("_a0")).cast("double")
+    s = (cum.join(F.broadcast(starts), group).groupBy(group)
+         .agg(F.sum("_pos").alias("_p"), F.sum("_all").alias("_n"), F.sum(F.col("_pos") * prec).alias("_sum")))
+    return s.select(group, F.when((F.col("_p") > 0) & (F.col("_n") > F.col("_p")),
+                                  F.col("_sum") / F.col("_p").cast("double")).otherwise(F.lit(0.0))
+                    .alias("average_precision"))
+
+
+def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str,
+                    bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """Area under the ROC curve per group (ties count half; 0.0 when a group has one class).
+
+    One distributed running count over ``(group, score)`` serves every group;
+    each group's start offset comes from a table with one row per group.
+    """
+    counts = df.groupBy(group, F.col(score).cast("double").alias("_score")).agg(
+        F.sum(F.col(label).cast("long")).alias("_pos"), F.sum((F.lit(1) - F.col(label)).cast("long")).alias("_neg"))
+    cum = running_total(counts, [asc(group), asc("_score")], ["_neg"], bucketing=bucketing)
+    cum = cum.withColumn("_below", F.col("cum__neg") - F.col("_neg"))
+    starts = cum.groupBy(group).agg(F.min("_below").alias("_start"))
+    won = F.col("_pos") * ((F.col("_below") - F.col("_start")).cast("double") + F.lit(0.5) * F.col("_neg"))
+    s = (cum.join(F.broadcast(starts), group)
+         .groupBy(group).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
+                             F.sum(won).alias("_won")))
+    p, n = F.col("positives"), F.col("negatives")
+    return s.select(group, p.cast("long").alias("positives"), n.cast("long").alias("negatives"),
+                    F.when((p > 0) & (n > 0), F.col("_won") / (p * n).cast("double")).otherwise(F.lit(0.0))
+                    .alias("roc_auc"))

@@ -154,6 +154,21 @@ def global_row_number(df: DataFrame, order: Sequence[OrderKey], out: str = "row_
             .drop(BUCKET, "_off_n"))
 
 
+def grouped_row_number(df: DataFrame, group: str, order: Sequence[OrderKey], out: str = "row_number",
+                       bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+    """1..n within each value of ``group`` (non-null) in ``order``, without a window per group.
+
+    One distributed row number over ``(group, order)``, minus each group's
+    start taken from a table with one row per group, so a group holding most
+    rows is still spread over many tasks.
+    """
+    ranked = global_row_number(df, [asc(group)] + list(order), "_grn", bucketing)
+    starts = ranked.groupBy(group).agg(F.min("_grn").alias("_grn_start"))
+    return (ranked.join(sized_broadcast(starts, "row number groups"), group)
+            .withColumn(out, (F.col("_grn") - F.col("_grn_start") + 1).cast("int"))
+            .drop("_grn", "_grn_start"))
+
+
 def running_total(df: DataFrame, order: Sequence[OrderKey], value_cols: Sequence[str],
                   prefix: str = "cum_", bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in a total ``order``, as ``cum_<col>``."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from contentscope.operators import signals as G
 from contentscope.operators.metrics import base_rate as _base_rate
 from contentscope.operators.metrics import precision_at_k
+from contentscope.operators.splits import client_folds, client_holdout, stratified_split
 from contentscope.plans.snapshot import prepared_pages, read_snapshot
 
 
@@ -91,3 +92,19 @@ def ctr_gap_queue(spark: SparkSession, root: str) -> DataFrame:
 def label_rows(spark: SparkSession, root: str) -> DataFrame:
     """Prepared pages' ids and labels, for joins onto scored rows."""
     return prepared_pages(spark, root).select("content_id", F.col("is_declining_label"))
+
+
+def client_kfold_assignment(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Client-disjoint folds for out-of-fold validation."""
+    return client_folds(prepared_pages(spark, root), k, seed=seed).select("content_id", "client_id", "fold")
+
+
+def client_group_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Train/test assignment with no client on both sides."""
+    return client_holdout(prepared_pages(spark, root)).select("content_id", "client_id", "split", "scheme")
+
+
+def stratified_holdout(spark: SparkSession, root: str, frac: float = 0.2, seed: int = 42) -> DataFrame:
+    """Class-proportional train/test split of prepared pages."""
+    return stratified_split(prepared_pages(spark, root), "is_declining_label", "content_id", frac, seed).select(
+        "content_id", "is_declining_label", "split")
