@@ -11,6 +11,7 @@ single-task window or a driver-side sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -212,3 +213,95 @@ def standardize(df: DataFrame, columns: Sequence[str] = MODEL_NUMERICS, stats_fr
         else:
             out[f"{prefix}{c}"] = (F.col(c).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
     return df.withColumns(out)
+
+
+# Signal verdicts -------------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class Claim:
+    """A claimed signal: along ``order`` of ``bucket``, the ``stat`` of ``metric`` moves in ``direction``."""
+
+    name: str
+    bucket: str
+    order: tuple[str, ...]
+    metric: str
+    stat: str = "median"
+    direction: int = 1
+
+
+#: Claims tested by default, each in the form 'as the bucket goes up, the metric goes up (or down)'.
+DEFAULT_CLAIMS = (
+    Claim("longer_pages_get_more_impressions", "word_count_tier", ("<1000", "1000-2000", "2000-3500", "3500+"),
+          "impressions_90d", "median", 1),
+    Claim("stale_pages_decline_more", "freshness_tier", ("0-30", "31-90", "91-180", "181+"),
+          "is_declining_label", "mean", 1),
+    Claim("better_position_gets_higher_ctr", "position_tier", ("top_3", "page_1", "striking", "page_3_5", "deep"),
+          "ctr", "median", -1),
+    Claim("older_pages_get_more_impressions", "age_tier", ("91-180", "181-365", "365+"), "impressions_90d",
+          "median", 1),
+)
+
+
+def bucket_table(df: DataFrame, claims: Sequence[Claim]) -> DataFrame:
+    """Rows, mean and exact median of each claim's metric per bucket (one long pass for every claim)."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c.name).alias("claim"), F.col(c.bucket).cast("string").alias("bucket"),
+                 F.col(c.metric).cast("double").alias("value")) for c in claims])).alias("x")).select("x.*")
+    keyed = long.withColumn("_key", F.concat_ws("\u0001", "claim", "bucket"))
+    stats = keyed.groupBy("_key", "claim", "bucket").agg(F.count(F.lit(1)).alias("rows"), F.avg("value").alias("mean"))
+    medians = grouped_quantiles(keyed, "_key", "value", [0.5]).select("_key", F.col("q0").alias("median"))
+    return stats.join(medians, "_key", "left").drop("_key")
+
+
+def verdict(values: Sequence[float], direction: int, flat_tolerance: float) -> str:
+    """CONFIRMED when every step moves the claimed way, OPPOSITE when every step moves against it,
+    FALSE when every step is flat, MIXED otherwise."""
+    signs = []
+    for a, b in zip(values, values[1:]):
+        scale = max(abs(a), abs(b))
+        if scale == 0 or abs(b - a) <= flat_tolerance * scale:
+            signs.append(0)
+        else:
+            signs.append(1 if (b - a) * direction > 0 else -1)
+    if all(s == 0 for s in signs):
+        return "FALSE"
+    if all(s == 1 for s in signs):
+        return "CONFIRMED"
+    if all(s == -1 for s in signs):
+        return "OPPOSITE"
+    return "MIXED"
+
+
+def signal_verdicts(df: DataFrame, claims: Sequence[Claim] = DEFAULT_CLAIMS, min_rows: int = 50,
+                    flat_tolerance: float = 0.05) -> DataFrame:
+    """Bucket table per claim with counted buckets, effect size (last / first counted value) and verdict.
+
+    Buckets under ``min_rows`` are shown but not counted; a claim with fewer
+    than two counted buckets gets no verdict ('insufficient data'). Only the
+    bucket table (claims x buckets rows) reaches the driver.
+    """
+    table = {(r["claim"], r["bucket"]): r for r in bucket_table(df, claims).collect()}
+    out = []
+    for c in claims:
+        counted = []
+        for i, b in enumerate(c.order):
+            r = table.get((c.name, b))
+            rows = int(r["rows"]) if r else 0
+            value = (r["median"] if c.stat == "median" else r["mean"]) if r else None
+            if rows >= min_rows and value is not None:
+                counted.append(float(value))
+            out.append([c.name, c.metric, c.stat, b, i + 1, rows, value, rows >= min_rows])
+        if len(counted) >= 2:
+            v = verdict(counted, c.direction, flat_tolerance)
+            effect = counted[-1] / counted[0] if counted[0] else None
+            note = f"{len(counted)} counted buckets"
+        else:
+            v, effect, note = None, None, "insufficient data"
+        for row in out:
+            if row[0] == c.name and len(row) == 8:
+                row += [effect, v, note]
+    return df.sparkSession.createDataFrame(
+        [tuple(r) for r in out],
+        "claim string, metric string, stat string, bucket string, bucket_order int, rows long, value double, "
+        "counted boolean, effect_size double, verdict string, note string")

@@ -344,3 +344,85 @@ def time_split(rows: DataFrame, latest_cutoff: dt.date, horizon: int = 30) -> Da
                        F.when(c == F.lit(latest_cutoff), "test")
                        .when(c <= F.lit(days_before(latest_cutoff, horizon)), "train")
                        .otherwise("gap").alias("split"))
+
+
+#: Columns of the page snapshot, in export order.
+SNAPSHOT_COLUMNS = (
+    "content_id", "client_id", "search_volume", "competition", "cpc", "competition_level", "content_type",
+    "main_intent", "word_count", "char_count", "provider_used", "model_used", "content_age_days",
+    "days_since_last_update", "impressions_90d", "clicks_90d", "pageviews_90d", "sessions_90d", "users_90d",
+    "engaged_sessions_90d", "ai_sessions_90d", "scroll_events_90d", "days_with_impressions", "days_with_sessions",
+    "impressions_last_30d", "clicks_last_30d", "sessions_last_30d", "impressions_prev_30d", "clicks_prev_30d",
+    "sessions_prev_30d", "ctr", "engagement_rate", "scroll_rate", "ai_traffic_pct", "avg_position", "trend_pct",
+    "age_tier_order", "age_tier", "freshness_tier", "word_count_tier", "char_count_tier", "impression_tier",
+    "position_tier", "trend_direction")
+
+
+def page_snapshot(daily: DataFrame, content: DataFrame, clients: DataFrame, end: dt.date,
+                  days: int = 90, recent: int = 30) -> DataFrame:
+    """The 44-column page snapshot as of ``end``: one row per page of the content dimension.
+
+    One pass over the trailing window: rows are hash-partitioned by page,
+    summed per page and day (so active days are distinct dates), then summed
+    per page with conditional sums for the two 30-day windows. Page and client
+    attributes are joined after aggregating; pages without traffic get zero
+    totals, null rates and the ``no_data`` / ``none`` tiers.
+    """
+    last_start, prev_start = days_before(end, recent), days_before(end, 2 * recent)
+    window = by_page(trailing(daily, end, days))
+    per_day = window.groupBy(*PAGE_KEYS, "report_date").agg(
+        F.sum("gsc_impressions").alias("imp"), F.sum("gsc_clicks").alias("clk"), F.sum("sessions").alias("ses"),
+        F.sum("pageviews").alias("pv"), F.sum("users").alias("usr"), F.sum("engaged_sessions").alias("eng"),
+        F.sum("scroll_events").alias("scr"), F.sum("sessions_ai").alias("ai"),
+        F.sum(F.round(F.col("gsc_avg_position") * 10000).cast("long")).alias("pos_sum"),
+        F.count("gsc_avg_position").alias("pos_n"))
+    d = F.col("report_date")
+    last, prev = d > F.lit(last_start), (d > F.lit(prev_start)) & (d <= F.lit(last_start))
+    totals = per_day.groupBy(*PAGE_KEYS).agg(
+        sum0("imp").alias("impressions_90d"), sum0("clk").alias("clicks_90d"), sum0("pv").alias("pageviews_90d"),
+        sum0("ses").alias("sessions_90d"), sum0("usr").alias("users_90d"),
+        sum0("eng").alias("engaged_sessions_90d"), sum0("ai").alias("ai_sessions_90d"),
+        sum0("scr").alias("scroll_events_90d"),
+        F.count_if(F.col("imp") > 0).cast("long").alias("days_with_impressions"),
+        F.count_if(F.col("ses") > 0).cast("long").alias("days_with_sessions"),
+        sum0_when("imp", last).alias("impressions_last_30d"), sum0_when("clk", last).alias("clicks_last_30d"),
+        sum0_when("ses", last).alias("sessions_last_30d"), sum0_when("imp", prev).alias("impressions_prev_30d"),
+        sum0_when("clk", prev).alias("clicks_prev_30d"), sum0_when("ses", prev).alias("sessions_prev_30d"),
+        F.sum("pos_sum").alias("_pos_sum"), F.sum("pos_n").alias("_pos_n"))
+    owners = sized_broadcast(clients.groupBy("client_hash_id").agg(
+        F.max(F.col("gsc_data_start").isNotNull()).alias("_tracked")), "dim_clients")
+    pages = (content.join(owners, "client_hash_id", "left")
+             .join(totals, list(PAGE_KEYS), "left"))
+    age = F.datediff(F.lit(end), F.col("content_created_at")).cast("long")
+    stale = F.datediff(F.lit(end), F.col("content_updated_at")).cast("long")
+    z = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in (
+        "impressions_90d", "clicks_90d", "pageviews_90d", "sessions_90d", "users_90d", "engaged_sessions_90d",
+        "ai_sessions_90d", "scroll_events_90d", "days_with_impressions", "days_with_sessions",
+        "impressions_last_30d", "clicks_last_30d", "sessions_last_30d", "impressions_prev_30d", "clicks_prev_30d",
+        "sessions_prev_30d")}
+    pages = pages.withColumns(z)
+    position = mean_position_1dp(F.col("_pos_sum"), F.coalesce(F.col("_pos_n"), F.lit(0)))
+    lst, prv = F.col("impressions_last_30d"), F.col("impressions_prev_30d")
+    change = round_half_up(F.try_divide(F.lit(100.0) * (lst - prv).cast("double"), prv.cast("double")), 1)
+    return pages.select(
+        F.col("content_hash_id").alias("content_id"), F.col("client_hash_id").alias("client_id"),
+        "search_volume", "competition", "cpc", "competition_level", "content_type", "main_intent",
+        "word_count", "char_count", "provider_used", "model_used",
+        age.alias("content_age_days"), stale.alias("days_since_last_update"),
+        "impressions_90d", "clicks_90d", "pageviews_90d", "sessions_90d", "users_90d", "engaged_sessions_90d",
+        "ai_sessions_90d", "scroll_events_90d", "days_with_impressions", "days_with_sessions",
+        "impressions_last_30d", "clicks_last_30d", "sessions_last_30d", "impressions_prev_30d", "clicks_prev_30d",
+        "sessions_prev_30d",
+        pct(F.col("clicks_90d"), F.col("impressions_90d")).alias("ctr"),
+        pct(F.col("engaged_sessions_90d"), F.col("sessions_90d")).alias("engagement_rate"),
+        pct(F.col("scroll_events_90d"), F.col("pageviews_90d")).alias("scroll_rate"),
+        pct(F.col("ai_sessions_90d"), F.col("sessions_90d")).alias("ai_traffic_pct"),
+        position.alias("avg_position"),
+        F.when(prv != 0, change).alias("trend_pct"),
+        tiers.age_tier_order(age).alias("age_tier_order"), tiers.age_tier(age).alias("age_tier"),
+        tiers.freshness_tier(stale).alias("freshness_tier"),
+        tiers.word_count_tier(F.col("word_count")).alias("word_count_tier"),
+        tiers.char_count_tier(F.col("char_count")).alias("char_count_tier"),
+        tiers.impression_tier(F.col("impressions_90d"), F.col("_tracked")).alias("impression_tier"),
+        tiers.position_tier(position).alias("position_tier"),
+        trend_direction(lst, prv).alias("trend_direction"))

@@ -108,3 +108,8 @@ def stratified_holdout(spark: SparkSession, root: str, frac: float = 0.2, seed:
     """Class-proportional train/test split of prepared pages."""
     return stratified_split(prepared_pages(spark, root), "is_declining_label", "content_id", frac, seed).select(
         "content_id", "is_declining_label", "split")
+
+
+def signal_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Whether claimed signals hold on the prepared pages: bucket tables, effect sizes and verdicts."""
+    return G.signal_verdicts(prepared_pages(spark, root))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentscope.operators import warehouse as W
+from contentscope.operators.diagnosis import diagnose
 from contentscope.session import new_work_path
 from contentscope.sources.sinks import read_months, store_and_reload, write_month_partitions
 from contentscope.sources.warehouse import latest_report_date, read_daily, read_table, read_warehouse
@@ -132,3 +133,15 @@ def time_split_cutoffs(spark: SparkSession, root: str) -> DataFrame:
     if latest is None:
         return rows.select(*W.PAGE_KEYS, "cutoff_date", F.lit("test").alias("split"))
     return W.time_split(rows, latest)
+
+
+def page_snapshot_from_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The 44-column page snapshot built from daily facts and page metadata as of the latest report date."""
+    daily, end = _daily_and_end(spark, root)
+    return W.page_snapshot(daily, read_table(spark, root, "dim_content"), read_table(spark, root, "dim_clients"), end)
+
+
+def decline_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's drop classified as real, absorbed by a sibling, seasonal, click loss or noise."""
+    daily, end = _daily_and_end(spark, root)
+    return diagnose(daily, read_table(spark, root, "dim_content"), read_table(spark, root, "fact_content_query"), end)
