@@ -60,11 +60,11 @@ def baseline_refresh_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def label_summary(spark: SparkSession, root: str) -> DataFrame:
     """Lines before cleaning, rows after, positives and the positive rate."""
-    raw = read_snapshot(spark, root).agg(F.count(F.lit(1)).alias("raw_rows"))
+    raw_rows = read_snapshot(spark, root).count()
     prepared = prepared_pages(spark, root).agg(
         F.count(F.lit(1)).alias("prepared_rows"),
         F.coalesce(F.sum("is_declining_label"), F.lit(0)).cast("long").alias("positives"))
-    return raw.crossJoin(prepared).select(
-        "raw_rows", "prepared_rows", "positives",
+    return prepared.select(
+        F.lit(raw_rows).cast("long").alias("raw_rows"), "prepared_rows", "positives",
         F.coalesce(F.try_divide(F.col("positives").cast("double"), F.col("prepared_rows").cast("double")),
                    F.lit(0.0)).alias("positive_rate"))
