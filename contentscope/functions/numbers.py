@@ -17,9 +17,13 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """Text to double; blank, unparseable, NaN and infinite values become null."""
+    """Text to double; blank, unparseable, NaN and infinite values become null.
+
+    ``abs(v) < inf`` is false for NaN and the infinities and null for null,
+    so one comparison keeps exactly the finite numbers.
+    """
     v = F.trim(_col(c)).try_cast("double")
-    return F.when(is_finite(v), v)
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def is_finite(v: Column) -> Column:
@@ -34,8 +38,8 @@ def fill_nonfinite(c: str | Column, default: float = 0.0) -> Column:
 
 
 def integer_part(v: Column) -> Column:
-    """Whole part of a double as a long (12.0 -> 12, 12.7 -> 12, -3.5 -> -3)."""
-    return F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).try_cast("long")
+    """Whole part of a double as a long (12.0 -> 12, 12.7 -> 12, -3.5 -> -3): the cast truncates toward zero."""
+    return v.try_cast("long")
 
 
 def round_half_up(v: Column, digits: int) -> Column:

@@ -1,0 +1,7 @@
+"""Streaming jobs: none.
+
+The warehouse is loaded in daily batches and has no event streams, watermarks
+or per-key state; late-arriving days are handled by a batch cutoff
+(``contentscope.operators.warehouse.fresh_day_trim``) before any window is
+computed.
+"""
