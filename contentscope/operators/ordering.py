@@ -282,41 +282,44 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
     ``(group, value)``, one distributed running count over that small table,
     and a broadcast lookup of the two values around each wanted position, so a
     group holding a third of all rows costs no more than any other group and
-    no task buffers a group's values. Groups whose values are all null are
-    returned with ``n = 0`` and null quantiles.
+    no task buffers a group's values. A null group is a group of its own;
+    groups whose values are all null get ``n = 0`` and null quantiles.
     """
-    g, v = "_gq_group", "_gq_value"
-    base = df.select(F.col(group).alias(g), F.col(value).cast("double").alias(v))
-    counts = base.where(F.col(v).isNotNull()).groupBy(g, v).agg(F.count(F.lit(1)).alias("_gq_count"))
-    # Ordering needs non-null keys: a null flag, then the group value with nulls filled by a typed default.
-    filler = F.lit("") if dict(base.dtypes)[g] == "string" else F.lit(0).cast(dict(base.dtypes)[g])
-    counts = counts.withColumns({"_gq_gnull": F.col(g).isNull().cast("int"),
-                                 "_gq_gkey": F.coalesce(F.col(g), filler)})
+    v = "_gq_value"
+    # Non-null surrogate keys for the group: a null flag and the value with nulls filled.
+    gtype = dict(df.dtypes)[group]
+    filler = F.lit("") if gtype == "string" else F.lit(0).cast(gtype)
+    keys = ["_gq_gnull", "_gq_gkey"]
+    base = df.select(F.col(group).isNull().cast("int").alias("_gq_gnull"),
+                     F.coalesce(F.col(group), filler).alias("_gq_gkey"),
+                     F.col(group).alias("_gq_group"), F.col(value).cast("double").alias(v))
+    counts = base.where(F.col(v).isNotNull()).groupBy(*keys, v).agg(F.count(F.lit(1)).alias("_gq_count"))
     cum = running_total(counts, [asc("_gq_gnull"), asc("_gq_gkey"), asc(v)], ["_gq_count"], bucketing=bucketing)
-    cum = cum.withColumn("_gq_end", F.col("cum__gq_count"))
-    groups = cum.groupBy(g).agg(F.min(F.col("_gq_end") - F.col("_gq_count")).alias("_gq_start"),
-                                F.sum("_gq_count").alias("_gq_n"))
-    local = (cum.join(sized_broadcast(groups, "quantile groups"), g)
-             .select(g, v, (F.col("_gq_end") - F.col("_gq_count") - F.col("_gq_start")).alias("_gq_from"),
-                     (F.col("_gq_end") - F.col("_gq_start")).alias("_gq_to")))
+    groups = cum.groupBy(*keys).agg(F.min(F.col("cum__gq_count") - F.col("_gq_count")).alias("_gq_start"),
+                                    F.sum("_gq_count").alias("_gq_n"))
+    local = (cum.join(sized_broadcast(groups, "quantile groups"), keys)
+             .select(*keys, v, (F.col("cum__gq_count") - F.col("_gq_count") - F.col("_gq_start")).alias("_gq_from"),
+                     (F.col("cum__gq_count") - F.col("_gq_start")).alias("_gq_to")))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    wanted = (groups.select(g, "_gq_n", F.posexplode(qs).alias("_gq_i", "_gq_q"))
+    wanted = (groups.select(*keys, "_gq_n", F.posexplode(qs).alias("_gq_i", "_gq_q"))
               .withColumn("_gq_h", (F.col("_gq_n") - 1).cast("double") * F.col("_gq_q"))
               .withColumn("_gq_lo", F.floor("_gq_h").cast("long"))
               .withColumn("_gq_hi", F.ceil("_gq_h").cast("long")))
-    wanted = sized_broadcast(wanted, "quantile positions")
-    lo = local.alias("lo")
-    hi = local.alias("hi")
-    w = wanted.alias("w")
-    picked = (w.join(lo, (F.col(f"w.{g}").eqNullSafe(F.col(f"lo.{g}"))) & (F.col("lo._gq_from") <= F.col("w._gq_lo"))
+    w = sized_broadcast(wanted, "quantile positions").alias("w")
+    lo, hi = local.alias("lo"), local.alias("hi")
+
+    def same_group(other: str):
+        return (F.col("w._gq_gnull") == F.col(f"{other}._gq_gnull")) & (F.col("w._gq_gkey") == F.col(f"{other}._gq_gkey"))
+
+    picked = (w.join(lo, same_group("lo") & (F.col("lo._gq_from") <= F.col("w._gq_lo"))
                      & (F.col("w._gq_lo") < F.col("lo._gq_to")))
-              .join(hi, (F.col(f"w.{g}").eqNullSafe(F.col(f"hi.{g}"))) & (F.col("hi._gq_from") <= F.col("w._gq_hi"))
+              .join(hi, same_group("hi") & (F.col("hi._gq_from") <= F.col("w._gq_hi"))
                     & (F.col("w._gq_hi") < F.col("hi._gq_to")))
-              .select(F.col(f"w.{g}").alias(g), "w._gq_i",
+              .select(F.col("w._gq_gnull").alias("_gq_gnull"), F.col("w._gq_gkey").alias("_gq_gkey"), "w._gq_i",
                       (F.col(f"lo.{v}") + (F.col("w._gq_h") - F.col("w._gq_lo"))
                        * (F.col(f"hi.{v}") - F.col(f"lo.{v}"))).alias("_gq_x")))
-    per_group = picked.groupBy(g).agg(F.map_from_entries(F.collect_list(F.struct("_gq_i", "_gq_x"))).alias("_gq_m"))
-    all_groups = base.groupBy(g).agg(F.count(v).alias("n"))
-    out = all_groups.join(per_group, g, "left")
-    return out.select(F.col(g).alias(group), "n",
+    per_group = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_gq_i", "_gq_x"))).alias("_gq_m"))
+    all_groups = base.groupBy(*keys).agg(F.first("_gq_group").alias("_gq_group"), F.count(v).alias("n"))
+    out = all_groups.join(per_group, keys, "left")
+    return out.select(F.col("_gq_group").alias(group), "n",
                       *[F.col("_gq_m").getItem(i).alias(f"q{i}") for i in range(len(quantiles))])
