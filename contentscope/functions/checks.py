@@ -1,9 +1,10 @@
 """Size-checked broadcasts.
 
-A side is broadcast only after its row count has been measured against a
-limit; beyond the limit the join is left to Spark's shuffle strategies (with
-AQE's skew handling), so a dimension that grows with the data can never
-overflow executor memory.
+A side is broadcast only after its size has been bounded: by its row count
+(measured, or a bound the caller already holds) times an estimated row width
+from its schema. Beyond the limit the join is left to Spark's shuffle
+strategies (with AQE's skew handling), so a dimension that grows with the
+data can never overflow executor memory.
 """
 
 from __future__ import annotations
@@ -12,17 +13,58 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-#: Rows above which a side is shuffled instead of broadcast.
+#: Rows above which a side is never broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+#: Estimated bytes above which a side is never broadcast.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
-def sized_broadcast(df: DataFrame, what: str = "table", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
-    n = df.limit(limit + 1).count()
-    if n <= limit:
+#: Assumed average width of a string value, in bytes.
+STRING_BYTES = 32
+
+
+def field_bytes(dtype: T.DataType) -> int:
+    """A rough in-memory width of one value of ``dtype``."""
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dtype, (T.ShortType,)):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dtype, T.DecimalType):
+        return 16
+    if isinstance(dtype, T.StringType):
+        return STRING_BYTES
+    if isinstance(dtype, T.StructType):
+        return sum(field_bytes(f.dataType) for f in dtype.fields)
+    return 64
+
+
+def row_limit(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> int:
+    """The most rows of ``df`` that may be broadcast, by count and by estimated bytes."""
+    width = max(1, 16 + field_bytes(df.schema))
+    return max(1, min(limit, byte_limit // width))
+
+
+def sized_broadcast(df: DataFrame, what: str = "table", limit: int = BROADCAST_ROW_LIMIT,
+                    rows_at_most: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its rows and estimated bytes are within the limits, else ``df`` unchanged.
+
+    ``rows_at_most`` is a bound the caller already holds (for example the row
+    count of the input the table was derived from); when it is within the
+    limit the table is broadcast without counting it.
+    """
+    cap = row_limit(df, limit)
+    if rows_at_most is not None and rows_at_most <= cap:
+        return F.broadcast(df)
+    n = df.limit(cap + 1).count()
+    if n <= cap:
         return F.broadcast(df)
-    log.info("%s has more than %d rows; joining without broadcast", what, limit)
+    log.info("%s has more than %d rows; joining without broadcast", what, cap)
     return df

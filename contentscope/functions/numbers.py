@@ -26,6 +26,17 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
+def parse_decimal_sql(name: str) -> str:
+    """SQL text of ``parse_decimal`` over column ``name`` (one expression object per column)."""
+    v = f"try_cast(trim(CAST(`{name}` AS STRING)) AS DOUBLE)"
+    return f"CASE WHEN abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END"
+
+
+def parse_count_sql(name: str) -> str:
+    """SQL text of the integer part of ``parse_decimal`` (the cast truncates toward zero)."""
+    return f"try_cast({parse_decimal_sql(name)} AS BIGINT)"
+
+
 def is_finite(v: Column) -> Column:
     """True for a non-null value that is neither NaN nor infinite."""
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentscope.functions.numbers import integer_part, is_finite, parse_decimal
+from contentscope.functions.numbers import parse_count_sql, parse_decimal_sql
 
 #: Columns the export must carry; cleaning fails naming any that are absent.
 REQUIRED_COLUMNS = ("content_id", "client_id", "impressions_90d", "sessions_90d",
@@ -69,12 +69,8 @@ def conform_schema(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
 
 
 def parsed_numbers(df: DataFrame) -> dict[str, Column]:
-    """Raw numeric text parsed: unparseable, NaN or infinite values are null."""
-    out: dict[str, Column] = {}
-    for c in NUMERIC_COLUMNS:
-        v = parse_decimal(F.col(c).cast("string"))
-        out[c] = integer_part(v) if c in COUNT_COLUMNS else v
-    return out
+    """Raw numeric text parsed: unparseable, NaN or infinite values are null; counts keep the integer part."""
+    return {c: F.expr(parse_count_sql(c) if c in COUNT_COLUMNS else parse_decimal_sql(c)) for c in NUMERIC_COLUMNS}
 
 
 def parse_raw(df: DataFrame) -> DataFrame:
@@ -84,22 +80,24 @@ def parse_raw(df: DataFrame) -> DataFrame:
     return df.withColumns({c: parsed[c] for c in present})
 
 
-def fill_category(c: Column) -> Column:
+def fill_category_sql(name: str) -> str:
     """Null, empty or exactly 'nan' become 'unknown'; nothing is trimmed."""
-    return F.when(c.isNull() | (c == "") | (c == "nan"), F.lit("unknown")).otherwise(c)
+    return f"CASE WHEN `{name}` IS NULL OR `{name}` IN ('', 'nan') THEN 'unknown' ELSE CAST(`{name}` AS STRING) END"
 
 
 def clean_types(df: DataFrame) -> DataFrame:
-    """Numbers parsed and zero-filled (counts as longs), categories filled."""
-    parsed = parsed_numbers(df)
-    cols = {c: F.coalesce(parsed[c], F.lit(0).cast(parsed_type(c))) for c in NUMERIC_COLUMNS}
-    cols.update({c: fill_category(F.col(c).cast("string")) for c in CATEGORY_COLUMNS})
-    cols["source_row"] = F.col("source_row").cast("long")
-    return df.withColumns(cols)
+    """Numbers parsed and zero-filled (counts as longs), categories filled: one projection."""
+    exprs = {}
+    for c in NUMERIC_COLUMNS:
+        parsed = parse_count_sql(c) if c in COUNT_COLUMNS else parse_decimal_sql(c)
+        exprs[c] = F.expr(f"coalesce({parsed}, CAST(0 AS {parsed_type(c).upper()}))")
+    exprs.update({c: F.expr(fill_category_sql(c)) for c in CATEGORY_COLUMNS})
+    exprs["source_row"] = F.expr("CAST(source_row AS BIGINT)")
+    return df.withColumns(exprs)
 
 
 def parsed_type(c: str) -> str:
-    return "long" if c in COUNT_COLUMNS else "double"
+    return "bigint" if c in COUNT_COLUMNS else "double"
 
 
 def filter_eligible(df: DataFrame, min_age_days: int = 90) -> DataFrame:
@@ -144,8 +142,3 @@ def prepare_features(snapshot: DataFrame) -> DataFrame:
     df = filter_eligible(df)
     df = dedup_first(df.select(*[c for c in PREPARED_COLUMNS if c not in DERIVED_COLUMNS]))
     return add_features(df).select(*PREPARED_COLUMNS)
-
-
-def finite_flag(text: Column) -> Column:
-    """1 when the text parses as a finite decimal number, else 0."""
-    return is_finite(F.trim(text).try_cast("double")).cast("int")

@@ -201,8 +201,9 @@ def grouped_scorer_metrics(long: DataFrame, group: str, label: str, score: str,
     computation over all groups at once.
     """
     y = F.col(label) == 1
+    n = long.count()
     ranked = grouped_row_number(long.select(group, label, score, tie), group, [desc(score), asc(tie)], "_rn",
-                                bucketing)
+                                bucketing, n)
     pk = ranked.groupBy(group).agg(*[
         F.coalesce(F.avg(F.when(F.col("_rn") <= k, F.col(label).cast("double"))), F.lit(0.0)).alias(f"precision_at_{k}")
         for k in ks])
@@ -214,8 +215,8 @@ def grouped_scorer_metrics(long: DataFrame, group: str, label: str, score: str,
                   _ratio0(tp, tp + fp).alias("precision"), _ratio0(tp, tp + fn).alias("recall"))
     th = th.withColumn("f1", _ratio0(F.lit(2.0) * F.col("precision") * F.col("recall"),
                                      F.col("precision") + F.col("recall")))
-    auc = grouped_roc_auc(long, group, label, score, bucketing).select(group, "roc_auc")
-    ap = grouped_average_precision(long, group, label, score, bucketing)
+    auc = grouped_roc_auc(long, group, label, score, bucketing, n).select(group, "roc_auc")
+    ap = grouped_average_precision(long, group, label, score, bucketing, n)
     wide = pk.join(ap, group, "full_outer").join(auc, group, "full_outer").join(th, group, "full_outer")
     names = [f"precision_at_{k}" for k in ks] + ["average_precision", "roc_auc", "accuracy", "precision",
                                                   "recall", "f1"]
@@ -232,11 +233,11 @@ def scorer_metrics(df: DataFrame, label: str, score: str, scorer: str, tie: str
 
 
 def grouped_average_precision(df: DataFrame, group: str, label: str, score: str,
-                              bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+                              bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None) -> DataFrame:
     """Step-wise average precision per group (0.0 when a group has one class)."""
     counts = df.groupBy(group, F.col(score).cast("double").alias("_score")).agg(
         F.sum(F.col(label).cast("long")).alias("_pos"), F.count(F.lit(1)).alias("_all"))
-    cum = running_total(counts, [asc(group), desc("_score")], ["_pos", "_all"], bucketing=bucketing)
+    cum = running_total(counts, [asc(group), desc("_score")], ["_pos", "_all"], bucketing=bucketing, n=n)
     starts = cum.groupBy(group).agg(F.min(F.col("cum__pos") - F.col("_pos")).alias("_p0"),
                                     F.min(F.col("cum__all") - F.col("_all")).alias("_a0"))
     prec = (F.col("cum__pos") - F.col("_p0")) / (F.col("cum__all") - F.col("_a0")).cast("double")
@@ -248,7 +249,7 @@ def grouped_average_precision(df: DataFrame, group: str, label: str, score: str,
 
 
 def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str,
-                    bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+                    bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None) -> DataFrame:
     """Area under the ROC curve per group (ties count half; 0.0 when a group has one class).
 
     One distributed running count over ``(group, score)`` serves every group;
@@ -256,7 +257,7 @@ def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str,
     """
     counts = df.groupBy(group, F.col(score).cast("double").alias("_score")).agg(
         F.sum(F.col(label).cast("long")).alias("_pos"), F.sum((F.lit(1) - F.col(label)).cast("long")).alias("_neg"))
-    cum = running_total(counts, [asc(group), asc("_score")], ["_neg"], bucketing=bucketing)
+    cum = running_total(counts, [asc(group), asc("_score")], ["_neg"], bucketing=bucketing, n=n)
     cum = cum.withColumn("_below", F.col("cum__neg") - F.col("_neg"))
     starts = cum.groupBy(group).agg(F.min("_below").alias("_start"))
     won = F.col("_pos") * ((F.col("_below") - F.col("_start")).cast("double") + F.lit(0.5) * F.col("_neg"))

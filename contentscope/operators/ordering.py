@@ -141,9 +141,13 @@ def _bucket_offsets(tagged: DataFrame, value_cols: Sequence[str] | None) -> Data
 
 
 def global_row_number(df: DataFrame, order: Sequence[OrderKey], out: str = "row_number",
-                      bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
-    """Gap-free 1..n over the whole table in ``order`` (which should be total)."""
-    tagged, buckets = tag_buckets(df, order, bucketing)
+                      bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None) -> DataFrame:
+    """Gap-free 1..n over the whole table in ``order`` (which should be total).
+
+    ``n``, when given, is the row count or an upper bound of it; it saves the
+    counting job that sizes the buckets.
+    """
+    tagged, buckets = tag_buckets(df, order, bucketing, n)
     w = Window.partitionBy(BUCKET).orderBy(*[k.sort_expr() for k in order])
     ranked = tagged.withColumn(out, F.row_number().over(w))
     if buckets == 1:
@@ -155,24 +159,27 @@ def global_row_number(df: DataFrame, order: Sequence[OrderKey], out: str = "row_
 
 
 def grouped_row_number(df: DataFrame, group: str, order: Sequence[OrderKey], out: str = "row_number",
-                       bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+                       bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None) -> DataFrame:
     """1..n within each value of ``group`` (non-null) in ``order``, without a window per group.
 
     One distributed row number over ``(group, order)``, minus each group's
     start taken from a table with one row per group, so a group holding most
     rows is still spread over many tasks.
     """
-    ranked = global_row_number(df, [asc(group)] + list(order), "_grn", bucketing)
+    ranked = global_row_number(df, [asc(group)] + list(order), "_grn", bucketing, n)
     starts = ranked.groupBy(group).agg(F.min("_grn").alias("_grn_start"))
-    return (ranked.join(sized_broadcast(starts, "row number groups"), group)
+    return (ranked.join(sized_broadcast(starts, "row number groups", rows_at_most=n), group)
             .withColumn(out, (F.col("_grn") - F.col("_grn_start") + 1).cast("int"))
             .drop("_grn", "_grn_start"))
 
 
 def running_total(df: DataFrame, order: Sequence[OrderKey], value_cols: Sequence[str],
-                  prefix: str = "cum_", bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
-    """Inclusive running sums of ``value_cols`` in a total ``order``, as ``cum_<col>``."""
-    tagged, buckets = tag_buckets(df, order, bucketing)
+                  prefix: str = "cum_", bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in a total ``order``, as ``cum_<col>``.
+
+    ``n`` is an optional row count or upper bound that saves the sizing job.
+    """
+    tagged, buckets = tag_buckets(df, order, bucketing, n)
     w = (Window.partitionBy(BUCKET).orderBy(*[k.sort_expr() for k in order])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = tagged.select("*", *[F.sum(c).over(w).alias(f"{prefix}{c}") for c in value_cols])
@@ -185,7 +192,8 @@ def running_total(df: DataFrame, order: Sequence[OrderKey], value_cols: Sequence
     return out.drop(BUCKET)
 
 
-def value_ranks(df: DataFrame, columns: Sequence[str], bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+def value_ranks(df: DataFrame, columns: Sequence[str], bucketing: Bucketing = DEFAULT_BUCKETING,
+                n: int | None = None) -> DataFrame:
     """Average 1-based rank of every distinct value of each column: ``(column_name, value, avg_rank)``.
 
     The columns are unpivoted into one long table and reduced to a count per
@@ -197,7 +205,8 @@ def value_ranks(df: DataFrame, columns: Sequence[str], bucketing: Bucketing = DE
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
     ])).alias("_vr")).select("_vr.column_name", "_vr.value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_vr_count"))
-    cum = running_total(counts, [asc("column_name"), asc("value")], ["_vr_count"], bucketing=bucketing)
+    bound = None if n is None else n * len(columns)
+    cum = running_total(counts, [asc("column_name"), asc("value")], ["_vr_count"], bucketing=bucketing, n=bound)
     starts = cum.groupBy("column_name").agg(F.min(F.col("cum__vr_count") - F.col("_vr_count")).alias("_vr_start"))
     return (cum.join(F.broadcast(starts), "column_name")
             .select("column_name", "value",
@@ -206,23 +215,26 @@ def value_ranks(df: DataFrame, columns: Sequence[str], bucketing: Bucketing = DE
 
 
 def with_ranks(df: DataFrame, columns: dict[str, str], scale_by_rows: bool = False,
-               null_as_zero: bool = False, bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+               null_as_zero: bool = False, bucketing: Bucketing = DEFAULT_BUCKETING,
+               n: int | None = None) -> DataFrame:
     """Add, for each ``source -> out`` pair, the average rank of the row's value.
 
     With ``scale_by_rows`` the rank is divided by the row count (a percentile
     rank); with ``null_as_zero`` nulls rank as 0. Each column's distinct-value
     rank table is joined back by value, broadcast when its size is checked.
+    ``n`` is the row count of ``df`` when the caller already has it.
     """
     value = {c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if null_as_zero else F.col(c).cast("double"))
              for c in columns}
     keyed = df.withColumns({f"_rk_{i}": value[c] for i, c in enumerate(columns)})
-    ranks = value_ranks(keyed, [f"_rk_{i}" for i in range(len(columns))], bucketing).persist()
-    n = float(max(df.count(), 1)) if scale_by_rows else 1.0
+    rows = df.count() if n is None else n
+    ranks = value_ranks(keyed, [f"_rk_{i}" for i in range(len(columns))], bucketing, rows).persist()
+    scale = float(max(rows, 1)) if scale_by_rows else 1.0
     out = keyed
     for i, (c, name) in enumerate(columns.items()):
         table = ranks.where(F.col("column_name") == f"_rk_{i}").select(
-            F.col("value").alias(f"_rk_{i}"), (F.col("avg_rank") / F.lit(n)).alias(name))
-        out = out.join(sized_broadcast(table, f"ranks of {c}"), f"_rk_{i}", "left")
+            F.col("value").alias(f"_rk_{i}"), (F.col("avg_rank") / F.lit(scale)).alias(name))
+        out = out.join(sized_broadcast(table, f"ranks of {c}", rows_at_most=rows), f"_rk_{i}", "left")
     return out.drop(*[f"_rk_{i}" for i in range(len(columns))])
 
 
@@ -240,11 +252,13 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
     the values at the needed positions, never buffering the column in one task.
     """
     values = df.select(F.col(column).cast("double").alias("_q_value")).where(F.col("_q_value").isNotNull())
-    counts = values.groupBy("_q_value").agg(F.count(F.lit(1)).alias("_q_count"))
-    cum = running_total(counts, [asc("_q_value")], ["_q_count"], bucketing=bucketing)
-    n = values.count()
+    counts = values.groupBy("_q_value").agg(F.count(F.lit(1)).alias("_q_count")).persist()
+    # Non-null values (not the table's rows) set the quantile positions.
+    n = counts.agg(F.sum("_q_count")).first()[0] or 0
     if n == 0:
+        counts.unpersist()
         return [None for _ in quantiles]
+    cum = running_total(counts, [asc("_q_value")], ["_q_count"], bucketing=bucketing, n=n)
     positions: dict[int, float | None] = {}
     for q in quantiles:
         h = (n - 1) * q
@@ -256,6 +270,7 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
         hit = (F.col("cum__q_count") - F.col("_q_count") <= F.lit(p)) & (F.lit(p) < F.col("cum__q_count"))
         wanted = hit if wanted is None else (wanted | hit)
     rows = cum.where(wanted).select("_q_value", "_q_count", "cum__q_count").collect()
+    counts.unpersist()
     for p in positions:
         for r in rows:
             if r["cum__q_count"] - r["_q_count"] <= p < r["cum__q_count"]:
@@ -278,12 +293,13 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
     """Exact, linearly interpolated quantiles of ``value`` per ``group`` (nulls skipped).
 
     Returns ``group``, ``n`` (non-null values) and one ``q<i>`` column per
-    requested quantile, in order. The work is a count per distinct
-    ``(group, value)``, one distributed running count over that small table,
-    and a broadcast lookup of the two values around each wanted position, so a
-    group holding a third of all rows costs no more than any other group and
-    no task buffers a group's values. A null group is a group of its own;
-    groups whose values are all null get ``n = 0`` and null quantiles.
+    requested quantile, in order. The input is read once into a count per
+    distinct ``(group, value)`` (cached; partial aggregation runs before the
+    shuffle), then one distributed running count over that table and a
+    broadcast lookup of the two values around each wanted position give the
+    quantiles. A group holding a third of all rows costs no more than any other
+    group and no task buffers a group's values. A null group is a group of
+    its own; groups whose values are all null get ``n = 0`` and null quantiles.
     """
     v = "_gq_value"
     # Non-null surrogate keys for the group: a null flag and the value with nulls filled.
@@ -293,11 +309,15 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
     base = df.select(F.col(group).isNull().cast("int").alias("_gq_gnull"),
                      F.coalesce(F.col(group), filler).alias("_gq_gkey"),
                      F.col(group).alias("_gq_group"), F.col(value).cast("double").alias(v))
-    counts = base.where(F.col(v).isNotNull()).groupBy(*keys, v).agg(F.count(F.lit(1)).alias("_gq_count"))
-    cum = running_total(counts, [asc("_gq_gnull"), asc("_gq_gkey"), asc(v)], ["_gq_count"], bucketing=bucketing)
+    counts = base.groupBy(*keys, v).agg(F.count(F.lit(1)).alias("_gq_count"),
+                                        F.first("_gq_group").alias("_gq_group")).persist()
+    m = counts.count()
+    present = counts.where(F.col(v).isNotNull()).select(*keys, v, "_gq_count")
+    cum = running_total(present, [asc("_gq_gnull"), asc("_gq_gkey"), asc(v)], ["_gq_count"], bucketing=bucketing,
+                        n=m)
     groups = cum.groupBy(*keys).agg(F.min(F.col("cum__gq_count") - F.col("_gq_count")).alias("_gq_start"),
                                     F.sum("_gq_count").alias("_gq_n"))
-    local = (cum.join(sized_broadcast(groups, "quantile groups"), keys)
+    local = (cum.join(sized_broadcast(groups, "quantile groups", rows_at_most=m), keys)
              .select(*keys, v, (F.col("cum__gq_count") - F.col("_gq_count") - F.col("_gq_start")).alias("_gq_from"),
                      (F.col("cum__gq_count") - F.col("_gq_start")).alias("_gq_to")))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
@@ -305,7 +325,7 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
               .withColumn("_gq_h", (F.col("_gq_n") - 1).cast("double") * F.col("_gq_q"))
               .withColumn("_gq_lo", F.floor("_gq_h").cast("long"))
               .withColumn("_gq_hi", F.ceil("_gq_h").cast("long")))
-    w = sized_broadcast(wanted, "quantile positions").alias("w")
+    w = sized_broadcast(wanted, "quantile positions", rows_at_most=m * len(quantiles)).alias("w")
     lo, hi = local.alias("lo"), local.alias("hi")
 
     def same_group(other: str):
@@ -319,7 +339,9 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
                       (F.col(f"lo.{v}") + (F.col("w._gq_h") - F.col("w._gq_lo"))
                        * (F.col(f"hi.{v}") - F.col(f"lo.{v}"))).alias("_gq_x")))
     per_group = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_gq_i", "_gq_x"))).alias("_gq_m"))
-    all_groups = base.groupBy(*keys).agg(F.first("_gq_group").alias("_gq_group"), F.count(v).alias("n"))
+    all_groups = counts.groupBy(*keys).agg(
+        F.first("_gq_group").alias("_gq_group"),
+        F.coalesce(F.sum(F.when(F.col(v).isNotNull(), F.col("_gq_count"))), F.lit(0)).alias("n"))
     out = all_groups.join(per_group, keys, "left")
     return out.select(F.col("_gq_group").alias(group), "n",
                       *[F.col("_gq_m").getItem(i).alias(f"q{i}") for i in range(len(quantiles))])

@@ -134,10 +134,11 @@ def baseline_action(reasons: Column) -> Column:
 
 
 def baseline_scores(prepared: DataFrame, weights: BaselineWeights = BaselineWeights(),
-                    bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+                    bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None) -> DataFrame:
     """Add the four components and the clipped weighted ``baseline_refresh_score``."""
     df = with_ranks(prepared, {"impressions_90d": "visibility_score", "days_since_last_update": "freshness_risk_score",
-                               "word_count": "_word_rank"}, scale_by_rows=True, null_as_zero=True, bucketing=bucketing)
+                               "word_count": "_word_rank"}, scale_by_rows=True, null_as_zero=True, bucketing=bucketing,
+                    n=n)
     q = clip(F.col("avg_position"), 1.0, 50.0)
     lo, hi = min_max(prepared.select(clip(F.col("avg_position"), 1.0, 50.0).alias("q")), "q")
     v = F.col("visibility_score")
@@ -158,15 +159,16 @@ def baseline_queue(prepared: DataFrame, rules: RuleThresholds = RULES,
 
     Fails on empty input. Ranks are 1..n by score descending, then ``content_id``.
     """
-    if prepared.limit(1).count() == 0:
+    n = prepared.count()
+    if n == 0:
         raise ValueError("the prepared feature table is empty")
-    df = baseline_scores(prepared, bucketing=bucketing)
+    df = baseline_scores(prepared, bucketing=bucketing, n=n)
     reasons = baseline_reasons(rules)
     df = df.withColumns({
         "reason_codes": F.array_join(reasons, "|"),
         "suggested_action_baseline": baseline_action(reasons),
     })
-    df = global_row_number(df, [desc("baseline_refresh_score"), asc("content_id")], "baseline_rank", bucketing)
+    df = global_row_number(df, [desc("baseline_refresh_score"), asc("content_id")], "baseline_rank", bucketing, n)
     return df.select(*BASELINE_QUEUE_COLUMNS)
 
 
@@ -218,7 +220,8 @@ def blend_rules(queue: DataFrame, probability: str, rules: RuleThresholds = RULE
     probability counts as 0.
     """
     p = F.coalesce(F.col(probability).cast("double"), F.lit(0.0))
-    lo, hi = min_max(queue, "baseline_refresh_score")
+    stats = queue.agg(F.count(F.lit(1)), F.min("baseline_refresh_score"), F.max("baseline_refresh_score")).first()
+    n, lo, hi = stats[0], stats[1], stats[2]
     blended = F.lit(100.0) * (F.lit(0.70) * p + F.lit(0.30) * minmax_scaled(F.col("baseline_refresh_score"), lo, hi))
     reasons = final_reasons(F.col("reason_codes"), p, rules)
     df = queue.withColumns({
@@ -235,7 +238,7 @@ def blend_rules(queue: DataFrame, probability: str, rules: RuleThresholds = RULE
                                                       p50 if p50 is not None else 0.0, rules)).drop("_p")
     return global_row_number(
         df, [desc("final_refresh_score"), desc("impressions_90d"), desc("sessions_90d"), asc("content_id")],
-        "final_rank", bucketing)
+        "final_rank", bucketing, n)
 
 
 def stand_in_probability(stale: Column, label: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentscope.functions.checks import sized_broadcast
-from contentscope.functions.numbers import parse_decimal, safe_ratio
+from contentscope.functions.numbers import parse_decimal_sql, safe_ratio
 from contentscope.operators.cleaning import CATEGORY_COLUMNS, NUMERIC_COLUMNS, decline_label
 from contentscope.operators.ordering import asc, desc, global_row_number, grouped_quantiles, with_ranks
 
@@ -25,8 +25,9 @@ from contentscope.operators.ordering import asc, desc, global_row_number, groupe
 def raw_lines(snapshot: DataFrame) -> DataFrame:
     """Export lines with numeric text parsed (null unless a finite number); text kept as is."""
     present = [c for c in NUMERIC_COLUMNS if c in snapshot.columns]
-    return snapshot.withColumns({c: parse_decimal(F.col(c).cast("string")) for c in present}).withColumn(
-        "source_row", F.col("source_row").cast("long"))
+    exprs = {c: F.expr(parse_decimal_sql(c)) for c in present}
+    exprs["source_row"] = F.expr("CAST(source_row AS BIGINT)")
+    return snapshot.withColumns(exprs)
 
 
 def pearson(x: Column, y: Column) -> Column:

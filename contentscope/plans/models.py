@@ -319,8 +319,8 @@ def cluster_assignments(spark: SparkSession, root: str, ks: Sequence[int] = rang
     """K-means on standardized behaviour features, k chosen by silhouette, with a 2-D projection."""
     prepared = prepared_pages(spark, root)
     z = standardize(prepared, CLUSTER_FEATURES)
-    vec = z.select("content_id", array_to_vector(F.array(*[F.col(f"z_{c}") for c in CLUSTER_FEATURES]))
-                   .alias("_vector")).persist()
+    vec = ML.right_sized(z.select("content_id", array_to_vector(F.array(*[F.col(f"z_{c}") for c in CLUSTER_FEATURES]))
+                                  .alias("_vector"))).persist()
     evaluator = ClusteringEvaluator(featuresCol="_vector", predictionCol="_cluster")
     best = None
     for k in ks:
