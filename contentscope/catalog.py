@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("daily_distribution_profile", audits.daily_distribution_profile, lambda: S.table_query("daily_distribution_profile")),
     Job("cross_client_key_overlap", audits.cross_client_key_overlap, lambda: S.table_query("cross_client_key_overlap")),
     Job("analytics_flag_consistency", audits.analytics_flag_consistency, lambda: S.table_query("analytics_flag_consistency")),
+    Job("holdout_key_overlap", audits.holdout_key_overlap, lambda: S.table_query("holdout_key_overlap")),
     Job("baseline_precision_at_k", evaluation.baseline_precision_at_k, lambda: S.baseline_query("baseline_precision_at_k")),
     Job("baseline_threshold_metrics", evaluation.baseline_threshold_metrics, lambda: S.baseline_query("baseline_threshold_metrics")),
     Job("baseline_roc_auc", evaluation.baseline_roc_auc, lambda: S.baseline_query("baseline_roc_auc")),

@@ -48,11 +48,6 @@ def fill_nonfinite(c: str | Column, default: float = 0.0) -> Column:
     return F.when(is_finite(v), v).otherwise(F.lit(default))
 
 
-def integer_part(v: Column) -> Column:
-    """Whole part of a double as a long (12.0 -> 12, 12.7 -> 12, -3.5 -> -3): the cast truncates toward zero."""
-    return v.try_cast("long")
-
-
 def round_half_up(v: Column, digits: int) -> Column:
     """Round half away from zero for non-negative values: floor(x * 10^d + 0.5) / 10^d.
 

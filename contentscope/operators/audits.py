@@ -182,3 +182,19 @@ def presence_flags(snapshot: DataFrame, columns: Sequence[str] = PRESENCE_COLUMN
     return snapshot.select(F.col("source_row").cast("long"), "content_id",
                            *[parse_decimal(F.col(c).cast("string")).isNotNull().cast("int").alias(f"has_{c}")
                              for c in columns])
+
+
+def split_overlap(df: DataFrame, split: str, keys: Sequence[str], sides: tuple[str, str] = ("train", "test")) -> DataFrame:
+    """Key values found on both sides of a split: ``(key_type, key_value, <side>_pages, ...)``.
+
+    Each key column is unpivoted, counted per side in one aggregation and
+    kept when both sides carry it; nulls are ignored.
+    """
+    a, b = sides
+    long = df.select(F.col(split).alias("_side"), F.explode(F.array(*[
+        F.struct(F.lit(k).alias("key_type"), F.col(k).cast("string").alias("key_value")) for k in keys])).alias("k"))
+    long = long.select("_side", "k.key_type", "k.key_value").where(F.col("key_value").isNotNull())
+    counts = long.groupBy("key_type", "key_value").agg(
+        F.count_if(F.col("_side") == a).cast("long").alias(f"{a}_pages"),
+        F.count_if(F.col("_side") == b).cast("long").alias(f"{b}_pages"))
+    return counts.where((F.col(f"{a}_pages") > 0) & (F.col(f"{b}_pages") > 0))

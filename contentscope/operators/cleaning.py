@@ -73,11 +73,16 @@ def parsed_numbers(df: DataFrame) -> dict[str, Column]:
     return {c: F.expr(parse_count_sql(c) if c in COUNT_COLUMNS else parse_decimal_sql(c)) for c in NUMERIC_COLUMNS}
 
 
-def parse_raw(df: DataFrame) -> DataFrame:
-    """Raw lines with numbers parsed (null where not a finite number), text as is."""
-    present = [c for c in NUMERIC_COLUMNS if c in df.columns]
-    parsed = parsed_numbers(df)
-    return df.withColumns({c: parsed[c] for c in present})
+#: Text values read as true by ``coerce_boolean`` (after lower-casing).
+TRUE_TOKENS = ("true", "1", "yes", "y")
+
+#: Snapshot columns holding yes/no text; the export has none today.
+BOOLEAN_COLUMNS: tuple[str, ...] = ()
+
+
+def coerce_boolean(c: Column) -> Column:
+    """True when the lower-cased text is one of ``TRUE_TOKENS``; anything else, null included, is false."""
+    return F.coalesce(F.lower(c.cast("string")).isin(*TRUE_TOKENS), F.lit(False))
 
 
 def fill_category_sql(name: str) -> str:
@@ -92,6 +97,7 @@ def clean_types(df: DataFrame) -> DataFrame:
         parsed = parse_count_sql(c) if c in COUNT_COLUMNS else parse_decimal_sql(c)
         exprs[c] = F.expr(f"coalesce({parsed}, CAST(0 AS {parsed_type(c).upper()}))")
     exprs.update({c: F.expr(fill_category_sql(c)) for c in CATEGORY_COLUMNS})
+    exprs.update({c: coerce_boolean(F.col(c)) for c in BOOLEAN_COLUMNS if c in df.columns})
     exprs["source_row"] = F.expr("CAST(source_row AS BIGINT)")
     return df.withColumns(exprs)
 
@@ -105,6 +111,16 @@ def filter_eligible(df: DataFrame, min_age_days: int = 90) -> DataFrame:
     return df.where((F.col("impressions_90d") > 0) & (F.col("content_age_days") >= min_age_days))
 
 
+def filter_volume(df: DataFrame, min_impressions: int | None = 100, require_clicks: bool = False) -> DataFrame:
+    """Volume floors for analyses: impressions at or above a floor, and/or impressions and clicks both above 0."""
+    cond = F.lit(True)
+    if min_impressions is not None:
+        cond = cond & (F.col("impressions_90d") >= min_impressions)
+    if require_clicks:
+        cond = cond & (F.col("impressions_90d") > 0) & (F.col("clicks_90d") > 0)
+    return df.where(cond)
+
+
 def dedup_first(df: DataFrame, key: str = "content_id", order: str = "source_row") -> DataFrame:
     """Keep, per ``key``, the row with the smallest ``order`` value.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from contentscope.functions.checks import sized_broadcast
 from contentscope.functions.numbers import parse_decimal_sql, safe_ratio
-from contentscope.operators.cleaning import CATEGORY_COLUMNS, NUMERIC_COLUMNS, decline_label
+from contentscope.operators.cleaning import CATEGORY_COLUMNS, NUMERIC_COLUMNS, decline_label, filter_volume
 from contentscope.operators.ordering import asc, desc, global_row_number, grouped_quantiles, with_ranks
 
 
@@ -59,7 +59,7 @@ def volume_traffic_corr(raw: DataFrame, x: str = "search_volume", y: str = "impr
 
 def mean_ctr_by(raw: DataFrame, keys: Sequence[str], min_impressions: int = 100) -> DataFrame:
     """Lines and unweighted mean CTR per group of visible lines (null keys form their own group)."""
-    return (raw.where(F.col("impressions_90d") >= min_impressions)
+    return (filter_volume(raw, min_impressions)
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("long").alias("lines"), F.avg("ctr").alias("mean_ctr")))
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contentscope.functions.checks import sized_broadcast
 from contentscope.operators import audits as A
+from contentscope.operators.splits import client_key, client_order
 from contentscope.plans.snapshot import read_snapshot
 from contentscope.sources.warehouse import latest_report_date, read_daily, read_table
 
@@ -58,3 +61,21 @@ def snapshot_grain_violations(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_missing_flags(spark: SparkSession, root: str) -> DataFrame:
     """Which numeric snapshot fields were present before any zero-filling."""
     return A.presence_flags(read_snapshot(spark, root))
+
+
+def holdout_key_overlap(spark: SparkSession, root: str, frac: float = 0.2, seed: int = 42) -> DataFrame:
+    """URL and keyword hashes carried by pages on both sides of a client holdout of the content table.
+
+    Pages are split by holding out the first max(1, round(frac * clients))
+    clients of the seeded order; any key on both sides would let a model see
+    a held-out client's page through another client's copy.
+    """
+    content = read_table(spark, root, "dim_content")
+    order = client_order(content, "client_hash_id", seed)
+    n_test = max(1, int(round(frac * order.count())))
+    split = (content.withColumn("_client", client_key(F.col("client_hash_id")))
+             .join(sized_broadcast(order, "clients"), "_client")
+             .withColumn("split", F.when(F.col("_client_rank") <= n_test, "test").otherwise("train")))
+    return A.split_overlap(split, "split", ["url_hash_id", "keyword_hash_id"]).withColumn(
+        "key_type", F.regexp_replace("key_type", "_hash_id$", "")).select(
+        "key_type", "key_value", "train_pages", "test_pages")

@@ -89,11 +89,6 @@ def ctr_gap_queue(spark: SparkSession, root: str) -> DataFrame:
     return G.ctr_gap_queue(prepared_pages(spark, root))
 
 
-def label_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared pages' ids and labels, for joins onto scored rows."""
-    return prepared_pages(spark, root).select("content_id", F.col("is_declining_label"))
-
-
 def client_kfold_assignment(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Client-disjoint folds for out-of-fold validation."""
     return client_folds(prepared_pages(spark, root), k, seed=seed).select("content_id", "client_id", "fold")

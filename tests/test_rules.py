@@ -112,3 +112,25 @@ def test_baseline_queue_rejects_empty_input(spark):
     rows = [("p4", "c3", "50", "1", "30", "up", "1", "article", 1)]
     with pytest.raises(ValueError):
         baseline_queue(prepare_features(raw_snapshot(spark, rows)))
+
+
+def test_coerce_boolean(spark):
+    from contentscope.operators.cleaning import coerce_boolean
+    df = spark.createDataFrame([("TRUE",), ("1",), ("Yes",), ("y",), ("no",), ("",), (None,), ("2",)], "v string")
+    got = [r[0] for r in df.select(coerce_boolean(F.col("v"))).collect()]
+    assert got == [True, True, True, True, False, False, False, False]
+
+
+def test_filter_volume(spark):
+    from contentscope.operators.cleaning import filter_volume
+    df = spark.createDataFrame([(99, 5), (100, 0), (5, 1), (0, 3)], "impressions_90d long, clicks_90d long")
+    assert sorted(r[0] for r in filter_volume(df, 100).collect()) == [100]
+    assert sorted(r[0] for r in filter_volume(df, None, require_clicks=True).collect()) == [5, 99]
+
+
+def test_split_overlap(spark):
+    from contentscope.operators.audits import split_overlap
+    df = spark.createDataFrame([("train", "u1", "k1"), ("test", "u1", None), ("train", "u2", "k1"),
+                                ("test", "u3", "k2"), ("test", None, "k1")], "split string, url string, kw string")
+    got = sorted(tuple(r) for r in split_overlap(df, "split", ["url", "kw"]).collect())
+    assert got == [("kw", "k1", 2, 1), ("url", "u1", 1, 1)]
