@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("time_split_cutoffs", warehouse.time_split_cutoffs, lambda: S.warehouse_sql("time_split_cutoffs")),
     Job("page_snapshot_from_daily", warehouse.page_snapshot_from_daily, None),
     Job("decline_diagnosis", warehouse.decline_diagnosis, None),
+    Job("warehouse_refresh_queue", warehouse.warehouse_refresh_queue, None),
     Job("signal_verdict", signals.signal_verdict, None),
     Job("search_volume_traffic_corr", signals.search_volume_traffic_corr, lambda: S.over_raw("search_volume_traffic_corr")),
     Job("ctr_by_position_tier", signals.ctr_by_position_tier, lambda: S.over_raw("ctr_by_position_tier")),
@@ -108,6 +109,7 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("leakage_ablation", models.leakage_ablation, None),
     Job("permutation_importance", models.permutation_importance, None),
     Job("out_of_fold_scores", models.out_of_fold_scores, None),
+    Job("out_of_fold_metrics", models.out_of_fold_metrics, None),
     Job("cluster_archetypes", models.cluster_archetypes, None),
     Job("cluster_profiles", models.cluster_profiles, None),
     Job("momentum_decline_model", models.momentum_decline_model, None),

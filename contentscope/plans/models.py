@@ -426,3 +426,13 @@ def momentum_decline_model(spark: SparkSession, root: str, test_frac: float = 0.
         F.col("majority_accuracy").alias("recall"), F.lit(None).cast("double").alias("f1"),
         F.col("rows").cast("long").alias("support"))
     return report.unionByName(rate)
+
+
+def out_of_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking and threshold metrics of the out-of-fold forest scores, per client fold and over all pages."""
+    scores = out_of_fold_scores(spark, root)
+    labels = prepared_pages(spark, root).select("content_id", LABEL)
+    scored = scores.join(labels, "content_id")
+    long = scored.select(F.col("fold").cast("string").alias("scope"), "content_id", LABEL, "probability").unionByName(
+        scored.select(F.lit("all").alias("scope"), "content_id", LABEL, "probability"))
+    return M.grouped_scorer_metrics(long, "scope", LABEL, "probability")

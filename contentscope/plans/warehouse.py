@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentscope.operators import warehouse as W
+from contentscope.operators.cleaning import prepare_features
 from contentscope.operators.diagnosis import diagnose
+from contentscope.operators.scoring import baseline_queue
 from contentscope.session import new_work_path
 from contentscope.sources.sinks import read_months, store_and_reload, write_month_partitions
 from contentscope.sources.warehouse import latest_report_date, read_daily, read_table, read_warehouse
@@ -145,3 +147,17 @@ def decline_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Each page's drop classified as real, absorbed by a sibling, seasonal, click loss or noise."""
     daily, end = _daily_and_end(spark, root)
     return diagnose(daily, read_table(spark, root, "dim_content"), read_table(spark, root, "fact_content_query"), end)
+
+
+def warehouse_refresh_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The baseline review queue computed from the warehouse itself.
+
+    The page snapshot is rebuilt from the daily facts (one aggregation keyed
+    by page), cleaned by the same preparation stage as an export and ranked by
+    the same rules, so the queue covers every page of the content table
+    without an intermediate export.
+    """
+    daily, end = _daily_and_end(spark, root)
+    pages = W.page_snapshot(daily, read_table(spark, root, "dim_content"), read_table(spark, root, "dim_clients"), end)
+    prepared = store_and_reload(spark, prepare_features(pages), new_work_path(spark, "warehouse_prepared"))
+    return baseline_queue(prepared)
