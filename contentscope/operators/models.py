@@ -17,7 +17,8 @@ weighted log-loss: regParam = 1 / (C * sum of weights).
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -243,6 +244,23 @@ def fit_boosted(train: DataFrame, enc: Encoding, label: str = LABEL, rounds: int
     return FittedModel("gradient_boosted", model, enc, kind="classifier")
 
 
+#: Independent fits submitted at once: their Spark jobs interleave on the cluster.
+FIT_PARALLELISM = 4
+
+
+def in_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = FIT_PARALLELISM) -> list:
+    """Run independent fitting tasks from a small thread pool, results in task order.
+
+    Each task submits its own Spark jobs; running them side by side keeps the
+    cluster busy while another task waits on a small job, the way Spark ML's
+    tuning estimators fit candidate models in parallel.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def fit_named(name: str, train: DataFrame, enc: Encoding, label: str = LABEL) -> FittedModel:
     return {"logistic_regression": fit_logistic, "decision_tree": fit_tree,
             "random_forest": fit_forest}[name](train, enc, label)

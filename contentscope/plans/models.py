@@ -83,8 +83,9 @@ def holdout_scores(rows: DataFrame, enc: ML.Encoding, baseline: DataFrame,
     """Test rows with the label, each model's probability (fitted on train rows) and the baseline score."""
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test").select("content_id", LABEL, ML.FEATURES)
-    for name in names:
-        test = ML.fit_named(name, train, enc).score(test, f"prob_{name}")
+    fitted = ML.in_parallel([lambda name=name: ML.fit_named(name, train, enc) for name in names])
+    for name, model in zip(names, fitted):
+        test = model.score(test, f"prob_{name}")
     base = baseline.select("content_id", "baseline_refresh_score")
     return test.drop(ML.FEATURES).join(base, "content_id", "left").withColumn(
         "baseline_refresh_score", F.coalesce(F.col("baseline_refresh_score"), F.lit(0.0))).persist()
@@ -135,7 +136,7 @@ def best_model_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refit_all(rows: DataFrame, enc: ML.Encoding, names: Sequence[str] = ML.MODEL_NAMES) -> list[ML.FittedModel]:
-    return [ML.fit_named(name, rows, enc) for name in names]
+    return ML.in_parallel([lambda name=name: ML.fit_named(name, rows, enc) for name in names])
 
 
 def top_importances(models: Sequence[ML.FittedModel], top: int = 25) -> list[tuple[str, int, str, float]]:
@@ -295,13 +296,17 @@ def out_of_fold_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     prepared = prepared_pages(spark, root)
     enc = ML.fit_encoding(prepared)
     rows = ML.encode(client_folds(prepared, k), enc).persist()
-    parts = []
-    for fold in range(k):
-        train = rows.where(F.col("fold") != fold)
-        held = rows.where(F.col("fold") == fold)
-        if train.limit(1).count() == 0 or held.limit(1).count() == 0:
-            continue
-        parts.append(ML.fit_forest(train, enc).score(held).select("content_id", "fold", "probability"))
+    present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    folds = [f for f in present if len(present) > 1]
+
+    def fold_scores(fold: int) -> DataFrame:
+        model = ML.fit_forest(rows.where(F.col("fold") != fold), enc)
+        return model.score(rows.where(F.col("fold") == fold)).select("content_id", "fold", "probability")
+
+    parts = ML.in_parallel([lambda fold=fold: fold_scores(fold) for fold in folds])
+    if not parts:
+        # One client fold only: no page can be scored by a model that never saw its client.
+        return spark.createDataFrame([], "content_id string, fold int, probability double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -322,13 +327,12 @@ def cluster_assignments(spark: SparkSession, root: str, ks: Sequence[int] = rang
     vec = ML.right_sized(z.select("content_id", array_to_vector(F.array(*[F.col(f"z_{c}") for c in CLUSTER_FEATURES]))
                                   .alias("_vector"))).persist()
     evaluator = ClusteringEvaluator(featuresCol="_vector", predictionCol="_cluster")
-    best = None
-    for k in ks:
+    def fit_k(k: int):
         model = KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol="_cluster", maxIter=50).fit(vec)
-        score = evaluator.evaluate(model.transform(vec))
-        if best is None or score > best[0]:
-            best = (score, k, model)
-    _, k, model = best
+        return evaluator.evaluate(model.transform(vec)), k, model
+
+    # Highest silhouette; ties go to the smaller k.
+    _, k, model = max(ML.in_parallel([lambda k=k: fit_k(k) for k in ks]), key=lambda r: (r[0], -r[1]))
     pca = PCA(k=2, inputCol="_vector", outputCol="_pcs").fit(vec)
     out = pca.transform(model.transform(vec)).select(
         "content_id", F.lit(k).cast("int").alias("k"), F.col("_cluster").cast("int").alias("cluster"),
