@@ -171,7 +171,7 @@ class FittedModel:
 
 
 def _prepare_fit(train: DataFrame, enc: Encoding, scaled: bool, weighted: bool,
-                 label: str) -> tuple[DataFrame, Scaler | None]:
+                 label: str, min_partitions: int = 1) -> tuple[DataFrame, Scaler | None]:
     rows = train if FEATURES in train.columns else encode(train, enc)
     scaler = fit_scaler(rows, len(enc.names)) if scaled else None
     if weighted:
@@ -179,7 +179,7 @@ def _prepare_fit(train: DataFrame, enc: Encoding, scaled: bool, weighted: bool,
     arr = F.col(FEATURES) if scaler is None else scaler.apply(F.col(FEATURES))
     rows = rows.select(F.col(label).cast("double").alias("_label"), array_to_vector(arr).alias(VECTOR),
                        *([F.col(WEIGHT)] if weighted else []))
-    return right_sized(rows).persist(), scaler
+    return right_sized(rows, min_partitions=min_partitions).persist(), scaler
 
 
 #: Training rows per partition: iterative fits run one job per iteration, so
@@ -187,11 +187,22 @@ def _prepare_fit(train: DataFrame, enc: Encoding, scaled: bool, weighted: bool,
 FIT_ROWS_PER_PARTITION = 250_000
 
 
-def right_sized(rows: DataFrame, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
-    """Merge partitions (without a shuffle) down to about ``rows_per_partition`` rows each."""
+def right_sized(rows: DataFrame, rows_per_partition: int = FIT_ROWS_PER_PARTITION,
+                min_partitions: int = 1) -> DataFrame:
+    """About ``rows_per_partition`` rows per partition, and at least ``min_partitions``.
+
+    Extra partitions are merged without a shuffle. Iterative fits (one small
+    job per iteration) want few partitions; tree ensembles, whose per-level
+    histogram work is heavy, ask for at least one partition per core.
+    """
     n = rows.count()
-    target = max(1, -(-n // rows_per_partition))
-    return rows.coalesce(target) if target < rows.rdd.getNumPartitions() else rows
+    target = max(min_partitions, -(-n // rows_per_partition))
+    current = rows.rdd.getNumPartitions()
+    if target < current:
+        return rows.coalesce(target)
+    if current < min_partitions:
+        return rows.repartition(target)
+    return rows
 
 
 def fit_logistic(train: DataFrame, enc: Encoding, label: str = LABEL, c: float = 1.0,
@@ -224,7 +235,8 @@ def fit_tree(train: DataFrame, enc: Encoding, label: str = LABEL, depth: int = 5
 def fit_forest(train: DataFrame, enc: Encoding, label: str = LABEL, trees: int = 200, depth: int = 10,
                min_leaf: int = 25, seed: int = 42) -> FittedModel:
     """Balanced 200-tree bootstrap forest of regression trees, sqrt(features) tried per split."""
-    rows, _ = _prepare_fit(train, enc, scaled=False, weighted=True, label=label)
+    rows, _ = _prepare_fit(train, enc, scaled=False, weighted=True, label=label,
+                           min_partitions=train.sparkSession.sparkContext.defaultParallelism)
     model = RandomForestRegressor(featuresCol=VECTOR, labelCol="_label", weightCol=WEIGHT, numTrees=trees,
                                   maxDepth=depth, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
                                   bootstrap=True, subsamplingRate=1.0, maxBins=64, seed=seed,
@@ -271,7 +283,8 @@ def fit_unweighted_forest(train: DataFrame, features: Sequence[str], label: str,
     """Plain random forest classifier grown as deep as Spark allows (depth 30)."""
     enc = Encoding(FeatureSpec(tuple(features), ()), {})
     rows = right_sized(encode(train, enc).select(F.col(label).cast("double").alias("_label"),
-                                                 array_to_vector(F.col(FEATURES)).alias(VECTOR))).persist()
+                                                 array_to_vector(F.col(FEATURES)).alias(VECTOR)),
+                       min_partitions=train.sparkSession.sparkContext.defaultParallelism).persist()
     model = RandomForestClassifier(featuresCol=VECTOR, labelCol="_label", numTrees=trees, maxDepth=30,
                                    minInstancesPerNode=1, featureSubsetStrategy="sqrt", maxBins=64, seed=seed,
                                    probabilityCol="_probability", rawPredictionCol="_raw",
