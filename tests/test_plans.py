@@ -15,7 +15,7 @@ MODEL_JOBS = {"logistic_decline_model", "decision_tree_model", "random_forest_mo
               "decline_model_predictions", "model_comparison_metrics", "best_model_selection",
               "feature_importance_top", "final_refresh_queue", "leakage_ablation", "permutation_importance",
               "out_of_fold_scores", "cluster_archetypes", "cluster_profiles", "momentum_decline_model",
-              "readable_tree_rules"}
+              "readable_tree_rules", "out_of_fold_metrics"}
 
 
 def plan_text(df) -> str:
