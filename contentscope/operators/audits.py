@@ -119,9 +119,14 @@ def distribution_profile(daily: DataFrame, columns: Sequence[str] = PROFILED_COL
     """
     long = daily.select(_stack([(c, F.col(c).cast("double")) for c in columns]).alias("s")).select(
         F.col("s.column_name").alias("column_name"), F.col("s.value").alias("value"))
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("non_null"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
+    # Moments of every column in one aggregation over the wide table, then one row per column.
+    stats = ("non_null", "mean", "stddev", "min", "max")
+    wide = daily.agg(*[agg(F.col(c).cast("double")).alias(f"{name}_{i}")
+                       for i, c in enumerate(columns)
+                       for name, agg in zip(stats, (F.count, F.avg, F.stddev_samp, F.min, F.max))])
+    moments = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{name}_{i}").alias(name) for name in stats])
+        for i, c in enumerate(columns)])).alias("m")).select("m.*")
     qs = grouped_quantiles(long, "column_name", "value", [0.5, 0.9, 0.99]).select(
         "column_name", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
     out = moments.join(qs, "column_name")
