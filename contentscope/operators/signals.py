@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from contentscope.functions.checks import sized_broadcast
 from contentscope.functions.numbers import parse_decimal_sql, safe_ratio
-from contentscope.operators.cleaning import CATEGORY_COLUMNS, NUMERIC_COLUMNS, decline_label, filter_volume
+from contentscope.operators.cleaning import NUMERIC_COLUMNS, decline_label, filter_volume
 from contentscope.operators.ordering import asc, desc, global_row_number, grouped_quantiles, with_ranks
 
 

@@ -8,7 +8,7 @@ results are exact and need no fitted model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contentscope.functions.numbers import round_half_up
@@ -116,11 +116,9 @@ ACTION_LABELS = {"refresh_and_review_ctr": "refresh + CTR", "refresh_and_review_
                  "expand_and_refresh": "expand + refresh"}
 
 
-def readable_action(c):
-    expr = F.when(F.lit(False), F.lit(None))
-    for code, label in ACTION_LABELS.items():
-        expr = expr.when(c == code, F.lit(label))
-    return expr.otherwise(c)
+def readable_action(c: Column) -> Column:
+    """Short action names for previews; other actions unchanged."""
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in ACTION_LABELS.items() for x in pair])[c], c)
 
 
 def queue_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

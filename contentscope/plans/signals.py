@@ -7,7 +7,6 @@ no dedup); jobs about the modelling data read the prepared pages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contentscope.operators import signals as G
 from contentscope.operators.metrics import base_rate as _base_rate
