@@ -170,7 +170,9 @@ def decline_predictions(spark: SparkSession, root: str) -> DataFrame:
     rows, enc = modelling_rows(spark, root)
     metrics = comparison_metrics(holdout_scores(rows, enc, baseline_queue_of(spark, root)))
     write_metrics(metrics.withColumnRenamed("scorer", "model"), new_work_path(spark, "decline_model_metrics"))
-    best = pick_best(metrics).first()["best_model_name"]
+    chosen = pick_best(metrics).first()
+    # No held-out rows means no evidence: the first preference stands, as in a full tie.
+    best = chosen["best_model_name"] if chosen is not None else ML.MODEL_NAMES[0]
     models = refit_all(rows, enc)
     write_table(spark.createDataFrame(top_importances(models), IMPORTANCE_SCHEMA),
                 new_work_path(spark, "decline_model_importances"))
