@@ -70,10 +70,13 @@ def test_decline_diagnosis_rules(spark):
     add("steady", 100, 100, 100)
     for p in range(6):                   # stable pages keep the site level up
         add(f"site{p}", 500, 500, 500)
+    for p in range(3):                   # a second client whose whole site drops together
+        add(f"season{p}", 200, 80, 80, client="c2")
     daily = spark.createDataFrame(
         rows, "report_date date, client_hash_id string, content_hash_id string, gsc_impressions long, "
               "gsc_clicks long, gsc_avg_position double")
-    pages = ["real", "lost", "gainer", "blip", "tiny", "clicks", "steady"] + [f"site{p}" for p in range(6)]
+    pages = (["real", "lost", "gainer", "blip", "tiny", "clicks", "steady"] + [f"site{p}" for p in range(6)]
+             + [f"season{p}" for p in range(3)])
     keywords = {"lost": "kw1", "gainer": "kw1"}
     content = spark.createDataFrame([(p, keywords.get(p)) for p in pages], "content_hash_id string, keyword_hash_id string")
     queries = spark.createDataFrame([("c1", "real", "q1", 10)],
@@ -85,3 +88,4 @@ def test_decline_diagnosis_rules(spark):
     assert got["blip"] == "noise" and got["tiny"] == "noise"
     assert got["clicks"] == "click_loss"
     assert got["steady"] == "no_decline" and got["gainer"] == "no_decline"
+    assert {got[f"season{p}"] for p in range(3)} == {"seasonal"}
