@@ -79,11 +79,13 @@ def boosted_decline_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_scores(rows: DataFrame, enc: ML.Encoding, baseline: DataFrame,
-                   names: Sequence[str] = ML.MODEL_NAMES) -> DataFrame:
+                   names: Sequence[str] = ML.MODEL_NAMES,
+                   fitted: Sequence[ML.FittedModel] | None = None) -> DataFrame:
     """Test rows with the label, each model's probability (fitted on train rows) and the baseline score."""
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test").select("content_id", LABEL, ML.FEATURES)
-    fitted = ML.in_parallel([lambda name=name: ML.fit_named(name, train, enc) for name in names])
+    if fitted is None:
+        fitted = ML.in_parallel([lambda name=name: ML.fit_named(name, train, enc) for name in names])
     for name, model in zip(names, fitted):
         test = model.score(test, f"prob_{name}")
     base = baseline.select("content_id", "baseline_refresh_score")
@@ -168,12 +170,18 @@ def decline_predictions(spark: SparkSession, root: str) -> DataFrame:
     and returns the stored predictions.
     """
     rows, enc = modelling_rows(spark, root)
-    metrics = comparison_metrics(holdout_scores(rows, enc, baseline_queue_of(spark, root)))
+    train = rows.where(F.col("split") == "train")
+    names = ML.MODEL_NAMES
+    # Holdout fits and refits on all rows are independent: submit all six together.
+    fits = ML.in_parallel([lambda name=name: ML.fit_named(name, train, enc) for name in names]
+                          + [lambda name=name: ML.fit_named(name, rows, enc) for name in names],
+                          parallelism=2 * len(names))
+    held, models = fits[:len(names)], fits[len(names):]
+    metrics = comparison_metrics(holdout_scores(rows, enc, baseline_queue_of(spark, root), names, held))
     write_metrics(metrics.withColumnRenamed("scorer", "model"), new_work_path(spark, "decline_model_metrics"))
     chosen = pick_best(metrics).first()
     # No held-out rows means no evidence: the first preference stands, as in a full tie.
     best = chosen["best_model_name"] if chosen is not None else ML.MODEL_NAMES[0]
-    models = refit_all(rows, enc)
     write_table(spark.createDataFrame(top_importances(models), IMPORTANCE_SCHEMA),
                 new_work_path(spark, "decline_model_importances"))
     scored = rows
