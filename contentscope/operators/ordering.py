@@ -317,31 +317,29 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
                         n=m)
     groups = cum.groupBy(*keys).agg(F.min(F.col("cum__gq_count") - F.col("_gq_count")).alias("_gq_start"),
                                     F.sum("_gq_count").alias("_gq_n"))
-    local = (cum.join(sized_broadcast(groups, "quantile groups", rows_at_most=m), keys)
-             .select(*keys, v, (F.col("cum__gq_count") - F.col("_gq_count") - F.col("_gq_start")).alias("_gq_from"),
-                     (F.col("cum__gq_count") - F.col("_gq_start")).alias("_gq_to")))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    wanted = (groups.select(*keys, "_gq_n", F.posexplode(qs).alias("_gq_i", "_gq_q"))
-              .withColumn("_gq_h", (F.col("_gq_n") - 1).cast("double") * F.col("_gq_q"))
-              .withColumn("_gq_lo", F.floor("_gq_h").cast("long"))
-              .withColumn("_gq_hi", F.ceil("_gq_h").cast("long")))
-    w = sized_broadcast(wanted, "quantile positions", rows_at_most=m * len(quantiles)).alias("w")
-    lo, hi = local.alias("lo"), local.alias("hi")
-
-    def same_group(other: str):
-        return (F.col("w._gq_gnull") == F.col(f"{other}._gq_gnull")) & (F.col("w._gq_gkey") == F.col(f"{other}._gq_gkey"))
-
-    picked = (w.join(lo, same_group("lo") & (F.col("lo._gq_from") <= F.col("w._gq_lo"))
-                     & (F.col("w._gq_lo") < F.col("lo._gq_to")))
-              .join(hi, same_group("hi") & (F.col("hi._gq_from") <= F.col("w._gq_hi"))
-                    & (F.col("w._gq_hi") < F.col("hi._gq_to")))
-              .select(F.col("w._gq_gnull").alias("_gq_gnull"), F.col("w._gq_gkey").alias("_gq_gkey"), "w._gq_i",
-                      (F.col(f"lo.{v}") + (F.col("w._gq_h") - F.col("w._gq_lo"))
-                       * (F.col(f"hi.{v}") - F.col(f"lo.{v}"))).alias("_gq_x")))
-    per_group = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_gq_i", "_gq_x"))).alias("_gq_m"))
+    # Per group, the interpolation point h = (n - 1) q of each quantile and the two positions around it.
+    positions = groups.select(*keys, "_gq_start", *[
+        c for i, q in enumerate(quantiles) for c in (
+            ((F.col("_gq_n") - 1).cast("double") * F.lit(float(q))).alias(f"_gq_h{i}"),
+            F.floor((F.col("_gq_n") - 1).cast("double") * F.lit(float(q))).cast("long").alias(f"_gq_lo{i}"),
+            F.ceil((F.col("_gq_n") - 1).cast("double") * F.lit(float(q))).cast("long").alias(f"_gq_hi{i}"))])
+    local = (cum.join(sized_broadcast(positions, "quantile groups", rows_at_most=m), keys)
+             .withColumns({"_gq_from": F.col("cum__gq_count") - F.col("_gq_count") - F.col("_gq_start"),
+                           "_gq_to": F.col("cum__gq_count") - F.col("_gq_start")}))
+
+    def value_at(pos: str) -> Column:
+        # Each row covers positions [from, to) of its group; exactly one row holds ``pos``.
+        return F.max(F.when((F.col("_gq_from") <= F.col(pos)) & (F.col(pos) < F.col("_gq_to")), F.col(v)))
+
+    picked = local.groupBy(*keys).agg(*[
+        c for i in range(len(quantiles)) for c in (
+            F.first(f"_gq_h{i}").alias(f"_gq_h{i}"), F.first(f"_gq_lo{i}").alias(f"_gq_lo{i}"),
+            value_at(f"_gq_lo{i}").alias(f"_gq_vlo{i}"), value_at(f"_gq_hi{i}").alias(f"_gq_vhi{i}"))])
+    per_group = picked.select(*keys, *[
+        (F.col(f"_gq_vlo{i}") + (F.col(f"_gq_h{i}") - F.col(f"_gq_lo{i}"))
+         * (F.col(f"_gq_vhi{i}") - F.col(f"_gq_vlo{i}"))).alias(f"q{i}") for i in range(len(quantiles))])
     all_groups = counts.groupBy(*keys).agg(
         F.first("_gq_group").alias("_gq_group"),
         F.coalesce(F.sum(F.when(F.col(v).isNotNull(), F.col("_gq_count"))), F.lit(0)).alias("n"))
     out = all_groups.join(per_group, keys, "left")
-    return out.select(F.col("_gq_group").alias(group), "n",
-                      *[F.col("_gq_m").getItem(i).alias(f"q{i}") for i in range(len(quantiles))])
+    return out.select(F.col("_gq_group").alias(group), "n", *[f"q{i}" for i in range(len(quantiles))])
