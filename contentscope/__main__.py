@@ -23,13 +23,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root", help="folder holding <table>.parquet")
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    run.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
+    run.add_argument("--master", default=None, help="Spark master URL, e.g. local[8]; default: the submitted one")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in sorted(JOBS.items()):
             print(f"{name:32s} {job.description}")
         return 0
-    spark = build_session(cores=args.master[6:-1] if args.master else "*")
+    spark = build_session(master=args.master)
     df = JOBS[args.job].run(spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -18,13 +18,20 @@ from pyspark.sql import SparkSession
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
 
-def build_session(app_name: str = "contentscope", cores: int | str = "*",
+def build_session(app_name: str = "contentscope", master: str | None = "local[*]",
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A session tuned for these jobs: AQE on, UI off, UTC dates, Arrow on."""
+    """A session tuned for these jobs: AQE on (coalescing, skew joins), UI off, UTC dates, Arrow on.
+
+    ``master`` is any Spark master URL; ``None`` keeps the one given by
+    ``spark-submit``. Shuffle partitions should be raised on a cluster so one
+    partition holds roughly the advisory size of post-shuffle data.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
