@@ -48,3 +48,14 @@ def test_month_partitions_are_pruned(spark):
 def test_no_single_task_window_over_pages(spark):
     text = plan_text(JOBS["baseline_refresh_queue"].run(spark, data_root("sf0.001")))
     assert "SinglePartition" not in text
+
+
+def test_dimensions_broadcast_into_the_star_join(spark):
+    text = plan_text(JOBS["star_enriched_daily"].run(spark, data_root("sf0.001")))
+    assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
+
+
+def test_page_aggregates_shuffle_by_page_not_client(spark):
+    text = plan_text(JOBS["page_snapshot_from_daily"].run(spark, data_root("sf0.001")))
+    exchanges = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert any("client_hash_id" in line and "content_hash_id" in line for line in exchanges), exchanges
