@@ -23,10 +23,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Encoded words that a task remembers; further ones are encoded each time.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 #: Texts are rendered in runs of about so many tokens.
-RENDERED_TOKENS = 1 << 18
+RENDERED_TOKENS = 1 << 16
 
 #: Stands for the end of a word; no byte is written like this.
 _END = "\0"
@@ -82,31 +82,36 @@ class WordEncoder:
         if not word:
             return []
         text = word + self._end
-        starting: list[list[str]] = [[] for _ in text]
+        if text in self._ids and self._fits("", text):
+            return [self._ids[text]]
+        size = len(text)
+        starting: list[list[str]] = [[] for _ in range(size)]
         for last, token in self._tokens.iter(text):
             starting[last + 1 - len(token)].append(token)  # the longest comes last
-        taken: list[tuple[int, int]] = []
-        tokens = [""]
+        compatible = self._compatible.get
+        tokens, places = [""], [0]
         no_boundary = set()
-        at, choice = 0, len(starting[0]) - 1
-        while at < len(text):
-            while choice >= 0:
-                token = starting[at][choice]
-                if at + len(token) not in no_boundary and self._fits(tokens[-1], token):
+        at = 0
+        left = starting[0]
+        while at < size:
+            before = tokens[-1]
+            while left:
+                token = left.pop()
+                end = at + len(token)
+                fits = compatible((before, token))
+                if end not in no_boundary and (self._fits(before, token) if fits is None else fits):
+                    tokens.append(token)
+                    places.append(at)
+                    at = end
+                    left = starting[at] if at < size else left
                     break
-                choice -= 1
-            if choice >= 0:
-                taken.append((at, choice))
-                tokens.append(token)
-                at += len(token)
-                choice = len(starting[at]) - 1 if at < len(text) else 0
-            elif taken:
+            else:
+                if len(tokens) == 1:
+                    raise ValueError(f"the vocabulary can't write {word!r}")
                 no_boundary.add(at)
-                at, choice = taken.pop()
                 tokens.pop()
-                choice -= 1
-            else:
-                raise ValueError(f"the vocabulary can't write {word!r}")
+                at = places.pop()
+                left = starting[at]
         return [self._ids[token] for token in tokens[1:]]
 
 
@@ -146,6 +151,7 @@ class TextCodec:
         self._split = re.compile("(" + "|".join(map(re.escape, self._added)) + ")") if self._added else None
         self._characters = {b: c for b, c in _byte_characters().items()}
         self._remembered: dict[str, bytes] = {}
+        self._words: dict[str, list[int]] = {}
         tokens = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         known = [tokens.get(i, "") for i in range(max(tokens) + 1)]
         self._token_text = OffsetTable([f"{t} " for t in known])
@@ -154,7 +160,12 @@ class TextCodec:
     def _encode_run(self, run: str) -> bytes:
         ids: list[int] = []
         for word in self._pattern.findall(run):
-            ids += self._encoder.encode(word.encode().decode("latin-1").translate(self._characters))
+            known = self._words.get(word)
+            if known is None:
+                known = self._encoder.encode(word.encode().decode("latin-1").translate(self._characters))
+                if len(self._words) < REMEMBERED:
+                    self._words[word] = known
+            ids += known
         found = np.array(ids, "<i4").tobytes()
         if len(self._remembered) < REMEMBERED:
             self._remembered[run] = found
