@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Tokens of partial pieces that are packed together.
-GROUP_TOKENS = 1 << 20
+GROUP_TOKENS = 1 << 19
 
 SCHEMA = ("doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, "
           "offset long, sequence_cost double")
@@ -105,7 +105,7 @@ def _pack(batches: Iterator[pa.RecordBatch], encode: Callable[[str], np.ndarray]
                 partial.append((doc_id, whole, ids[whole:].copy(), len(ids)))
             held += len(ids) - whole
             written += whole
-            if held >= GROUP_TOKENS or written >= 8 * GROUP_TOKENS:
+            if held >= GROUP_TOKENS or written >= 4 * GROUP_TOKENS:
                 yield flush()
     yield flush()
 

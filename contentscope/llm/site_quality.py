@@ -34,7 +34,8 @@ class ByteClassifier:
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        scores = byte_features(texts) @ self.weights + self.intercept
+        runs = (texts.slice(i, 500) for i in range(0, len(texts), 500))  # features are wide
+        scores = np.concatenate([np.empty(0), *(byte_features(run) @ self.weights for run in runs)]) + self.intercept
         return np.clip(1 / (1 + np.exp(-np.clip(scores, -30, 30))), EDGE, 1 - EDGE)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that numpy works on at once; a longer text is taken alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _FACTOR = 6364136223846793005
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
