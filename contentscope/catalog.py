@@ -112,5 +112,6 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("out_of_fold_metrics", models.out_of_fold_metrics, None),
     Job("cluster_archetypes", models.cluster_archetypes, None),
     Job("cluster_profiles", models.cluster_profiles, None),
+    Job("forward_decline_model", models.forward_decline_model),
     Job("momentum_decline_model", models.momentum_decline_model, None),
 )}

@@ -16,20 +16,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_decimal(c: str | Column) -> Column:
-    """Text to double; blank, unparseable, NaN and infinite values become null.
+#: What counts as a decimal number; Spark's own cast also takes Java's type suffixes, as in 12d.
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-    ``abs(v) < inf`` is false for NaN and the infinities and null for null,
-    so one comparison keeps exactly the finite numbers.
-    """
-    v = F.trim(_col(c)).try_cast("double")
-    return F.when(F.abs(v) < F.lit(float("inf")), v)
+
+def parse_decimal(c: str | Column) -> Column:
+    """Text to double; blank, unparseable, NaN and infinite values become null."""
+    text = F.trim(_col(c))
+    v = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_decimal_sql(name: str) -> str:
     """SQL text of ``parse_decimal`` over column ``name`` (one expression object per column)."""
-    v = f"try_cast(trim(CAST(`{name}` AS STRING)) AS DOUBLE)"
-    return f"CASE WHEN abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END"
+    text = f"trim(CAST(`{name}` AS STRING))"
+    v = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {text} RLIKE '{DECIMAL}' AND abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END"
 
 
 def parse_count_sql(name: str) -> str:
@@ -37,17 +39,6 @@ def parse_count_sql(name: str) -> str:
     return f"try_cast({parse_decimal_sql(name)} AS BIGINT)"
 
 
-def is_finite(v: Column) -> Column:
-    """True for a non-null value that is neither NaN nor infinite."""
-    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-
-
-def fill_nonfinite(c: str | Column, default: float = 0.0) -> Column:
-    """Null, NaN and +/-inf become ``default``."""
-    v = _col(c)
-    return F.when(is_finite(v), v).otherwise(F.lit(default))
-
-
 def round_half_up(v: Column, digits: int) -> Column:
     """Round half away from zero for non-negative values: floor(x * 10^d + 0.5) / 10^d.
 
@@ -64,6 +55,9 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def pct(num: Column, den: Column, digits: int | None = 2) -> Column:
-    """100 * num / den, rounded half up, null on a zero denominator."""
-    r = F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double"))
-    return r if digits is None else round_half_up(r, digits)
+    """100 * num / den for whole numbers, rounded half up, null on a zero denominator."""
+    if digits is None:
+        return F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double"))
+    # Half a unit is added before dividing, so an exact half never falls short of the next unit.
+    scale = 10 ** digits
+    return F.floor(F.try_divide(F.lit(200 * scale) * num + den, F.lit(2) * den)) / F.lit(float(scale))

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentscope.functions.checks import sized_broadcast
 from contentscope.functions.numbers import parse_decimal, safe_ratio
 from contentscope.operators.ordering import grouped_quantiles
 from contentscope.operators.warehouse import ANALYTICS_METRICS, trailing
@@ -41,13 +42,14 @@ def _stack(pairs: Sequence[tuple[str, Column]], name: str = "column_name", value
 def grain_violations(daily: DataFrame, key: Sequence[str] = DAILY_KEY) -> DataFrame:
     """Keys stored more than once: their row count and the number of distinct full rows.
 
-    Rows are first counted per distinct full row (a partial aggregate on every
-    column), then per key, so repeated rows collapse before the second shuffle.
+    Only the keys are counted over the whole table; full rows are compared for
+    the few keys that repeat.
     """
-    versions = daily.groupBy(*daily.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (versions.groupBy(*key)
-            .agg(F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("versions"))
-            .where(F.col("rows") > 1))
+    repeated = daily.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).count().where("count > 1")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+    versions = daily.join(repeated, same, "left_semi").groupBy(*daily.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy(*key).agg(F.sum("_copies").cast("long").alias("rows"),
+                                      F.count(F.lit(1)).cast("long").alias("versions"))
 
 
 def missingness(daily: DataFrame, scope_col: str = "month", all_scope: str = "ALL") -> DataFrame:
@@ -72,9 +74,7 @@ def missingness(daily: DataFrame, scope_col: str = "month", all_scope: str = "AL
 
 def client_date_coverage(daily: DataFrame, clients: DataFrame) -> DataFrame:
     """Per client of the fact: rows, pages, date range and rows dated before its tracking start."""
-    starts = sized_broadcast(clients.select("client_hash_id", "gsc_data_start")
-                             .groupBy("client_hash_id").agg(F.min("gsc_data_start").alias("gsc_data_start")),
-                             "dim_clients")
+    starts = clients.groupBy("client_hash_id").agg(F.min("gsc_data_start").alias("gsc_data_start"))
     rows = daily.select("client_hash_id", "content_hash_id", "report_date").join(starts, "client_hash_id", "left")
     return (rows.groupBy("client_hash_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("content_hash_id").alias("pages"),

@@ -31,7 +31,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentscope.functions.checks import sized_broadcast
 from contentscope.functions.numbers import safe_ratio
 from contentscope.operators.warehouse import PAGE_KEYS, days_before, trailing
 
@@ -97,13 +96,15 @@ def diagnose(daily: DataFrame, content: DataFrame, queries: DataFrame, latest: d
              .withColumn("sibling_key", F.coalesce(F.concat(F.lit("keyword:"), F.col("keyword_hash_id")),
                                                    F.concat(F.lit("query:"), F.col("head_query"))))
              .withColumn("_delta", F.col("imp_recent") - F.col("imp_prior"))).persist()
+    # A page without keyword and query is on its own; its own key also keeps such pages from meeting in one task.
+    own_key = F.coalesce("sibling_key", F.concat(F.lit("page:"), F.col("content_hash_id")))
     groups = (pages.where(F.col("sibling_key").isNotNull())
               .groupBy("client_hash_id", "sibling_key")
               .agg(F.sum("_delta").alias("_group_delta"), F.count(F.lit(1)).alias("_group_pages")))
     sites = pages.groupBy("client_hash_id").agg(F.sum("imp_prior").alias("_site_prior"),
                                                 F.sum("imp_recent").alias("_site_recent"))
-    df = (pages.join(groups, ["client_hash_id", "sibling_key"], "left")
-          .join(sized_broadcast(sites, "clients"), "client_hash_id", "left"))
+    df = (pages.withColumn("sibling_key", own_key).join(groups, ["client_hash_id", "sibling_key"], "left")
+          .join(sites, "client_hash_id", "left"))
     sibling_gain = F.when(F.col("_group_pages") > 1, F.col("_group_delta") - F.col("_delta")).otherwise(F.lit(0))
     other_prior = F.col("_site_prior") - F.col("imp_prior")
     other_recent = F.col("_site_recent") - F.col("imp_recent")

@@ -78,7 +78,7 @@ def roc_auc(df: DataFrame, label: str, score: str, bucketing: Bucketing = DEFAUL
                 F.sum(pairs).alias("_won"))
     p, n = F.col("positives"), F.col("negatives")
     return s.select("positives", "negatives",
-                    F.when((p > 0) & (n > 0), F.col("_won") / (p * n).cast("double"))
+                    F.when((p > 0) & (n > 0), F.col("_won") / (p.cast("double") * n))
                     .otherwise(F.lit(0.0)).alias("roc_auc"))
 
 
@@ -241,7 +241,7 @@ def grouped_average_precision(df: DataFrame, group: str, label: str, score: str,
     starts = cum.groupBy(group).agg(F.min(F.col("cum__pos") - F.col("_pos")).alias("_p0"),
                                     F.min(F.col("cum__all") - F.col("_all")).alias("_a0"))
     prec = (F.col("cum__pos") - F.col("_p0")) / (F.col("cum__all") - F.col("_a0")).cast("double")
-    s = (cum.join(F.broadcast(starts), group).groupBy(group)
+    s = (cum.join(starts, group).groupBy(group)
          .agg(F.sum("_pos").alias("_p"), F.sum("_all").alias("_n"), F.sum(F.col("_pos") * prec).alias("_sum")))
     return s.select(group, F.when((F.col("_p") > 0) & (F.col("_n") > F.col("_p")),
                                   F.col("_sum") / F.col("_p").cast("double")).otherwise(F.lit(0.0))
@@ -261,10 +261,10 @@ def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str,
     cum = cum.withColumn("_below", F.col("cum__neg") - F.col("_neg"))
     starts = cum.groupBy(group).agg(F.min("_below").alias("_start"))
     won = F.col("_pos") * ((F.col("_below") - F.col("_start")).cast("double") + F.lit(0.5) * F.col("_neg"))
-    s = (cum.join(F.broadcast(starts), group)
+    s = (cum.join(starts, group)
          .groupBy(group).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
                              F.sum(won).alias("_won")))
     p, n = F.col("positives"), F.col("negatives")
     return s.select(group, p.cast("long").alias("positives"), n.cast("long").alias("negatives"),
-                    F.when((p > 0) & (n > 0), F.col("_won") / (p * n).cast("double")).otherwise(F.lit(0.0))
+                    F.when((p > 0) & (n > 0), F.col("_won") / (p.cast("double") * n)).otherwise(F.lit(0.0))
                     .alias("roc_auc"))

@@ -177,9 +177,9 @@ def _prepare_fit(train: DataFrame, enc: Encoding, scaled: bool, weighted: bool,
     if weighted:
         rows = with_class_weights(rows, label)
     arr = F.col(FEATURES) if scaler is None else scaler.apply(F.col(FEATURES))
-    rows = rows.select(F.col(label).cast("double").alias("_label"), array_to_vector(arr).alias(VECTOR),
-                       *([F.col(WEIGHT)] if weighted else []))
-    return right_sized(rows, min_partitions=min_partitions).persist(), scaler
+    rows = fixed_layout(rows, F.xxhash64(FEATURES, label), min_partitions=min_partitions)
+    return rows.select(F.col(label).cast("double").alias("_label"), array_to_vector(arr).alias(VECTOR),
+                       *([F.col(WEIGHT)] if weighted else [])).persist(), scaler
 
 
 #: Training rows per partition: iterative fits run one job per iteration, so
@@ -187,22 +187,19 @@ def _prepare_fit(train: DataFrame, enc: Encoding, scaled: bool, weighted: bool,
 FIT_ROWS_PER_PARTITION = 250_000
 
 
-def right_sized(rows: DataFrame, rows_per_partition: int = FIT_ROWS_PER_PARTITION,
-                min_partitions: int = 1) -> DataFrame:
-    """About ``rows_per_partition`` rows per partition, and at least ``min_partitions``.
+#: Forests draw their samples partition by partition, and work on as many at once.
+FOREST_PARTITIONS = 16
 
-    Extra partitions are merged without a shuffle. Iterative fits (one small
-    job per iteration) want few partitions; tree ensembles, whose per-level
-    histogram work is heavy, ask for at least one partition per core.
+
+def fixed_layout(rows: DataFrame, place: Column, rows_per_partition: int = FIT_ROWS_PER_PARTITION,
+                 min_partitions: int = 1) -> DataFrame:
+    """Rows dealt out and sorted by ``place``, a hash of what they hold.
+
+    Random draws go by a row's partition and place in it. With this layout they
+    depend only on the rows, not on the cluster or on how the input was stored.
     """
-    n = rows.count()
-    target = max(min_partitions, -(-n // rows_per_partition))
-    current = rows.rdd.getNumPartitions()
-    if target < current:
-        return rows.coalesce(target)
-    if current < min_partitions:
-        return rows.repartition(target)
-    return rows
+    parts = max(min_partitions, -(-rows.count() // rows_per_partition))
+    return rows.withColumn("_place", place).repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def fit_logistic(train: DataFrame, enc: Encoding, label: str = LABEL, c: float = 1.0,
@@ -233,11 +230,12 @@ def fit_tree(train: DataFrame, enc: Encoding, label: str = LABEL, depth: int = 5
 
 
 def fit_forest(train: DataFrame, enc: Encoding, label: str = LABEL, trees: int = 200, depth: int = 10,
-               min_leaf: int = 25, seed: int = 42) -> FittedModel:
-    """Balanced 200-tree bootstrap forest of regression trees, sqrt(features) tried per split."""
-    rows, _ = _prepare_fit(train, enc, scaled=False, weighted=True, label=label,
-                           min_partitions=train.sparkSession.sparkContext.defaultParallelism)
-    model = RandomForestRegressor(featuresCol=VECTOR, labelCol="_label", weightCol=WEIGHT, numTrees=trees,
+               min_leaf: int = 25, seed: int = 42, weighted: bool = True) -> FittedModel:
+    """Bootstrap forest of regression trees with balanced classes, sqrt(features) tried per split."""
+    rows, _ = _prepare_fit(train, enc, scaled=False, weighted=weighted, label=label,
+                           min_partitions=FOREST_PARTITIONS)
+    weight = {"weightCol": WEIGHT} if weighted else {}
+    model = RandomForestRegressor(featuresCol=VECTOR, labelCol="_label", **weight, numTrees=trees,
                                   maxDepth=depth, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
                                   bootstrap=True, subsamplingRate=1.0, maxBins=64, seed=seed,
                                   predictionCol="_prediction").fit(rows)
@@ -282,9 +280,8 @@ def fit_unweighted_forest(train: DataFrame, features: Sequence[str], label: str,
                           seed: int = 42) -> FittedModel:
     """Plain random forest classifier grown as deep as Spark allows (depth 30)."""
     enc = Encoding(FeatureSpec(tuple(features), ()), {})
-    rows = right_sized(encode(train, enc).select(F.col(label).cast("double").alias("_label"),
-                                                 array_to_vector(F.col(FEATURES)).alias(VECTOR)),
-                       min_partitions=train.sparkSession.sparkContext.defaultParallelism).persist()
+    rows = fixed_layout(encode(train, enc), F.xxhash64(FEATURES, label), min_partitions=FOREST_PARTITIONS).select(
+        F.col(label).cast("double").alias("_label"), array_to_vector(F.col(FEATURES)).alias(VECTOR)).persist()
     model = RandomForestClassifier(featuresCol=VECTOR, labelCol="_label", numTrees=trees, maxDepth=30,
                                    minInstancesPerNode=1, featureSubsetStrategy="sqrt", maxBins=64, seed=seed,
                                    probabilityCol="_probability", rawPredictionCol="_raw",

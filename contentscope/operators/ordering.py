@@ -29,7 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentscope.functions.checks import sized_broadcast
+from contentscope.session import new_work_path
+
 
 BUCKET = "_order_bucket"
 
@@ -55,15 +56,14 @@ def desc(column: str) -> OrderKey:
 
 @dataclass(frozen=True)
 class Bucketing:
-    """How finely to split an ordered table: rows per bucket and a bucket cap."""
+    """How finely to split an ordered table."""
 
     rows_per_bucket: int = 2_000_000
-    max_buckets: int = 1024
     sample_per_bucket: int = 32
     seed: int = 17
 
     def buckets_for(self, n: int) -> int:
-        return max(1, min(self.max_buckets, math.ceil(n / self.rows_per_bucket)))
+        return max(1, math.ceil(n / self.rows_per_bucket))
 
 
 DEFAULT_BUCKETING = Bucketing()
@@ -105,7 +105,6 @@ def _sample_edges(df: DataFrame, keys: Sequence[OrderKey], n: int, buckets: int,
     fraction = min(1.0, 2.0 * target / max(n, 1))
     rows = (df.select(*[k.column for k in keys])
             .sample(withReplacement=False, fraction=fraction, seed=bucketing.seed)
-            .limit(4 * target)
             .collect())
     sample = sorted((tuple(r) for r in rows), key=functools.cmp_to_key(functools.partial(_compare, keys)))
     edges: list[tuple] = []
@@ -121,6 +120,10 @@ def tag_buckets(df: DataFrame, keys: Sequence[OrderKey], bucketing: Bucketing =
     """Add ``_order_bucket`` (contiguous, ordered key ranges); return the bucket count."""
     n = df.count() if n is None else n
     buckets = bucketing.buckets_for(n)
+    if buckets > 1:  # the sample, the windows and the offsets then read a stored table instead of running the input again
+        path = new_work_path(df.sparkSession, "ordered-input")
+        df.write.parquet(path)
+        df = df.sparkSession.read.parquet(path)
     edges = _sample_edges(df, keys, n, buckets, bucketing) if buckets > 1 else []
     if not edges:
         return df.withColumn(BUCKET, F.lit(0)), 1
@@ -128,20 +131,21 @@ def tag_buckets(df: DataFrame, keys: Sequence[OrderKey], bucketing: Bucketing =
 
 
 def _bucket_offsets(tagged: DataFrame, value_cols: Sequence[str] | None) -> DataFrame:
-    """Per bucket, the totals of all earlier buckets (a table of at most K rows)."""
+    """Per bucket, the totals of all earlier buckets (a table of K rows)."""
     if value_cols is None:
         sums = tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
         cols = ["_n"]
     else:
         sums = tagged.groupBy(BUCKET).agg(*[F.sum(c).alias(f"_s_{c}") for c in value_cols])
         cols = [f"_s_{c}" for c in value_cols]
-    # At most max_buckets rows, so this unpartitioned window is bounded by the cap.
+    # One row per bucket, that is one for each two million input rows, so this window stays small.
     w = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     return sums.select(BUCKET, *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_off{c}") for c in cols])
 
 
 def global_row_number(df: DataFrame, order: Sequence[OrderKey], out: str = "row_number",
-                      bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None) -> DataFrame:
+                      bucketing: Bucketing = DEFAULT_BUCKETING, n: int | None = None,
+                      out_type: str = "int") -> DataFrame:
     """Gap-free 1..n over the whole table in ``order`` (which should be total).
 
     ``n``, when given, is the row count or an upper bound of it; it saves the
@@ -149,12 +153,12 @@ def global_row_number(df: DataFrame, order: Sequence[OrderKey], out: str = "row_
     """
     tagged, buckets = tag_buckets(df, order, bucketing, n)
     w = Window.partitionBy(BUCKET).orderBy(*[k.sort_expr() for k in order])
-    ranked = tagged.withColumn(out, F.row_number().over(w))
+    ranked = tagged.withColumn(out, F.row_number().over(w).cast(out_type))
     if buckets == 1:
         return ranked.drop(BUCKET)
     offsets = F.broadcast(_bucket_offsets(tagged, None))
     return (ranked.join(offsets, BUCKET)
-            .withColumn(out, (F.col(out) + F.col("_off_n")).cast("int"))
+            .withColumn(out, (F.col(out) + F.col("_off_n")).cast(out_type))
             .drop(BUCKET, "_off_n"))
 
 
@@ -166,9 +170,9 @@ def grouped_row_number(df: DataFrame, group: str, order: Sequence[OrderKey], out
     start taken from a table with one row per group, so a group holding most
     rows is still spread over many tasks.
     """
-    ranked = global_row_number(df, [asc(group)] + list(order), "_grn", bucketing, n)
+    ranked = global_row_number(df, [asc(group)] + list(order), "_grn", bucketing, n, "long")
     starts = ranked.groupBy(group).agg(F.min("_grn").alias("_grn_start"))
-    return (ranked.join(sized_broadcast(starts, "row number groups", rows_at_most=n), group)
+    return (ranked.join(starts, group)
             .withColumn(out, (F.col("_grn") - F.col("_grn_start") + 1).cast("int"))
             .drop("_grn", "_grn_start"))
 
@@ -234,7 +238,7 @@ def with_ranks(df: DataFrame, columns: dict[str, str], scale_by_rows: bool = Fal
     for i, (c, name) in enumerate(columns.items()):
         table = ranks.where(F.col("column_name") == f"_rk_{i}").select(
             F.col("value").alias(f"_rk_{i}"), (F.col("avg_rank") / F.lit(scale)).alias(name))
-        out = out.join(sized_broadcast(table, f"ranks of {c}", rows_at_most=rows), f"_rk_{i}", "left")
+        out = out.join(table, f"_rk_{i}", "left")
     return out.drop(*[f"_rk_{i}" for i in range(len(columns))])
 
 
@@ -323,7 +327,7 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
             ((F.col("_gq_n") - 1).cast("double") * F.lit(float(q))).alias(f"_gq_h{i}"),
             F.floor((F.col("_gq_n") - 1).cast("double") * F.lit(float(q))).cast("long").alias(f"_gq_lo{i}"),
             F.ceil((F.col("_gq_n") - 1).cast("double") * F.lit(float(q))).cast("long").alias(f"_gq_hi{i}"))])
-    local = (cum.join(sized_broadcast(positions, "quantile groups", rows_at_most=m), keys)
+    local = (cum.join(positions, keys)
              .withColumns({"_gq_from": F.col("cum__gq_count") - F.col("_gq_count") - F.col("_gq_start"),
                            "_gq_to": F.col("cum__gq_count") - F.col("_gq_start")}))
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentscope.functions.checks import sized_broadcast
 from contentscope.functions.numbers import parse_decimal_sql, safe_ratio
 from contentscope.operators.cleaning import NUMERIC_COLUMNS, decline_label, filter_volume
 from contentscope.operators.ordering import asc, desc, global_row_number, grouped_quantiles, with_ranks
@@ -175,7 +174,7 @@ def ctr_gap_queue(prepared: DataFrame, min_impressions: int = 500) -> DataFrame:
     expected = visible.groupBy("position_tier").agg(
         (F.lit(100.0) * F.sum("clicks_90d").cast("double") / F.sum("impressions_90d").cast("double"))
         .alias("expected_ctr"))
-    gaps = (visible.join(sized_broadcast(expected, "position tiers"), "position_tier")
+    gaps = (visible.join(expected, "position_tier")
             .withColumn("ctr_gap", F.col("expected_ctr") - F.col("ctr"))
             .withColumn("lost_clicks", F.col("ctr_gap") / F.lit(100.0) * F.col("impressions_90d"))
             .where(F.col("ctr_gap") > 0))
@@ -276,9 +275,12 @@ def verdict(values: Sequence[float], direction: int, flat_tolerance: float) -> s
 
 def signal_verdicts(df: DataFrame, claims: Sequence[Claim] = DEFAULT_CLAIMS, min_rows: int = 50,
                     flat_tolerance: float = 0.05) -> DataFrame:
-    """Bucket table per claim with counted buckets, effect size (last / first counted value) and verdict.
+    """Bucket table per claim with counted buckets, effect size and verdict.
 
-    Buckets under ``min_rows`` are shown but not counted; a claim with fewer
+    The effect is the change from the first to the last counted value as a share of their sum, from -1 to 1.
+
+    Buckets under ``min_rows`` and those without a place in the claim's order (pages never updated, say) are
+    shown but not counted; a claim with fewer
     than two counted buckets gets no verdict ('insufficient data'). Only the
     bucket table (claims x buckets rows) reaches the driver.
     """
@@ -286,16 +288,19 @@ def signal_verdicts(df: DataFrame, claims: Sequence[Claim] = DEFAULT_CLAIMS, min
     out = []
     for c in claims:
         counted = []
-        for i, b in enumerate(c.order):
+        others = sorted((b for claim, b in table if claim == c.name and b not in c.order), key=str)
+        for i, b in enumerate([*c.order, *others]):
             r = table.get((c.name, b))
             rows = int(r["rows"]) if r else 0
             value = (r["median"] if c.stat == "median" else r["mean"]) if r else None
-            if rows >= min_rows and value is not None:
+            counts = b in c.order and rows >= min_rows
+            if counts and value is not None:
                 counted.append(float(value))
-            out.append([c.name, c.metric, c.stat, b, i + 1, rows, value, rows >= min_rows])
+            out.append([c.name, c.metric, c.stat, b, i + 1, rows, value, counts])
         if len(counted) >= 2:
             v = verdict(counted, c.direction, flat_tolerance)
-            effect = counted[-1] / counted[0] if counted[0] else None
+            size = abs(counted[-1]) + abs(counted[0])
+            effect = (counted[-1] - counted[0]) / size if size else 0.0
             note = f"{len(counted)} counted buckets"
         else:
             v, effect, note = None, None, "insufficient data"

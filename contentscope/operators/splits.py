@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentscope.functions.checks import sized_broadcast
 from contentscope.operators.ordering import asc, global_row_number
 
 DEFAULT_SEED = 42
@@ -40,7 +39,7 @@ def client_folds(df: DataFrame, k: int = 5, client: str = "client_id", seed: int
     """Each row with ``fold`` in 0..k-1; every client in one fold, fold sizes in clients differ by at most 1."""
     order = client_order(df, client, seed).select("_client", ((F.col("_client_rank") - 1) % k).cast("int").alias("fold"))
     return (df.withColumn("_client", client_key(F.col(client)))
-            .join(sized_broadcast(order, "clients"), "_client").drop("_client"))
+            .join(order, "_client").drop("_client"))
 
 
 def stratified_split(df: DataFrame, label: str, key: str, frac: float = 0.2, seed: int = DEFAULT_SEED,
@@ -52,7 +51,7 @@ def stratified_split(df: DataFrame, label: str, key: str, frac: float = 0.2, see
     """
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     offsets, quotas, before = {}, {}, 0
-    for value in sorted(counts, key=lambda v: (v is None, v)):
+    for value in sorted(counts, key=lambda v: (v is not None, v)):
         offsets[value], quotas[value] = before, int(round(frac * counts[value]))
         before += counts[value]
     hashed = df.withColumns({"_strat_label": F.coalesce(F.col(label).cast("long"), F.lit(-1)),
@@ -82,7 +81,7 @@ def client_holdout(df: DataFrame, label: str = "is_declining_label", key: str =
         n_test = max(1, int(round(frac * n_clients)))
         test_clients = order.select("_client", (F.col("_client_rank") <= n_test).alias("_is_test"))
         assigned = (df.withColumn("_client", client_key(F.col(client)))
-                    .join(sized_broadcast(test_clients, "clients"), "_client")
+                    .join(test_clients, "_client")
                     .withColumn("split", F.when(F.col("_is_test"), "test").otherwise("train"))
                     .drop("_client", "_is_test"))
         sides = assigned.groupBy("split").agg(F.count_distinct(label).alias("_classes")).collect()

@@ -1,13 +1,10 @@
 """Page-level features from the daily fact and the query mix.
 
 Windows are anchored on the table's latest report date, resolved once and
-passed as a literal so the date filter reaches the Parquet scan. Per-page aggregates group by ``(client, page)``: a page has
-at most one row per day (plus a few repeats), so even the client holding a
-third of the rows spreads over many small groups. Where a page-level
-aggregate needs distinct days, the window is first hash-partitioned by page,
-and the day-level and page-level aggregates then run without another shuffle.
-Dimensions are joined after aggregating, and broadcast only after a row-count
-check.
+passed as a literal so the date filter reaches the Parquet scan. Per-page aggregates
+group by ``(client, page)`` and are partly summed before the shuffle, so even
+the client holding a third of the rows spreads over many small groups.
+Dimensions are joined after aggregating; Spark chooses how from their sizes.
 """
 
 from __future__ import annotations
@@ -19,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentscope.functions import tiers
-from contentscope.functions.checks import sized_broadcast
-from contentscope.functions.numbers import pct, round_half_up, safe_ratio
+from contentscope.functions.numbers import pct, safe_ratio
 from contentscope.sources.warehouse import date_window, days_before
 
 PAGE_KEYS = ("client_hash_id", "content_hash_id")
@@ -37,9 +33,18 @@ def trailing(daily: DataFrame, end: dt.date, days: int) -> DataFrame:
     return daily.where(date_window(days_before(end, days), end))
 
 
-def by_page(df: DataFrame) -> DataFrame:
-    """Hash-partition by page so day-level and page-level aggregates share one shuffle."""
-    return df.repartition(*PAGE_KEYS)
+def distinct_days(when: Column, end: dt.date, days: int) -> Column:
+    """How many of the ``days`` up to ``end`` have a row for which ``when`` holds.
+
+    Each day is a bit, so rows are combined before the shuffle, unlike with a distinct count.
+    """
+    ago = F.datediff(F.lit(end), F.col("report_date"))
+    total = F.lit(0)
+    for start in range(0, days, 60):
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), ago - start)
+        here = F.when(when & ago.between(start, min(days, start + 60) - 1), bit)
+        total = total + F.coalesce(F.bit_count(F.bit_or(here)), F.lit(0))
+    return total.cast("long")
 
 
 def sum0(c: str) -> Column:
@@ -124,24 +129,15 @@ def momentum_label(last: Column, prev: Column, ratio: float = 0.8) -> Column:
 
 def page_90d_rates(daily: DataFrame, end: dt.date, days: int = 90) -> DataFrame:
     """Per page: window totals, active days and the derived percentage rates."""
-    window = by_page(trailing(daily, end, days))
-    per_day = window.groupBy(*PAGE_KEYS, "report_date").agg(
-        F.sum("gsc_impressions").alias("imp"), F.sum("gsc_clicks").alias("clk"),
-        F.sum("sessions").alias("ses"), F.sum("pageviews").alias("pv"),
-        F.sum("engaged_sessions").alias("eng"), F.sum("scroll_events").alias("scr"),
-        F.sum("sessions_ai").alias("ai"),
-        F.max((F.col("gsc_impressions") > 0).cast("int")).alias("any_imp"),
-        F.max(F.coalesce((F.col("sessions") > 0).cast("int"), F.lit(0))).alias("any_ses"),
+    totals = trailing(daily, end, days).groupBy(*PAGE_KEYS).agg(
+        sum0("gsc_impressions").alias("impressions_90d"), sum0("gsc_clicks").alias("clicks_90d"),
+        sum0("sessions").alias("sessions_90d"), sum0("pageviews").alias("pageviews_90d"),
+        sum0("engaged_sessions").alias("engaged_sessions_90d"), sum0("scroll_events").alias("scroll_events_90d"),
+        sum0("sessions_ai").alias("ai_sessions_90d"),
+        distinct_days(F.col("gsc_impressions") > 0, end, days).alias("days_with_impressions"),
+        distinct_days(F.col("sessions") > 0, end, days).alias("days_with_sessions"),
         F.sum(F.round(F.col("gsc_avg_position") * 10000).cast("long")).alias("pos_sum"),
         F.count("gsc_avg_position").alias("pos_n"))
-    totals = per_day.groupBy(*PAGE_KEYS).agg(
-        sum0("imp").alias("impressions_90d"), sum0("clk").alias("clicks_90d"),
-        sum0("ses").alias("sessions_90d"), sum0("pv").alias("pageviews_90d"),
-        sum0("eng").alias("engaged_sessions_90d"), sum0("scr").alias("scroll_events_90d"),
-        sum0("ai").alias("ai_sessions_90d"),
-        F.sum("any_imp").cast("long").alias("days_with_impressions"),
-        F.sum("any_ses").cast("long").alias("days_with_sessions"),
-        F.sum("pos_sum").alias("pos_sum"), F.sum("pos_n").alias("pos_n"))
     return totals.select(
         *PAGE_KEYS, "impressions_90d", "clicks_90d", "sessions_90d", "pageviews_90d", "engaged_sessions_90d",
         "scroll_events_90d", "ai_sessions_90d", "days_with_impressions", "days_with_sessions",
@@ -178,10 +174,8 @@ def trend_class(daily: DataFrame, end: dt.date, days: int = 30) -> DataFrame:
             .agg(sum0_when("gsc_impressions", last).alias("impressions_last_30d"),
                  sum0_when("gsc_impressions", ~last).alias("impressions_prev_30d")))
     lst, prv = F.col("impressions_last_30d"), F.col("impressions_prev_30d")
-    change = F.try_divide(F.lit(100.0) * (lst - prv).cast("double"), prv.cast("double"))
-    rounded = round_half_up(change, 1)
     return sums.select(*PAGE_KEYS, "impressions_last_30d", "impressions_prev_30d",
-                       F.when(prv != 0, rounded).alias("trend_pct"),
+                       pct(lst - prv, prv, 1).alias("trend_pct"),
                        trend_direction(lst, prv).alias("trend_direction"))
 
 
@@ -189,8 +183,7 @@ def page_tiers(content: DataFrame, clients: DataFrame, rates: DataFrame, end: dt
     """Every dim_content page bucketed by age, freshness, length, visibility and position."""
     age = F.datediff(F.lit(end), F.col("content_created_at")).cast("long")
     stale = F.datediff(F.lit(end), F.col("content_updated_at")).cast("long")
-    owners = sized_broadcast(clients.select("client_hash_id", F.col("gsc_data_start").isNotNull().alias("_tracked")),
-                             "dim_clients")
+    owners = clients.select("client_hash_id", F.col("gsc_data_start").isNotNull().alias("_tracked"))
     page_rates = rates.select(*PAGE_KEYS, "impressions_90d", "avg_position")
     df = (content.select("content_hash_id", "client_hash_id", "content_created_at", "content_updated_at",
                          "word_count", "char_count")
@@ -212,7 +205,7 @@ def page_tiers(content: DataFrame, clients: DataFrame, rates: DataFrame, end: dt
 def client_window_totals(daily: DataFrame, clients: DataFrame, end: dt.date, days: int = 90) -> DataFrame:
     """90-day page totals over a window that never starts before the client's tracking start."""
     earliest = days_before(end, days - 1)
-    starts = sized_broadcast(clients.select("client_hash_id", "gsc_data_start"), "dim_clients")
+    starts = clients.select("client_hash_id", "gsc_data_start")
     window_start = F.greatest(F.lit(earliest), F.coalesce(F.col("gsc_data_start"), F.lit(earliest)))
     rows = (trailing(daily, end, days)
             .join(starts, "client_hash_id", "left")
@@ -229,11 +222,9 @@ def client_window_totals(daily: DataFrame, clients: DataFrame, end: dt.date, day
 
 def star_join(daily: DataFrame, content: DataFrame, clients: DataFrame) -> DataFrame:
     """Every fact row with its page and client attributes; absent keys give nulls."""
-    pages = sized_broadcast(
-        content.select("content_hash_id", "content_type", "main_intent", "keyword_hash_id", "url_hash_id"),
-        "dim_content")
-    owners = sized_broadcast(clients.select("client_hash_id", "access_profile", "gsc_data_start",
-                                            "ga4_data_start"), "dim_clients")
+    pages = content.select("content_hash_id", "content_type", "main_intent", "keyword_hash_id", "url_hash_id")
+    owners = clients.select("client_hash_id", "access_profile", "gsc_data_start",
+                                            "ga4_data_start")
     return (daily.join(pages, "content_hash_id", "left")
             .join(owners, "client_hash_id", "left")
             .select(*DAILY_COLUMNS, "content_type", "main_intent", "keyword_hash_id", "url_hash_id",
@@ -255,7 +246,7 @@ def weighted_ctr_by_type(daily: DataFrame, content: DataFrame, end: dt.date, day
     """CTR per content type as a ratio of sums; pages are aggregated before the join."""
     pages = (trailing(daily, end, days).groupBy("content_hash_id")
              .agg(F.sum("gsc_impressions").alias("imp"), F.sum("gsc_clicks").alias("clk")))
-    types = sized_broadcast(content.select("content_hash_id", "content_type"), "dim_content")
+    types = content.select("content_hash_id", "content_type")
     return (pages.join(types, "content_hash_id", "left")
             .groupBy("content_type")
             .agg(F.count(F.lit(1)).alias("pages"), F.sum("imp").cast("long").alias("impressions"),
@@ -269,7 +260,7 @@ def ai_referral_segments(daily: DataFrame, content: DataFrame, end: dt.date, day
     pages = measured.groupBy("content_hash_id").agg(
         F.sum("sessions").alias("ses"), F.sum("sessions_ai").alias("ai"),
         F.max(F.coalesce((F.col("sessions_ai") > 0).cast("int"), F.lit(0))).alias("has_ai"))
-    segments = sized_broadcast(content.select("content_hash_id", "content_type", "main_intent"), "dim_content")
+    segments = content.select("content_hash_id", "content_type", "main_intent")
     seg = (pages.join(segments, "content_hash_id", "left")
            .groupBy("content_type", "main_intent")
            .agg(F.sum("ses").cast("long").alias("sessions"), F.sum("ai").cast("long").alias("ai_sessions"),
@@ -285,8 +276,8 @@ def ai_referral_segments(daily: DataFrame, content: DataFrame, end: dt.date, day
 def daily_shape_features(daily: DataFrame, end: dt.date, days: int = 90) -> DataFrame:
     """Per page: active days, position volatility and the weekend share of impressions."""
     weekend = F.dayofweek("report_date").isin(1, 7)
-    return (by_page(trailing(daily, end, days)).groupBy(*PAGE_KEYS)
-            .agg(F.count_distinct("report_date").alias("active_days"),
+    return (trailing(daily, end, days).groupBy(*PAGE_KEYS)
+            .agg(distinct_days(F.lit(True), end, days).alias("active_days"),
                  F.stddev_samp("gsc_avg_position").alias("position_volatility"),
                  F.sum(F.when(weekend, F.col("gsc_impressions")).otherwise(F.lit(0))).alias("_weekend"),
                  F.sum("gsc_impressions").alias("_all"))
@@ -302,33 +293,29 @@ def forward_window_labels(daily: DataFrame, end: dt.date, cutoffs: Sequence[dt.d
                           ahead: int = 30, ratio_down: float = 0.8, ratio_up: float = 1.2) -> DataFrame:
     """Features up to each cutoff and labels strictly after it, per page and cutoff.
 
-    Each fact row is tagged with the cutoffs whose windows contain it (an
-    array filter over the literal cutoff list), so one scan and one
-    aggregation serve every cutoff.
+    One scan sums each page's rows for all cutoffs at once; a page's row is
+    then split by cutoff. Cutoffs before which a page has no rows are left out.
     """
     late = [c for c in cutoffs if c + dt.timedelta(days=ahead) > end]
     if late:
         raise ValueError(f"cutoffs {late} leave less than {ahead} days of labels before {end}")
-    lo = days_before(min(cutoffs), back)
-    hi = max(cutoffs) + dt.timedelta(days=ahead)
     d = F.col("report_date")
-    candidates = F.array(*[F.lit(c) for c in cutoffs])
-    tagged = (daily.where(date_window(lo, hi))
-              .withColumn("cutoff_date", F.explode(F.filter(
-                  candidates, lambda c: (d > F.date_sub(c, back)) & (d <= F.date_add(c, ahead))))))
-    c = F.col("cutoff_date")
-
-    def imp_between(a: int, b: int) -> Column:
-        return sum0_when("gsc_impressions", (d > F.date_sub(c, a)) & (d <= F.date_sub(c, b)))
-
-    sums = (tagged.groupBy(*PAGE_KEYS, "cutoff_date")
-            .agg(F.count_if(d <= c).alias("_back_rows"),
-                 imp_between(back, 0).alias("imp_back90"),
-                 sum0_when("gsc_clicks", (d > F.date_sub(c, back)) & (d <= c)).alias("clk_back90"),
-                 imp_between(60, 30).alias("imp_prior30"),
-                 imp_between(30, 0).alias("imp_recent30"),
-                 sum0_when("gsc_impressions", (d > c) & (d <= F.date_add(c, ahead))).alias("imp_ahead30"))
-            .where(F.col("_back_rows") > 0))
+    sums, by_cutoff = [], []
+    for i, cutoff in enumerate(cutoffs):
+        def within(first: int, last: int) -> Column:
+            """Days after ``cutoff - first`` up to ``cutoff - last``."""
+            return (d > F.lit(days_before(cutoff, first))) & (d <= F.lit(days_before(cutoff, last)))
+
+        found = {"_back_rows": F.count_if(within(back, 0)), "imp_back90": sum0_when("gsc_impressions", within(back, 0)),
+                 "clk_back90": sum0_when("gsc_clicks", within(back, 0)),
+                 "imp_prior30": sum0_when("gsc_impressions", within(60, 30)),
+                 "imp_recent30": sum0_when("gsc_impressions", within(30, 0)),
+                 "imp_ahead30": sum0_when("gsc_impressions", within(0, -ahead))}
+        sums += [column.alias(f"{name}_{i}") for name, column in found.items()]
+        by_cutoff.append(F.struct(F.lit(cutoff).alias("cutoff_date"), *[F.col(f"{name}_{i}").alias(name) for name in found]))
+    window = date_window(days_before(min(cutoffs), back), max(cutoffs) + dt.timedelta(days=ahead))
+    sums = (daily.where(window).groupBy(*PAGE_KEYS).agg(*sums)
+            .select(*PAGE_KEYS, F.inline(F.array(*by_cutoff))).where(F.col("_back_rows") > 0))
     ahead_, recent, prior = F.col("imp_ahead30"), F.col("imp_recent30"), F.col("imp_prior30")
     return sums.select(
         *PAGE_KEYS, "cutoff_date", "imp_back90", "clk_back90", "imp_prior30", "imp_recent30", "imp_ahead30",
@@ -362,35 +349,28 @@ def page_snapshot(daily: DataFrame, content: DataFrame, clients: DataFrame, end:
                   days: int = 90, recent: int = 30) -> DataFrame:
     """The 44-column page snapshot as of ``end``: one row per page of the content dimension.
 
-    One pass over the trailing window: rows are hash-partitioned by page,
-    summed per page and day (so active days are distinct dates), then summed
-    per page with conditional sums for the two 30-day windows. Page and client
+    One pass over the trailing window sums each page's rows before they are
+    shuffled, with conditional sums for the two 30-day windows. Page and client
     attributes are joined after aggregating; pages without traffic get zero
     totals, null rates and the ``no_data`` / ``none`` tiers.
     """
     last_start, prev_start = days_before(end, recent), days_before(end, 2 * recent)
-    window = by_page(trailing(daily, end, days))
-    per_day = window.groupBy(*PAGE_KEYS, "report_date").agg(
-        F.sum("gsc_impressions").alias("imp"), F.sum("gsc_clicks").alias("clk"), F.sum("sessions").alias("ses"),
-        F.sum("pageviews").alias("pv"), F.sum("users").alias("usr"), F.sum("engaged_sessions").alias("eng"),
-        F.sum("scroll_events").alias("scr"), F.sum("sessions_ai").alias("ai"),
-        F.sum(F.round(F.col("gsc_avg_position") * 10000).cast("long")).alias("pos_sum"),
-        F.count("gsc_avg_position").alias("pos_n"))
     d = F.col("report_date")
     last, prev = d > F.lit(last_start), (d > F.lit(prev_start)) & (d <= F.lit(last_start))
-    totals = per_day.groupBy(*PAGE_KEYS).agg(
-        sum0("imp").alias("impressions_90d"), sum0("clk").alias("clicks_90d"), sum0("pv").alias("pageviews_90d"),
-        sum0("ses").alias("sessions_90d"), sum0("usr").alias("users_90d"),
-        sum0("eng").alias("engaged_sessions_90d"), sum0("ai").alias("ai_sessions_90d"),
-        sum0("scr").alias("scroll_events_90d"),
-        F.count_if(F.col("imp") > 0).cast("long").alias("days_with_impressions"),
-        F.count_if(F.col("ses") > 0).cast("long").alias("days_with_sessions"),
-        sum0_when("imp", last).alias("impressions_last_30d"), sum0_when("clk", last).alias("clicks_last_30d"),
-        sum0_when("ses", last).alias("sessions_last_30d"), sum0_when("imp", prev).alias("impressions_prev_30d"),
-        sum0_when("clk", prev).alias("clicks_prev_30d"), sum0_when("ses", prev).alias("sessions_prev_30d"),
-        F.sum("pos_sum").alias("_pos_sum"), F.sum("pos_n").alias("_pos_n"))
-    owners = sized_broadcast(clients.groupBy("client_hash_id").agg(
-        F.max(F.col("gsc_data_start").isNotNull()).alias("_tracked")), "dim_clients")
+    totals = trailing(daily, end, days).groupBy(*PAGE_KEYS).agg(
+        sum0("gsc_impressions").alias("impressions_90d"), sum0("gsc_clicks").alias("clicks_90d"),
+        sum0("pageviews").alias("pageviews_90d"), sum0("sessions").alias("sessions_90d"), sum0("users").alias("users_90d"),
+        sum0("engaged_sessions").alias("engaged_sessions_90d"), sum0("sessions_ai").alias("ai_sessions_90d"),
+        sum0("scroll_events").alias("scroll_events_90d"),
+        distinct_days(F.col("gsc_impressions") > 0, end, days).alias("days_with_impressions"),
+        distinct_days(F.col("sessions") > 0, end, days).alias("days_with_sessions"),
+        *[sum0_when(column, when).alias(f"{name}_{window}_30d")
+          for window, when in (("last", last), ("prev", prev))
+          for column, name in (("gsc_impressions", "impressions"), ("gsc_clicks", "clicks"), ("sessions", "sessions"))],
+        F.sum(F.round(F.col("gsc_avg_position") * 10000).cast("long")).alias("_pos_sum"),
+        F.count("gsc_avg_position").alias("_pos_n"))
+    owners = clients.groupBy("client_hash_id").agg(
+        F.max(F.col("gsc_data_start").isNotNull()).alias("_tracked"))
     pages = (content.join(owners, "client_hash_id", "left")
              .join(totals, list(PAGE_KEYS), "left"))
     age = F.datediff(F.lit(end), F.col("content_created_at")).cast("long")
@@ -403,7 +383,6 @@ def page_snapshot(daily: DataFrame, content: DataFrame, clients: DataFrame, end:
     pages = pages.withColumns(z)
     position = mean_position_1dp(F.col("_pos_sum"), F.coalesce(F.col("_pos_n"), F.lit(0)))
     lst, prv = F.col("impressions_last_30d"), F.col("impressions_prev_30d")
-    change = round_half_up(F.try_divide(F.lit(100.0) * (lst - prv).cast("double"), prv.cast("double")), 1)
     return pages.select(
         F.col("content_hash_id").alias("content_id"), F.col("client_hash_id").alias("client_id"),
         "search_volume", "competition", "cpc", "competition_level", "content_type", "main_intent",
@@ -418,7 +397,7 @@ def page_snapshot(daily: DataFrame, content: DataFrame, clients: DataFrame, end:
         pct(F.col("scroll_events_90d"), F.col("pageviews_90d")).alias("scroll_rate"),
         pct(F.col("ai_sessions_90d"), F.col("sessions_90d")).alias("ai_traffic_pct"),
         position.alias("avg_position"),
-        F.when(prv != 0, change).alias("trend_pct"),
+        pct(lst - prv, prv, 1).alias("trend_pct"),
         tiers.age_tier_order(age).alias("age_tier_order"), tiers.age_tier(age).alias("age_tier"),
         tiers.freshness_tier(stale).alias("freshness_tier"),
         tiers.word_count_tier(F.col("word_count")).alias("word_count_tier"),

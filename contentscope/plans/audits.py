@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentscope.functions.checks import sized_broadcast
 from contentscope.operators import audits as A
 from contentscope.operators.splits import client_key, client_order
 from contentscope.plans.snapshot import read_snapshot
@@ -74,7 +73,7 @@ def holdout_key_overlap(spark: SparkSession, root: str, frac: float = 0.2, seed:
     order = client_order(content, "client_hash_id", seed)
     n_test = max(1, int(round(frac * order.count())))
     split = (content.withColumn("_client", client_key(F.col("client_hash_id")))
-             .join(sized_broadcast(order, "clients"), "_client")
+             .join(order, "_client")
              .withColumn("split", F.when(F.col("_client_rank") <= n_test, "test").otherwise("train")))
     return A.split_overlap(split, "split", ["url_hash_id", "keyword_hash_id"]).withColumn(
         "key_type", F.regexp_replace("key_type", "_hash_id$", "")).select(

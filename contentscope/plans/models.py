@@ -18,13 +18,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contentscope.functions.checks import sized_broadcast
 from contentscope.operators import metrics as M
 from contentscope.operators import models as ML
 from contentscope.operators.ordering import asc, exact_quantiles, global_row_number, grouped_quantiles
 from contentscope.operators.scoring import (
     CONFIDENCE_LEVELS, CONTEXT_COLUMNS, FINAL_ACTIONS, FINAL_QUEUE_COLUMNS, blend_rules)
 from contentscope.operators.signals import standardize, value_counts
+from contentscope.operators.warehouse import PAGE_KEYS
 from contentscope.plans import warehouse as warehouse_plans
 from contentscope.operators.splits import client_folds, client_holdout, stratified_split
 from contentscope.plans.snapshot import baseline_queue_of, prepared_pages
@@ -275,15 +275,15 @@ def permutation_importance(spark: SparkSession, root: str, seed: int = 42) -> Da
     test = rows.where(F.col("split") == "test").select("content_id", LABEL, ML.FEATURES)
     base_auc = M.roc_auc(model.score(test), LABEL, "probability").first()["roc_auc"]
     blocks = [(name, start, end) for name, start, end in enc.blocks() if end > start]
-    by_id = global_row_number(test, [asc("content_id")], "_rid").persist()
+    by_id = global_row_number(test, [asc("content_id")], "_rid", out_type="long").persist()
     block_table = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(s).alias("_start"), F.lit(e).alias("_end"))
                             for n, s, e in blocks])
     long = by_id.select("content_id", F.explode(block_table).alias("b")).select(
         "content_id", "b.feature", "b._start", "b._end").withColumn(
         "_hash", F.md5(F.concat(F.lit(f"{seed}:"), F.col("feature"), F.lit(":"), F.col("content_id"))))
-    ranked = global_row_number(long, [asc("feature"), asc("_hash"), asc("content_id")], "_prank")
+    ranked = global_row_number(long, [asc("feature"), asc("_hash"), asc("content_id")], "_prank", out_type="long")
     offsets = ranked.groupBy("feature").agg(F.min("_prank").alias("_first"))
-    ranked = (ranked.join(sized_broadcast(offsets, "features"), "feature")
+    ranked = (ranked.join(offsets, "feature")
               .withColumn("_rid", F.col("_prank") - F.col("_first") + 1))
     donors = by_id.select(F.col("_rid"), F.col(ML.FEATURES).alias("_donor"))
     n_feat = len(enc.names)
@@ -307,16 +307,14 @@ def out_of_fold_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     enc = ML.fit_encoding(prepared)
     rows = ML.encode(client_folds(prepared, k), enc).persist()
     present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-    folds = [f for f in present if len(present) > 1]
+    if len(present) < 2:
+        raise ValueError("out-of-fold scores need pages of at least two clients")
 
     def fold_scores(fold: int) -> DataFrame:
         model = ML.fit_forest(rows.where(F.col("fold") != fold), enc)
         return model.score(rows.where(F.col("fold") == fold)).select("content_id", "fold", "probability")
 
-    parts = ML.in_parallel([lambda fold=fold: fold_scores(fold) for fold in folds])
-    if not parts:
-        # One client fold only: no page can be scored by a model that never saw its client.
-        return spark.createDataFrame([], "content_id string, fold int, probability double")
+    parts = ML.in_parallel([lambda fold=fold: fold_scores(fold) for fold in present])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -334,8 +332,8 @@ def cluster_assignments(spark: SparkSession, root: str, ks: Sequence[int] = rang
     """K-means on standardized behaviour features, k chosen by silhouette, with a 2-D projection."""
     prepared = prepared_pages(spark, root)
     z = standardize(prepared, CLUSTER_FEATURES)
-    vec = ML.right_sized(z.select("content_id", array_to_vector(F.array(*[F.col(f"z_{c}") for c in CLUSTER_FEATURES]))
-                                  .alias("_vector"))).persist()
+    vec = ML.fixed_layout(z, F.xxhash64("content_id")).select(
+        "content_id", array_to_vector(F.array(*[F.col(f"z_{c}") for c in CLUSTER_FEATURES])).alias("_vector")).persist()
     evaluator = ClusteringEvaluator(featuresCol="_vector", predictionCol="_cluster")
     def fit_k(k: int):
         model = KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol="_cluster", maxIter=50).fit(vec)
@@ -426,12 +424,18 @@ def queue_counts(queue: DataFrame) -> DataFrame:
 MOMENTUM_FEATURES = ("imp_prev30", "visible_queries", "rare_share", "anon_share", "top_query_share")
 
 
-def momentum_decline_model(spark: SparkSession, root: str, test_frac: float = 0.25) -> DataFrame:
-    """30-day decline from prior impressions and query mix: a deep forest and its per-class quality."""
+def momentum_decline_model(spark: SparkSession, root: str, test_frac: float = 0.25,
+                           fit_rows: int = 200_000) -> DataFrame:
+    """30-day decline from prior impressions and query mix: a deep forest and its per-class quality.
+
+    Its trees grow with the rows they are fitted on, so at most ``fit_rows``
+    training rows are used, chosen by a hash of their ids. All test rows are scored.
+    """
     table = warehouse_plans.momentum_training_table(spark, root).withColumn(
         "_key", F.concat_ws(":", "client_hash_id", "content_hash_id"))
     split = stratified_split(table, "is_declining", "_key", test_frac).persist()
-    model = ML.fit_unweighted_forest(split.where(F.col("split") == "train"), MOMENTUM_FEATURES, "is_declining")
+    train = split.where(F.col("split") == "train").orderBy(F.xxhash64("_key"), "_key").limit(fit_rows)
+    model = ML.fit_unweighted_forest(train, MOMENTUM_FEATURES, "is_declining")
     test = ML.encode(split.where(F.col("split") == "test"), model.enc)
     scored = model.score(test).persist()
     report = M.class_report(scored, "is_declining", F.col("probability") > F.lit(0.5))
@@ -442,6 +446,42 @@ def momentum_decline_model(spark: SparkSession, root: str, test_frac: float = 0.
     return report.unionByName(rate)
 
 
+FORWARD_FEATURES = ("imp_back90", "clk_back90", "imp_prior30", "imp_recent30", "recent_ratio", "click_rate")
+FORWARD_METRICS = ("precision_at_20", "precision_at_50", "precision_at_100", "average_precision", "roc_auc")
+
+
+def forward_decline_model(spark: SparkSession, root: str, min_recent: int = 100) -> DataFrame:
+    """A decline model trained on past cutoffs and tested on the latest, against a simple rule and the base rate."""
+    rows = warehouse_plans.forward_window_labels(spark, root)
+    split = warehouse_plans.time_split_cutoffs(spark, root)
+    rows = rows.join(split, [*PAGE_KEYS, "cutoff_date"]).where(F.col("imp_recent30") >= min_recent).withColumns({
+        "recent_ratio": F.col("imp_recent30") / (F.col("imp_prior30") + 1),
+        "click_rate": F.col("clk_back90") / (F.col("imp_back90") + 1),
+        "page": F.concat_ws("\u0001", *PAGE_KEYS)}).persist()
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    n_train, n_test = train.count(), test.count()
+    enc = ML.Encoding(ML.FeatureSpec(FORWARD_FEATURES, ()), {})
+    test = ML.encode(test, enc)
+    if n_train:
+        # Unweighted sums of labels are whole numbers, so the trees don't depend on the order of adding.
+        test = ML.fit_forest(train, enc, "is_declining", trees=100, depth=6, weighted=False).score(test)
+    else:
+        test = test.withColumn("probability", F.lit(0.0))
+    long = test.select("page", "is_declining", F.explode(F.array(
+        F.struct(F.lit("model").alias("scorer"), F.col("probability").alias("score")),
+        F.struct(F.lit("rule").alias("scorer"), (F.col("imp_prior30") / F.col("imp_recent30")).alias("score")),
+    )).alias("s")).select("page", "is_declining", "s.*")
+    found = {}
+    if n_test:
+        found = {(r["scorer"], r["metric"]): r["value"] for r in M.grouped_scorer_metrics(
+            long, "scorer", "is_declining", "score", tie="page").collect()}
+    rate = float(test.agg(F.avg("is_declining")).first()[0] or 0)
+    rows.unpersist()
+    return spark.createDataFrame(
+        [(m, float(found.get(("model", m), 0)), float(found.get(("rule", m), 0)), rate, n_train, n_test) for m in FORWARD_METRICS],
+        "metric string, model_value double, rule_value double, base_rate double, train_rows long, test_rows long")
+
+
 def out_of_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Ranking and threshold metrics of the out-of-fold forest scores, per client fold and over all pages."""
     scores = out_of_fold_scores(spark, root)

@@ -54,7 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     master = sc.master or ""
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so "
             "written tables survive the loss of an executor")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contentscope.operators.ordering import OrderKey
+from contentscope.operators.ordering import OrderKey, asc, global_row_number
 
 
 def write_ordered_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[OrderKey]) -> None:
@@ -24,7 +24,7 @@ def write_ordered_csv(df: DataFrame, path: str, columns: Sequence[str], order: S
     no single task ever holds the whole queue.
     """
     (df.select(*columns).orderBy(*[k.sort_expr() for k in order])
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -86,11 +86,14 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV export read as text; missing-value tokens become null.
 
     Columns bind by header name; when the file has no ``source_row``, an
-    increasing id in file order is added so first-occurrence rules stay defined.
+    line number in the order of file names is added so first-occurrence rules stay defined.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     cols = {c: F.when(F.col(c).isin(list(CSV_NULL_TOKENS)), F.lit(None)).otherwise(F.col(c)) for c in raw.columns}
-    df = raw.withColumns(cols)
-    if "source_row" not in df.columns:
-        df = df.withColumn("source_row", F.monotonically_increasing_id())
-    return df
+    if "source_row" in raw.columns:
+        return raw.withColumns(cols)
+    # Spark may read files in any order; within one, ids increase from line to line.
+    place = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
+             "_line": F.monotonically_increasing_id()}
+    lines = raw.select("*", *[column.alias(name) for name, column in place.items()]).withColumns(cols)
+    return global_row_number(lines, [asc(name) for name in place], "source_row", out_type="long").drop(*place)

@@ -107,12 +107,35 @@ def test_comparison_metrics_cover_every_scorer(spark, root, modelling):
     metrics = P.comparison_metrics(scored).toPandas()
     assert set(metrics["scorer"]) == {"logistic_regression", "decision_tree", "random_forest", "baseline"}
     assert len(metrics) == 4 * 10
-    base = M.scorer_metrics(scored, "is_declining_label", "baseline_refresh_score", "baseline").toPandas()
-    mine = metrics[metrics["scorer"] == "baseline"].set_index("metric")["value"]
-    for _, r in base.iterrows():
-        assert abs(mine[r["metric"]] - r["value"]) < 1e-12
-    best = P.pick_best(P.comparison_metrics(scored)).first()
-    assert best["best_model_name"] in ML.MODEL_NAMES
+    assert metrics[metrics["metric"] == "roc_auc"].set_index("scorer")["value"]["logistic_regression"] > 0.5
+
+
+def test_metrics_of_a_small_ranking(spark):
+    """Labels by descending score: 1, 0, 1, 0, with the last two scores equal."""
+    df = spark.createDataFrame([("a", 1, 0.9), ("b", 0, 0.7), ("c", 1, 0.4), ("d", 0, 0.4)], "content_id string, y int, s double")
+    found = {r["metric"]: r["value"] for r in M.scorer_metrics(df, "y", "s", "x").collect()}
+    assert found["roc_auc"] == pytest.approx((2 + 0.5) / 4)
+    assert found["average_precision"] == pytest.approx((1 + 2 / 4) / 2)
+    assert found["precision_at_20"] == 0.5
+    assert (found["accuracy"], found["precision"], found["recall"]) == (0.5, 0.5, 0.5)
+
+
+def test_best_model_is_decided_by_metric_then_by_name(spark):
+    def best(**values):
+        rows = [(name, metric, v) for name, vs in values.items()
+                for metric, v in zip(("precision_at_50", "average_precision", "roc_auc"), vs)]
+        return P.pick_best(spark.createDataFrame(rows, "scorer string, metric string, value double")).first()[0]
+    assert best(logistic_regression=(.5, .9, .9), decision_tree=(.6, .1, .1), baseline=(1., 1., 1.)) == "decision_tree"
+    assert best(random_forest=(.5, .4, .9), decision_tree=(.5, .5, .1)) == "decision_tree"
+    assert best(random_forest=(.5, .5, .5), logistic_regression=(.5, .5, .5)) == "logistic_regression"
+
+
+def test_fits_do_not_depend_on_how_rows_are_stored(spark, modelling):
+    rows, enc = modelling
+    train = rows.where(F.col("split") == "train")
+    found = [{r["content_id"]: r["probability"] for r in ML.fit_forest(train.repartition(n, F.rand(n)), enc, trees=20)
+              .score(rows).collect()} for n in (2, 7)]
+    assert found[0] == pytest.approx(found[1], abs=1e-12)
 
 
 def test_verdict_rules():
@@ -128,3 +151,17 @@ def test_signal_verdicts_respect_sample_floor(spark):
     out = signal_verdicts(df, [Claim("grows", "bucket", ("a", "b", "c"), "metric", "median", 1)]).toPandas()
     assert out["verdict"].unique().tolist() == ["CONFIRMED"]
     assert out.set_index("bucket")["counted"].to_dict() == {"a": True, "b": True, "c": False}
+
+
+def test_signal_verdicts_list_every_bucket(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("never", 5.0), (None, 1.0)] * 50, "bucket string, metric double")
+    out = signal_verdicts(df, [Claim("falls", "bucket", ("a", "b"), "metric", "median", -1)]).collect()
+    assert sum(r["rows"] for r in out) == df.count()
+    assert {r["bucket"] for r in out if r["counted"]} == {"a", "b"}
+    assert {(r["verdict"], r["effect_size"]) for r in out} == {("CONFIRMED", -1.0)}
+
+
+def test_stratified_split_with_null_labels(spark):
+    df = spark.createDataFrame([(str(i), None if i < 10 else i % 2) for i in range(110)], "k string, y int")
+    counts = {(r["y"], r["split"]): r["count"] for r in stratified_split(df, "y", "k").groupBy("y", "split").count().collect()}
+    assert [counts[y, "test"] for y in (None, 0, 1)] == [2, 10, 10]

@@ -8,6 +8,8 @@ import io
 import pytest
 
 from contentscope.catalog import JOBS
+from contentscope.operators.ordering import Bucketing, asc, desc, global_row_number
+from contentscope.plans.snapshot import prepared_pages
 
 from conftest import data_root
 
@@ -15,7 +17,7 @@ MODEL_JOBS = {"logistic_decline_model", "decision_tree_model", "random_forest_mo
               "decline_model_predictions", "model_comparison_metrics", "best_model_selection",
               "feature_importance_top", "final_refresh_queue", "leakage_ablation", "permutation_importance",
               "out_of_fold_scores", "cluster_archetypes", "cluster_profiles", "momentum_decline_model",
-              "readable_tree_rules", "out_of_fold_metrics"}
+              "readable_tree_rules", "forward_decline_model", "out_of_fold_metrics"}
 
 
 def plan_text(df) -> str:
@@ -45,9 +47,17 @@ def test_month_partitions_are_pruned(spark):
     assert "PartitionFilters" in text and "month" in text.split("PartitionFilters")[1].splitlines()[0]
 
 
-def test_no_single_task_window_over_pages(spark):
-    text = plan_text(JOBS["baseline_refresh_queue"].run(spark, data_root("sf0.001")))
-    assert "SinglePartition" not in text
+def test_many_buckets_rank_without_a_single_task_or_a_second_run_of_the_input(spark):
+    small = Bucketing(rows_per_bucket=50)
+    pages = prepared_pages(spark, data_root("sf0.01"))
+    ranked = global_row_number(pages.select("content_id", "impressions_90d"), [desc("impressions_90d"), asc("content_id")],
+                               "rank", small)
+    text = plan_text(ranked)
+    assert "content_snapshot" not in text and "ordered-input" in text
+    window = text.split("Window")[1].split("Exchange")[1]
+    assert "SinglePartition" not in window.splitlines()[0]
+    rows = sorted(ranked.collect(), key=lambda r: (-r["impressions_90d"], r["content_id"]))
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
 
 
 def test_dimensions_broadcast_into_the_star_join(spark):

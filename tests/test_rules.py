@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from contentscope.functions.numbers import parse_decimal, parse_decimal_sql, pct
 from contentscope.operators.cleaning import MissingColumnsError, prepare_features
 from contentscope.operators.scoring import (
     RULES, baseline_action, baseline_queue, baseline_reasons, confidence_label, final_action, final_reasons)
@@ -134,3 +135,11 @@ def test_split_overlap(spark):
                                 ("test", "u3", "k2"), ("test", None, "k1")], "split string, url string, kw string")
     got = sorted(tuple(r) for r in split_overlap(df, "split", ["url", "kw"]).collect())
     assert got == [("kw", "k1", 2, 1), ("url", "u1", 1, 1)]
+
+
+def test_numbers_are_decimal_and_rates_round_half_up(spark):
+    texts = [("12", 12.0), ("12d", None), ("7f", None), (" -1.5e2 ", -150.0), (".5", 0.5), ("inf", None), ("NaN", None), ("", None)]
+    df = spark.createDataFrame(texts, "t string, v double")
+    for row in df.select("v", parse_decimal("t").alias("a"), F.expr(parse_decimal_sql("t")).alias("b")).collect():
+        assert row["a"] == row["b"] == row["v"]
+    assert spark.range(1).select(pct(F.lit(29), F.lit(20000))).first()[0] == 0.15

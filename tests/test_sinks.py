@@ -58,3 +58,12 @@ def test_snapshot_csv_null_tokens(spark):
     assert back["p1"]["impressions_90d"] is None and back["p2"]["impressions_90d"] == "120"
     assert back["p3"]["client_id"] is None and back["p3"]["impressions_90d"] is None
     assert len({r["source_row"] for r in back.values()}) == 3
+
+
+def test_csv_export_keeps_quotes_and_the_order_of_files(spark, tmp_path):
+    """Made-up lines: the second file is larger, so Spark reads it first."""
+    (tmp_path / "part-0.csv").write_text('content_id,provider_used\na,"first ""quoted"", text"\n')
+    (tmp_path / "part-1.csv").write_text("content_id,provider_used\n" + "a,later\n" * 500)
+    rows = read_snapshot_csv(spark, str(tmp_path)).orderBy("source_row").collect()
+    assert rows[0]["provider_used"] == 'first "quoted", text'
+    assert [r["source_row"] for r in rows] == list(range(1, 502))
