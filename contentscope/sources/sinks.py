@@ -24,7 +24,7 @@ def write_ordered_csv(df: DataFrame, path: str, columns: Sequence[str], order: S
     no single task ever holds the whole queue.
     """
     (df.select(*columns).orderBy(*[k.sort_expr() for k in order])
-     .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+     .write.mode("overwrite").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -83,15 +83,15 @@ CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV export read as text; missing-value tokens become null.
+    """A headered CSV export read as text; missing-value tokens become null, except in ids.
 
     Columns bind by header name; when the file has no ``source_row``, an
     line number in the order of file names is added so first-occurrence rules stay defined.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
-    cols = {c: F.when(F.col(c).isin(list(CSV_NULL_TOKENS)), F.lit(None)).otherwise(F.col(c)) for c in raw.columns}
+    raw = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True).csv(path)
+    cols = {c: F.when(F.col(c).isin(list(CSV_NULL_TOKENS)), F.lit(None)).otherwise(F.col(c)) for c in raw.columns if c not in ("content_id", "client_id")}
     if "source_row" in raw.columns:
-        return raw.withColumns(cols)
+        return raw.withColumns({**cols, "source_row": F.col("source_row").cast("long")})
     # Spark may read files in any order; within one, ids increase from line to line.
     place = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
              "_line": F.monotonically_increasing_id()}
