@@ -112,6 +112,16 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("out_of_fold_metrics", models.out_of_fold_metrics, None),
     Job("cluster_archetypes", models.cluster_archetypes, None),
     Job("cluster_profiles", models.cluster_profiles, None),
+    Job("clean_daily_fact", warehouse.clean_daily_fact, lambda: S.warehouse_sql("clean_daily_fact")),
+    Job("snapshot_vs_daily_reconciliation", warehouse.snapshot_vs_daily_reconciliation, lambda: S.warehouse_sql("snapshot_vs_daily_reconciliation")),
+    Job("competing_pages", warehouse.competing_pages, lambda: S.warehouse_sql("competing_pages")),
+    Job("page_month_history", warehouse.page_month_history, lambda: S.warehouse_sql("page_month_history")),
+    Job("update_followup", warehouse.update_followup, lambda: S.warehouse_sql("update_followup")),
+    Job("click_engagement_queue", signals.click_engagement_queue, lambda: S.prepared_query("click_engagement_queue")),
+    Job("signal_cross_cuts", signals.signal_cross_cuts, lambda: S.prepared_query("signal_cross_cuts")),
+    Job("future_risk_queue", models.future_risk_queue),
+    Job("archetype_playbook", models.archetype_playbook),
+    Job("worst_model_errors", models.worst_model_errors),
     Job("forward_decline_model", models.forward_decline_model),
     Job("momentum_decline_model", models.momentum_decline_model, None),
 )}

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentscope.functions.numbers import parse_decimal_sql, safe_ratio
+from contentscope.functions.numbers import parse_decimal_sql, pct, safe_ratio
 from contentscope.operators.cleaning import NUMERIC_COLUMNS, decline_label, filter_volume
 from contentscope.operators.ordering import asc, desc, global_row_number, grouped_quantiles, with_ranks
 
@@ -183,6 +183,43 @@ def ctr_gap_queue(prepared: DataFrame, min_impressions: int = 500) -> DataFrame:
                          "expected_ctr", "ctr_gap", "lost_clicks")
 
 
+def click_engagement_queue(prepared: DataFrame, min_impressions: int = 500, min_sessions: int = 30) -> DataFrame:
+    """Pages that win fewer clicks or engaged sessions than their position tier, with reasons and an action.
+
+    What to expect comes from all pages of the tier with enough traffic to tell.
+    An engagement rate of 0 means that it was not measured.
+    """
+    seen = F.col("impressions_90d") >= min_impressions
+    used = (F.col("sessions_90d") >= min_sessions) & (F.col("engagement_rate") > 0)
+    placed = prepared.where(~F.col("position_tier").isin("no_data", "unknown"))
+    typical = placed.groupBy("position_tier").agg(
+        pct(F.sum(F.when(seen, F.col("clicks_90d"))), F.sum(F.when(seen, F.col("impressions_90d"))), None)
+        .alias("tier_ctr"),
+        pct(F.sum(F.when(used, F.col("engaged_sessions_90d"))), F.sum(F.when(used, F.col("sessions_90d"))), None)
+        .alias("tier_engagement"))
+
+    def lost(expected: str, rate: str, volume: str) -> Column:
+        return F.greatest((F.col(expected) - F.col(rate)) / F.lit(100.0) * F.col(volume), F.lit(0.0))
+
+    pages = (placed.join(typical, "position_tier")
+             .withColumns({"expected_ctr": F.when(seen, F.col("tier_ctr")),
+                           "expected_engagement": F.when(used, F.col("tier_engagement"))})
+             .withColumns({"lost_clicks": lost("expected_ctr", "ctr", "impressions_90d"),
+                           "lost_engaged_sessions": lost("expected_engagement", "engagement_rate", "sessions_90d")})
+             .withColumn("_lost", F.col("lost_clicks") + F.col("lost_engaged_sessions")).where("_lost > 0"))
+    low_ctr = F.col("lost_clicks") > 0
+    strong = (F.col("avg_position") > 0) & (F.col("avg_position") <= 10)
+    pages = pages.withColumns({
+        "reason_codes": F.concat_ws("|", F.when(low_ctr, "low_ctr"), F.when(strong, "strong_position"),
+                                    F.when(F.col("lost_engaged_sessions") > 0, "weak_engagement")),
+        "suggested_action": F.when(low_ctr & strong, "rewrite_title_meta").when(low_ctr, "improve_snippet")
+        .otherwise("improve_engagement")})
+    ranked = global_row_number(pages, [desc("_lost"), asc("content_id")], "opportunity_rank", out_type="long")
+    return ranked.select("opportunity_rank", "content_id", "client_id", "position_tier", "impressions_90d", "sessions_90d",
+                         "avg_position", "ctr", "expected_ctr", "engagement_rate", "expected_engagement", "lost_clicks",
+                         "lost_engaged_sessions", "reason_codes", "suggested_action")
+
+
 #: Numeric model inputs, in feature-vector order.
 MODEL_NUMERICS = ("search_volume", "competition", "cpc", "word_count", "char_count", "log_impressions_90d",
                   "log_clicks_90d", "log_sessions_90d", "log_ai_sessions_90d", "days_with_impressions",
@@ -228,6 +265,7 @@ class Claim:
     metric: str
     stat: str = "median"
     direction: int = 1
+    min_impressions: int = 0
 
 
 #: Claims tested by default, each in the form 'as the bucket goes up, the metric goes up (or down)'.
@@ -311,3 +349,41 @@ def signal_verdicts(df: DataFrame, claims: Sequence[Claim] = DEFAULT_CLAIMS, min
         [tuple(r) for r in out],
         "claim string, metric string, stat string, bucket string, bucket_order int, rows long, value double, "
         "counted boolean, effect_size double, verdict string, note string")
+
+
+#: Claims looked at within each content type.
+CROSS_CUT_CLAIMS = (
+    Claim("ctr_falls_with_position", "position_tier", ("top_3", "page_1", "striking", "page_3_5", "deep"), "ctr",
+          "median", -1, min_impressions=100),
+    Claim("longer_gets_traffic", "word_count_tier", ("<1000", "1000-2000", "2000-3500", "3500+"), "impressions_90d"),
+    Claim("older_declines", "age_tier", ("31-90", "91-180", "181-365", "365+"), "is_declining_label", "mean"),
+)
+
+
+def signal_cross_cuts(prepared: DataFrame, claims: Sequence[Claim] = CROSS_CUT_CLAIMS, cut: str = "content_type",
+                      min_rows: int = 30) -> DataFrame:
+    """Whether each claim holds within every value of ``cut``, with the pages and value of each bucket.
+
+    Buckets of fewer than ``min_rows`` pages are shown but don't count for the
+    verdict, which goes by the steps between neighbouring counted buckets.
+    """
+    cases = F.array_compact(F.array(*[
+        F.when(F.col(c.bucket).isin(*c.order) & (F.col("impressions_90d") >= c.min_impressions), F.struct(
+            F.lit(c.name).alias("claim"), F.col(c.bucket).alias("bucket"), F.lit(c.direction).alias("direction"),
+            F.array_position(F.array(*map(F.lit, c.order)), F.col(c.bucket)).alias("place"),
+            F.lit(c.stat).alias("stat"), F.col(c.metric).cast("double").alias("value"))) for c in claims]))
+    long = prepared.select(cut, F.inline(cases)).withColumn("_key", F.concat_ws("\u0001", "claim", "place", cut))
+    medians = grouped_quantiles(long, "_key", "value", [0.5]).select("_key", F.col("q0").alias("median"))
+    buckets = (long.groupBy("_key", cut, "claim", "bucket", "direction", "place", "stat")
+               .agg(F.count(F.lit(1)).alias("pages"), F.avg("value").alias("mean")).join(medians, "_key")
+               .withColumn("value", F.when(F.col("stat") == "median", F.col("median")).otherwise(F.col("mean"))))
+    group = Window.partitionBy("claim", cut)  # one row a bucket
+    counted = F.col("pages") >= min_rows
+    before = F.last(F.when(counted, F.col("value")), ignorenulls=True).over(
+        group.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    step = F.when(counted, F.signum(F.col("value") - before) * F.col("direction"))
+    buckets = buckets.withColumn("_step", step)
+    rises, falls = (F.max(F.coalesce(c, F.lit(False))).over(group) for c in (F.col("_step") > 0, F.col("_step") < 0))
+    verdict = (F.when(F.count_if(counted).over(group) < 2, "INSUFFICIENT DATA").when(rises & falls, "MIXED")
+               .when(rises, "CONFIRMED").when(falls, "OPPOSITE").otherwise("FALSE"))
+    return buckets.select("claim", cut, "bucket", "pages", "value", verdict.alias("verdict"))

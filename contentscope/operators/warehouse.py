@@ -127,9 +127,9 @@ def momentum_label(last: Column, prev: Column, ratio: float = 0.8) -> Column:
     return F.coalesce((last < F.lit(ratio) * prev).cast("int"), F.lit(0))
 
 
-def page_90d_rates(daily: DataFrame, end: dt.date, days: int = 90) -> DataFrame:
-    """Per page: window totals, active days and the derived percentage rates."""
-    totals = trailing(daily, end, days).groupBy(*PAGE_KEYS).agg(
+def page_90d_rates(daily: DataFrame, end: dt.date, days: int = 90, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
+    """Per page, as identified by ``keys``: window totals, active days and the derived percentage rates."""
+    totals = trailing(daily, end, days).groupBy(*keys).agg(
         sum0("gsc_impressions").alias("impressions_90d"), sum0("gsc_clicks").alias("clicks_90d"),
         sum0("sessions").alias("sessions_90d"), sum0("pageviews").alias("pageviews_90d"),
         sum0("engaged_sessions").alias("engaged_sessions_90d"), sum0("scroll_events").alias("scroll_events_90d"),
@@ -139,7 +139,7 @@ def page_90d_rates(daily: DataFrame, end: dt.date, days: int = 90) -> DataFrame:
         F.sum(F.round(F.col("gsc_avg_position") * 10000).cast("long")).alias("pos_sum"),
         F.count("gsc_avg_position").alias("pos_n"))
     return totals.select(
-        *PAGE_KEYS, "impressions_90d", "clicks_90d", "sessions_90d", "pageviews_90d", "engaged_sessions_90d",
+        *keys, "impressions_90d", "clicks_90d", "sessions_90d", "pageviews_90d", "engaged_sessions_90d",
         "scroll_events_90d", "ai_sessions_90d", "days_with_impressions", "days_with_sessions",
         pct(F.col("clicks_90d"), F.col("impressions_90d")).alias("ctr"),
         pct(F.col("engaged_sessions_90d"), F.col("sessions_90d")).alias("engagement_rate"),
@@ -167,28 +167,29 @@ def trend_direction(last: Column, prev: Column, up: float = 1.2, down: float = 0
             .otherwise("stable"))
 
 
-def trend_class(daily: DataFrame, end: dt.date, days: int = 30) -> DataFrame:
+def trend_class(daily: DataFrame, end: dt.date, days: int = 30, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
     """Impressions of the last ``days`` against the ``days`` before, classified."""
     last = F.col("report_date") > F.lit(days_before(end, days))
-    sums = (trailing(daily, end, 2 * days).groupBy(*PAGE_KEYS)
+    sums = (trailing(daily, end, 2 * days).groupBy(*keys)
             .agg(sum0_when("gsc_impressions", last).alias("impressions_last_30d"),
                  sum0_when("gsc_impressions", ~last).alias("impressions_prev_30d")))
     lst, prv = F.col("impressions_last_30d"), F.col("impressions_prev_30d")
-    return sums.select(*PAGE_KEYS, "impressions_last_30d", "impressions_prev_30d",
+    return sums.select(*keys, "impressions_last_30d", "impressions_prev_30d",
                        pct(lst - prv, prv, 1).alias("trend_pct"),
                        trend_direction(lst, prv).alias("trend_direction"))
 
 
-def page_tiers(content: DataFrame, clients: DataFrame, rates: DataFrame, end: dt.date) -> DataFrame:
-    """Every dim_content page bucketed by age, freshness, length, visibility and position."""
+def page_tiers(content: DataFrame, clients: DataFrame, rates: DataFrame, end: dt.date,
+               keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
+    """Every dim_content page bucketed by age, freshness, length, visibility and position; ``keys`` find its rates."""
     age = F.datediff(F.lit(end), F.col("content_created_at")).cast("long")
     stale = F.datediff(F.lit(end), F.col("content_updated_at")).cast("long")
     owners = clients.select("client_hash_id", F.col("gsc_data_start").isNotNull().alias("_tracked"))
-    page_rates = rates.select(*PAGE_KEYS, "impressions_90d", "avg_position")
+    page_rates = rates.select(*keys, "impressions_90d", "avg_position")
     df = (content.select("content_hash_id", "client_hash_id", "content_created_at", "content_updated_at",
                          "word_count", "char_count")
           .join(owners, "client_hash_id", "left")
-          .join(page_rates, list(PAGE_KEYS), "left"))
+          .join(page_rates, list(keys), "left"))
     return df.select(
         "content_hash_id",
         age.alias("content_age_days"),

@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 
 from contentscope.operators import metrics as M
 from contentscope.operators import models as ML
-from contentscope.operators.ordering import asc, exact_quantiles, global_row_number, grouped_quantiles
+from contentscope.operators.ordering import asc, desc, exact_quantiles, global_row_number, grouped_quantiles
 from contentscope.operators.scoring import (
     CONFIDENCE_LEVELS, CONTEXT_COLUMNS, FINAL_ACTIONS, FINAL_QUEUE_COLUMNS, blend_rules)
 from contentscope.operators.signals import standardize, value_counts
-from contentscope.operators.warehouse import PAGE_KEYS
+from contentscope.operators.warehouse import PAGE_KEYS, forward_window_labels
 from contentscope.plans import warehouse as warehouse_plans
 from contentscope.operators.splits import client_folds, client_holdout, stratified_split
 from contentscope.plans.snapshot import baseline_queue_of, prepared_pages
 from contentscope.session import new_work_path
 from contentscope.sources.sinks import store_and_reload, write_metrics, write_ordered_csv, write_table
+from contentscope.sources.warehouse import latest_report_date, read_daily
 
 LABEL = ML.LABEL
 
@@ -137,6 +138,23 @@ def best_model_selection(spark: SparkSession, root: str) -> DataFrame:
     return pick_best(comparison_metrics(holdout_scores(rows, enc, baseline_queue_of(spark, root))))
 
 
+def worst_model_errors(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
+    """Held-out pages on which the best model is most confidently wrong, ``top`` per content type and kind of error."""
+    rows, enc = modelling_rows(spark, root)
+    scored = holdout_scores(rows, enc, baseline_queue_of(spark, root))
+    chosen = pick_best(comparison_metrics(scored)).first()
+    best = chosen["best_model_name"] if chosen is not None else ML.MODEL_NAMES[0]
+    said = F.col("probability") >= 0.5
+    kind = F.when(said & (F.col(LABEL) == 0), "false_positive").when(~said & (F.col(LABEL) == 1), "false_negative")
+    wrong = (scored.select("content_id", F.col(f"prob_{best}").alias("probability"))
+             .join(prepared_pages(spark, root), "content_id").withColumn("error_kind", kind).where("error_kind is not null"))
+    order = Window.partitionBy("content_type", "error_kind").orderBy(
+        F.abs(F.col(LABEL) - F.col("probability")).desc(), "content_id")
+    return (wrong.withColumn("error_rank", F.row_number().over(order)).where(F.col("error_rank") <= top)
+            .select("content_type", "error_kind", "error_rank", "content_id", "client_id", LABEL, "probability",
+                    "impressions_90d", "avg_position", "content_age_days", "days_since_last_update", "trend_pct"))
+
+
 def refit_all(rows: DataFrame, enc: ML.Encoding, names: Sequence[str] = ML.MODEL_NAMES) -> list[ML.FittedModel]:
     return ML.in_parallel([lambda name=name: ML.fit_named(name, rows, enc) for name in names])
 
@@ -327,16 +345,25 @@ CLUSTER_FEATURES = ("log_impressions_90d", "ctr", "avg_position", "engagement_ra
                     "word_count")
 
 
+def behaviour_vectors(prepared: DataFrame) -> DataFrame:
+    """Each page's standardized behaviour as ``_vector``, persisted in an order that depends on the pages only."""
+    z = standardize(prepared, CLUSTER_FEATURES)
+    return ML.fixed_layout(z, F.xxhash64("content_id")).select(
+        "content_id", array_to_vector(F.array(*[F.col(f"z_{c}") for c in CLUSTER_FEATURES])).alias("_vector")).persist()
+
+
+def fit_clusters(vectors: DataFrame, k: int, seed: int = 42, out: str = "_cluster"):
+    return KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol=out, maxIter=50).fit(vectors)
+
+
 def cluster_assignments(spark: SparkSession, root: str, ks: Sequence[int] = range(2, 9),
                         seed: int = 42) -> DataFrame:
     """K-means on standardized behaviour features, k chosen by silhouette, with a 2-D projection."""
-    prepared = prepared_pages(spark, root)
-    z = standardize(prepared, CLUSTER_FEATURES)
-    vec = ML.fixed_layout(z, F.xxhash64("content_id")).select(
-        "content_id", array_to_vector(F.array(*[F.col(f"z_{c}") for c in CLUSTER_FEATURES])).alias("_vector")).persist()
+    vec = behaviour_vectors(prepared_pages(spark, root))
     evaluator = ClusteringEvaluator(featuresCol="_vector", predictionCol="_cluster")
+
     def fit_k(k: int):
-        model = KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol="_cluster", maxIter=50).fit(vec)
+        model = fit_clusters(vec, k, seed)
         return evaluator.evaluate(model.transform(vec)), k, model
 
     # Highest silhouette; ties go to the smaller k.
@@ -345,7 +372,9 @@ def cluster_assignments(spark: SparkSession, root: str, ks: Sequence[int] = rang
     out = pca.transform(model.transform(vec)).select(
         "content_id", F.lit(k).cast("int").alias("k"), F.col("_cluster").cast("int").alias("cluster"),
         vector_to_array("_pcs")[0].alias("pc1"), vector_to_array("_pcs")[1].alias("pc2"))
-    return store_and_reload(spark, out, new_work_path(spark, "cluster_archetypes"))
+    stored = store_and_reload(spark, out, new_work_path(spark, "cluster_archetypes"))
+    vec.unpersist()
+    return stored
 
 
 def cluster_archetypes(spark: SparkSession, root: str) -> DataFrame:
@@ -359,8 +388,11 @@ PROFILE_COLUMNS = ("impressions_90d", "ctr", "avg_position", "engagement_rate",
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Per archetype: pages, decline rate and exact medians of its typical values."""
-    clusters = cluster_assignments(spark, root).select("content_id", "cluster")
-    pages = prepared_pages(spark, root).join(clusters, "content_id")
+    return profiles_of(prepared_pages(spark, root), cluster_assignments(spark, root))
+
+
+def profiles_of(prepared: DataFrame, clusters: DataFrame) -> DataFrame:
+    pages = prepared.join(clusters.select("content_id", "cluster"), "content_id")
     counts = pages.groupBy("cluster").agg(F.count(F.lit(1)).cast("long").alias("pages"),
                                           F.avg(F.col(LABEL).cast("double")).alias("decline_rate"))
     long = pages.select("cluster", F.explode(F.array(*[
@@ -376,6 +408,42 @@ def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
                                                        *[f"median_{c}" for c in PROFILE_COLUMNS])
 
 
+#: What to do with the pages of each archetype.
+ARCHETYPE_ACTIONS = {"stale_visible": "rewrite", "engagement_problem": "improve", "champion": "protect",
+                     "hidden_gem": "improve", "weak_demand": "prune"}
+
+
+def cluster_stability(vectors: DataFrame, clusters: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """How well each cluster is found again with other seeds: its best overlap in each rerun, averaged."""
+    k = clusters.agg(F.max("k")).first()[0]
+    names = [f"_rerun_{seed}" for seed in seeds]
+    found = vectors
+    for model in ML.in_parallel([lambda s=s, n=n: fit_clusters(vectors, k, s, n) for s, n in zip(seeds, names)]):
+        found = model.transform(found)
+    reruns = F.array(*[F.struct(F.lit(n).alias("rerun"), F.col(n).alias("other")) for n in names])
+    both = (found.join(clusters, "content_id").select("cluster", F.inline(reruns))
+            .groupBy("rerun", "cluster", "other").agg(F.count(F.lit(1)).alias("shared")))
+    either = (F.sum("shared").over(Window.partitionBy("rerun", "cluster"))
+              + F.sum("shared").over(Window.partitionBy("rerun", "other")) - F.col("shared"))
+    return (both.withColumn("overlap", F.col("shared") / either).groupBy("rerun", "cluster").agg(F.max("overlap").alias("best"))
+            .groupBy("cluster").agg(F.avg("best").alias("stability")))
+
+
+def archetype_playbook(spark: SparkSession, root: str, seeds: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """Each page archetype with a name, what to do with its pages and how well reruns find it again."""
+    prepared = prepared_pages(spark, root)
+    clusters = cluster_assignments(spark, root)
+    overall = {c: exact_quantiles(prepared, c, [0.5])[0] for c in ("impressions_90d", "engagement_rate", "ctr")}
+    visible = F.col("median_impressions_90d") >= F.lit(overall["impressions_90d"])
+    name = (F.when(visible & (F.col("median_days_since_last_update") >= 180), "stale_visible")
+            .when(visible & (F.col("median_engagement_rate") < F.lit(overall["engagement_rate"])), "engagement_problem")
+            .when(visible, "champion").when(F.col("median_ctr") > F.lit(overall["ctr"]), "hidden_gem").otherwise("weak_demand"))
+    actions = F.create_map(*[F.lit(x) for pair in ARCHETYPE_ACTIONS.items() for x in pair])
+    return (profiles_of(prepared, clusters).join(cluster_stability(behaviour_vectors(prepared), clusters, seeds), "cluster")
+            .withColumn("archetype", name)
+            .select("cluster", "pages", "archetype", actions[F.col("archetype")].alias("suggested_action"), "stability"))
+
+
 # Final queue and the warehouse momentum model ----------------------------------------------------
 
 
@@ -450,23 +518,34 @@ FORWARD_FEATURES = ("imp_back90", "clk_back90", "imp_prior30", "imp_recent30", "
 FORWARD_METRICS = ("precision_at_20", "precision_at_50", "precision_at_100", "average_precision", "roc_auc")
 
 
+FORWARD_ENCODING = ML.Encoding(ML.FeatureSpec(FORWARD_FEATURES, ()), {})
+
+
+def with_forward_features(rows: DataFrame, min_recent: int) -> DataFrame:
+    """Pages with enough recent impressions, and the features that the forward model sees."""
+    return rows.where(F.col("imp_recent30") >= min_recent).withColumns({
+        "recent_ratio": F.col("imp_recent30") / (F.col("imp_prior30") + 1),
+        "click_rate": F.col("clk_back90") / (F.col("imp_back90") + 1),
+        "page": F.concat_ws("\u0001", *PAGE_KEYS)})
+
+
+def forward_probability(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the chance of decline learned from ``train``; 0 if there is nothing to learn from."""
+    rows = ML.encode(rows, FORWARD_ENCODING)
+    if train.isEmpty():
+        return rows.withColumn("probability", F.lit(0.0))
+    # Unweighted sums of labels are whole numbers, so the trees don't depend on the order of adding.
+    return ML.fit_forest(train, FORWARD_ENCODING, "is_declining", trees=100, depth=6, weighted=False).score(rows)
+
+
 def forward_decline_model(spark: SparkSession, root: str, min_recent: int = 100) -> DataFrame:
     """A decline model trained on past cutoffs and tested on the latest, against a simple rule and the base rate."""
     rows = warehouse_plans.forward_window_labels(spark, root)
     split = warehouse_plans.time_split_cutoffs(spark, root)
-    rows = rows.join(split, [*PAGE_KEYS, "cutoff_date"]).where(F.col("imp_recent30") >= min_recent).withColumns({
-        "recent_ratio": F.col("imp_recent30") / (F.col("imp_prior30") + 1),
-        "click_rate": F.col("clk_back90") / (F.col("imp_back90") + 1),
-        "page": F.concat_ws("\u0001", *PAGE_KEYS)}).persist()
+    rows = with_forward_features(rows.join(split, [*PAGE_KEYS, "cutoff_date"]), min_recent).persist()
     train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
     n_train, n_test = train.count(), test.count()
-    enc = ML.Encoding(ML.FeatureSpec(FORWARD_FEATURES, ()), {})
-    test = ML.encode(test, enc)
-    if n_train:
-        # Unweighted sums of labels are whole numbers, so the trees don't depend on the order of adding.
-        test = ML.fit_forest(train, enc, "is_declining", trees=100, depth=6, weighted=False).score(test)
-    else:
-        test = test.withColumn("probability", F.lit(0.0))
+    test = forward_probability(train, test)
     long = test.select("page", "is_declining", F.explode(F.array(
         F.struct(F.lit("model").alias("scorer"), F.col("probability").alias("score")),
         F.struct(F.lit("rule").alias("scorer"), (F.col("imp_prior30") / F.col("imp_recent30")).alias("score")),
@@ -482,6 +561,29 @@ def forward_decline_model(spark: SparkSession, root: str, min_recent: int = 100)
         "metric string, model_value double, rule_value double, base_rate double, train_rows long, test_rows long")
 
 
+def future_risk_queue(spark: SparkSession, root: str, min_recent: int = 100) -> DataFrame:
+    """Today's visible pages ranked by the predicted chance that their impressions fall over the next 30 days.
+
+    The model learns from all labelled cutoffs. Its quality on the latest of
+    them, when it has learned from earlier ones only, is written as a metrics table.
+    """
+    checked = forward_decline_model(spark, root, min_recent)
+    write_metrics(checked.select(F.lit("forward_decline").alias("model"), "metric", F.col("model_value").alias("value")),
+                  new_work_path(spark, "future_risk_metrics"))
+    labelled = with_forward_features(warehouse_plans.forward_window_labels(spark, root), min_recent).persist()
+    daily = read_daily(spark, root)
+    end = latest_report_date(daily)
+    today = with_forward_features(forward_window_labels(daily, end, [end], ahead=0), min_recent)
+    ranked = global_row_number(forward_probability(labelled, today).withColumnRenamed("probability", "decline_probability"),
+                               [desc("decline_probability"), desc("imp_recent30"), *map(asc, PAGE_KEYS)], "risk_rank",
+                               out_type="long")
+    queue = ranked.select("risk_rank", *PAGE_KEYS, "decline_probability", "imp_back90", "clk_back90", "imp_prior30",
+                          "imp_recent30")
+    stored = store_and_reload(spark, queue, new_work_path(spark, "future_risk_queue"), order=[asc("risk_rank")])
+    labelled.unpersist()
+    return stored
+
+
 def out_of_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Ranking and threshold metrics of the out-of-fold forest scores, per client fold and over all pages."""
     scores = out_of_fold_scores(spark, root)

@@ -88,6 +88,16 @@ def ctr_gap_queue(spark: SparkSession, root: str) -> DataFrame:
     return G.ctr_gap_queue(prepared_pages(spark, root))
 
 
+def click_engagement_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Visible pages that win fewer clicks or less engagement than their position tier, with reasons and an action."""
+    return G.click_engagement_queue(prepared_pages(spark, root))
+
+
+def signal_cross_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether popular claims about pages hold within each content type."""
+    return G.signal_cross_cuts(prepared_pages(spark, root))
+
+
 def client_kfold_assignment(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Client-disjoint folds for out-of-fold validation."""
     return client_folds(prepared_pages(spark, root), k, seed=seed).select("content_id", "client_id", "fold")

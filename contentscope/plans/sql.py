@@ -47,6 +47,8 @@ def warehouse_sql(name: str) -> str:
         "momentum_training_table": {"momentum": "momentum_features", "mix": "query_mix_features"},
         "page_tiers": {"rates": "page_90d_rates"},
         "time_split_cutoffs": {"labels": "forward_window_labels"},
+        "snapshot_vs_daily_reconciliation": {"fact_content_daily": "daily_by_page_owner", "rates": "page_90d_rates",
+                                             "trends": "page_trend_class", "tiers": "page_tiers"},
     }.get(name)
     body = load_sql(name)
     if not views:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contentscope.operators import deliveries, page_changes
 from contentscope.operators import warehouse as W
 from contentscope.operators.cleaning import prepare_features
 from contentscope.operators.diagnosis import diagnose
@@ -161,3 +162,44 @@ def warehouse_refresh_queue(spark: SparkSession, root: str) -> DataFrame:
     pages = W.page_snapshot(daily, read_table(spark, root, "dim_content"), read_table(spark, root, "dim_clients"), end)
     prepared = store_and_reload(spark, prepare_features(pages), new_work_path(spark, "warehouse_prepared"))
     return baseline_queue(prepared)
+
+
+def clean_daily_fact(spark: SparkSession, root: str) -> DataFrame:
+    """One trustworthy row per date, client and page of the raw daily deliveries.
+
+    Writes two tables partitioned by month in one pass, ``clean=true`` and
+    ``clean=false``: the fact, and the rows set aside with their reasons.
+    """
+    daily, end = _daily_and_end(spark, root)
+    checked = deliveries.checked_daily(daily, read_table(spark, root, "dim_clients"), end)
+    path = new_work_path(spark, "checked_daily")
+    (checked.withColumn("clean", F.size("reasons") == 0).hint("rebalance", "clean", "month")
+     .write.partitionBy("clean", "month").parquet(path))
+    stored = spark.read.schema(checked.schema.add("clean", "boolean")).parquet(path)
+    return stored.where("clean").select(*W.DAILY_COLUMNS)
+
+
+def snapshot_vs_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """An exported page snapshot compared, field by field, with the same pages rebuilt from the daily facts."""
+    daily, end = _daily_and_end(spark, root)
+    tables = {name: read_table(spark, root, name) for name in ("linked_snapshot", "content_id_map", "dim_content", "dim_clients")}
+    return deliveries.reconcile_snapshot(tables["linked_snapshot"], tables["content_id_map"], daily, tables["dim_content"],
+                                         tables["dim_clients"], end)
+
+
+def competing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Search queries for which several pages of one client compete."""
+    return page_changes.competing_pages(read_table(spark, root, "fact_content_query"))
+
+
+def page_month_history(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
+    """Each page's traffic per month beside the month before and the same month a year earlier."""
+    return page_changes.page_month_history(read_daily(spark, root), months)
+
+
+def update_followup(spark: SparkSession, root: str) -> DataFrame:
+    """How updated pages' impressions moved compared with those of their client's other pages."""
+    daily = read_daily(spark, root)
+    start, end = daily.agg(F.min("report_date"), F.max("report_date")).first()
+    return page_changes.update_followup(read_table(spark, root, "dim_content"), read_table(spark, root, "dim_clients"),
+                                        daily, start, end)

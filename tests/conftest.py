@@ -11,7 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("dim_clients", "dim_content", "fact_content_daily", "fact_content_query", "content_snapshot")
+TABLES = ("dim_clients", "dim_content", "fact_content_daily", "fact_content_query", "content_snapshot",
+          "linked_snapshot", "content_id_map")
 
 
 def data_root(scale: str) -> str:
