@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from contentscope.operators.splits import client_holdout
 from contentscope.plans import models as P
 from contentscope.plans.snapshot import prepared_pages
 
@@ -69,3 +70,31 @@ def test_warehouse_models(spark):
     assert (forward["train_rows"] > forward["test_rows"]).all() and (forward["test_rows"] > 0).all()
     none = P.forward_decline_model(spark, ROOT, min_recent=10**12).select(F.sum("model_value"), F.sum("test_rows")).first()
     assert tuple(none) == (0, 0)
+
+
+def test_risk_queue_ranks_today_s_visible_pages(spark):
+    queue = P.future_risk_queue(spark, ROOT).toPandas()
+    assert len(queue) and (queue["imp_recent30"] >= 100).all()
+    expected = queue.sort_values(["decline_probability", "imp_recent30", "client_hash_id", "content_hash_id"],
+                                 ascending=[False, False, True, True])
+    assert list(expected["risk_rank"]) == list(range(1, len(queue) + 1))
+    assert queue["decline_probability"].between(0, 1).all() and queue["decline_probability"].nunique() > 10
+
+
+def test_playbook_names_every_archetype(spark, pages):
+    book = P.archetype_playbook(spark, ROOT).toPandas()
+    assert book["cluster"].is_unique and book["pages"].sum() == len(pages)
+    assert book["stability"].between(0, 1).all() and book["stability"].max() > 0.5
+    assert (book["archetype"].map(P.ARCHETYPE_ACTIONS) == book["suggested_action"]).all()
+
+
+def test_worst_errors_are_held_out_and_ordered(spark, pages):
+    errors = P.worst_model_errors(spark, ROOT).toPandas()
+    held_out = client_holdout(prepared_pages(spark, ROOT)).where("split = 'test'").select("content_id").toPandas()
+    assert len(errors) and set(errors["content_id"]) <= set(held_out["content_id"])
+    said = (errors["probability"] >= 0.5).astype(int)
+    assert (said != errors["is_declining_label"]).all()
+    assert (said.map({1: "false_positive", 0: "false_negative"}) == errors["error_kind"]).all()
+    for _, rows in errors.sort_values("error_rank").groupby(["content_type", "error_kind"]):
+        assert list(rows["error_rank"]) == list(range(1, len(rows) + 1)) and len(rows) <= 3
+        assert (rows["is_declining_label"] - rows["probability"]).abs().is_monotonic_decreasing
