@@ -114,20 +114,20 @@ def reconcile_queries(queries: DataFrame, daily: DataFrame, end: dt.date, days:
 def distribution_profile(daily: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes, exact p50/p90/p99 and the tail ratio.
 
-    Columns are unpivoted into one long ``(column_name, value)`` table so one
-    distributed running count serves every column's exact percentiles.
+    The fact is read once, into how often each column has each value; moments and exact percentiles come from that.
     """
-    long = daily.select(_stack([(c, F.col(c).cast("double")) for c in columns]).alias("s")).select(
-        F.col("s.column_name").alias("column_name"), F.col("s.value").alias("value"))
-    # Moments of every column in one aggregation over the wide table, then one row per column.
-    stats = ("non_null", "mean", "stddev", "min", "max")
-    wide = daily.agg(*[agg(F.col(c).cast("double")).alias(f"{name}_{i}")
-                       for i, c in enumerate(columns)
-                       for name, agg in zip(stats, (F.count, F.avg, F.stddev_samp, F.min, F.max))])
-    moments = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{name}_{i}").alias(name) for name in stats])
-        for i, c in enumerate(columns)])).alias("m")).select("m.*")
-    qs = grouped_quantiles(long, "column_name", "value", [0.5, 0.9, 0.99]).select(
+    counts = (daily.select(_stack([(c, F.col(c).cast("double")) for c in columns]).alias("s")).select("s.*")
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("times")).persist())
+    value, times = F.col("value"), F.col("times")
+    moments = counts.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(value.isNotNull(), times)), F.lit(0)).alias("non_null"), F.min("value").alias("min"),
+        F.max("value").alias("max"), F.sum(value * times).alias("_sum")).withColumn(
+        "mean", F.try_divide(F.col("_sum"), F.col("non_null")))
+    spread = (counts.join(moments.select("column_name", "mean"), "column_name").groupBy("column_name")
+              .agg(F.sum(times * (value - F.col("mean")) * (value - F.col("mean"))).alias("_squares")))
+    moments = moments.join(spread, "column_name").withColumn(
+        "stddev", F.sqrt(F.try_divide(F.col("_squares"), F.col("non_null") - 1)))
+    qs = grouped_quantiles(counts, "column_name", "value", [0.5, 0.9, 0.99], times="times").select(
         "column_name", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
     out = moments.join(qs, "column_name")
     return out.select("column_name", F.col("non_null").cast("long"), "mean", "stddev", "min", "p50", "p90", "p99",

@@ -2,8 +2,8 @@
 
 Pages become one numeric vector: the model numerics, then one 0/1 entry per
 level of each category column (levels in ascending code-point order, none
-dropped). Level lists are small per column and are checked before they are
-collected; the vectors themselves are built by column expressions.
+dropped). A vector has a place for every level, so the level lists are known
+to the driver; the vectors themselves are built by column expressions.
 
 Class balance is a weight column, n / (2 * class rows), taken from the rows
 being fitted. Trees are regression trees on the 0/1 label, so a leaf's value
@@ -16,14 +16,16 @@ weighted log-loss: regParam = 1 / (C * sum of weights).
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,6 @@ WEIGHT = "_class_weight"
 FEATURES = "features"
 VECTOR = "_vector"
 
-#: Most levels a category column may have before encoding refuses it.
-MAX_LEVELS = 10_000
-
 MODEL_NAMES = ("logistic_regression", "decision_tree", "random_forest")
 
 
@@ -76,16 +75,13 @@ class Encoding:
 
 
 def fit_encoding(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Encoding:
-    """Collect each category column's sorted distinct levels (bounded and checked)."""
+    """Each category column's sorted distinct levels, however many there are."""
     levels: dict[str, tuple[str, ...]] = {}
     present = [c for c in spec.categories if c in df.columns]
     if present:
-        rows = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in present])).alias("x")) \
-            .select("x.c", "x.v").where(F.col("v").isNotNull()).distinct()
-        found = rows.limit(MAX_LEVELS * len(present) + 1).collect()
-        if len(found) > MAX_LEVELS * len(present):
-            raise ValueError("category columns have too many levels to one-hot encode")
+        found = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in present]))
+        ).where(F.col("v").isNotNull()).distinct().collect()
         for c in present:
             levels[c] = tuple(sorted((r["v"] for r in found if r["c"] == c), key=lambda v: v.encode("utf-8")))
     spec = FeatureSpec(tuple(c for c in spec.numerics if c in df.columns), tuple(present))
@@ -94,10 +90,12 @@ def fit_encoding(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Encoding:
 
 def feature_array(enc: Encoding) -> Column:
     """The encoded feature vector as ``array<double>``; absent numerics are 0."""
-    parts = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in enc.spec.numerics]
+    parts = [F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in enc.spec.numerics]).cast("array<double>")]
     for c in enc.spec.categories:
-        parts += [(F.col(c) == F.lit(level)).cast("double") for level in enc.levels.get(c, ())]
-    return F.array(*parts)
+        value = F.col(c)
+        if levels := enc.levels.get(c):
+            parts.append(F.transform(F.lit(list(levels)), lambda level: (value == level).cast("double")))
+    return F.concat(*parts)
 
 
 def encode(df: DataFrame, enc: Encoding) -> DataFrame:
@@ -112,16 +110,15 @@ class Scaler:
     sds: tuple[float, ...]
 
     def apply(self, features: Column) -> Column:
-        return F.array(*[
-            F.lit(0.0) if not sd else (features[i] - F.lit(m)) / F.lit(sd)
-            for i, (m, sd) in enumerate(zip(self.means, self.sds))])
+        centred = F.zip_with(features, F.lit(list(self.means)), lambda x, mean: x - mean)
+        return F.zip_with(centred, F.lit(list(self.sds)), lambda x, sd: F.when(sd == 0, 0.0).otherwise(F.try_divide(x, sd)))
 
 
-def fit_scaler(df: DataFrame, width: int) -> Scaler:
-    row = df.agg(*[F.avg(F.col(FEATURES)[i]).alias(f"m{i}") for i in range(width)],
-                 *[F.stddev_pop(F.col(FEATURES)[i]).alias(f"s{i}") for i in range(width)]).first()
-    return Scaler(tuple(float(row[f"m{i}"] or 0.0) for i in range(width)),
-                  tuple(float(row[f"s{i}"] or 0.0) for i in range(width)))
+def fit_scaler(df: DataFrame) -> Scaler:
+    stats = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col(FEATURES)))
+    n, means, variances = df.select(stats.alias("s")).select("s.*").first()
+    to_population = (n - 1) / n if n else 0.0
+    return Scaler(tuple(map(float, means)), tuple(math.sqrt(v * to_population) for v in variances))
 
 
 def with_class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -160,20 +157,16 @@ class FittedModel:
         return scored.select(*cols, p.alias(out))
 
     def importances(self) -> list[tuple[str, float]]:
-        names = self.enc.names
-        if hasattr(self.model, "coefficients"):
-            values = [abs(float(v)) for v in self.model.coefficients.toArray()]
-        elif hasattr(self.model, "featureImportances"):
-            values = [float(v) for v in self.model.featureImportances.toArray()]
-        else:
-            values = [0.0] * len(names)
-        return list(zip(names, values))
+        """Each feature's weight: impurity gains of trees, absolute coefficients of a linear model."""
+        model = self.model
+        values = model.coefficients if isinstance(model, LogisticRegressionModel) else model.featureImportances
+        return [(name, abs(float(v))) for name, v in zip(self.enc.names, values.toArray())]
 
 
 def _prepare_fit(train: DataFrame, enc: Encoding, scaled: bool, weighted: bool,
                  label: str, min_partitions: int = 1) -> tuple[DataFrame, Scaler | None]:
     rows = train if FEATURES in train.columns else encode(train, enc)
-    scaler = fit_scaler(rows, len(enc.names)) if scaled else None
+    scaler = fit_scaler(rows) if scaled else None
     if weighted:
         rows = with_class_weights(rows, label)
     arr = F.col(FEATURES) if scaler is None else scaler.apply(F.col(FEATURES))

@@ -293,7 +293,7 @@ def top_k(df: DataFrame, order: Sequence[OrderKey], k: int) -> DataFrame:
 
 
 def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence[float],
-                      bucketing: Bucketing = DEFAULT_BUCKETING) -> DataFrame:
+                      bucketing: Bucketing = DEFAULT_BUCKETING, times: str | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per ``group`` (nulls skipped).
 
     Returns ``group``, ``n`` (non-null values) and one ``q<i>`` column per
@@ -304,6 +304,7 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
     quantiles. A group holding a third of all rows costs no more than any other
     group and no task buffers a group's values. A null group is a group of
     its own; groups whose values are all null get ``n = 0`` and null quantiles.
+    ``times`` names a column that says how often a row's value occurs (default: once).
     """
     v = "_gq_value"
     # Non-null surrogate keys for the group: a null flag and the value with nulls filled.
@@ -312,8 +313,9 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence
     keys = ["_gq_gnull", "_gq_gkey"]
     base = df.select(F.col(group).isNull().cast("int").alias("_gq_gnull"),
                      F.coalesce(F.col(group), filler).alias("_gq_gkey"),
-                     F.col(group).alias("_gq_group"), F.col(value).cast("double").alias(v))
-    counts = base.groupBy(*keys, v).agg(F.count(F.lit(1)).alias("_gq_count"),
+                     F.col(group).alias("_gq_group"), F.col(value).cast("double").alias(v),
+                     (F.col(times) if times else F.lit(1)).cast("long").alias("_gq_times"))
+    counts = base.groupBy(*keys, v).agg(F.sum("_gq_times").alias("_gq_count"),
                                         F.first("_gq_group").alias("_gq_group")).persist()
     m = counts.count()
     present = counts.where(F.col(v).isNotNull()).select(*keys, v, "_gq_count")

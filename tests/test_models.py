@@ -165,3 +165,18 @@ def test_stratified_split_with_null_labels(spark):
     df = spark.createDataFrame([(str(i), None if i < 10 else i % 2) for i in range(110)], "k string, y int")
     counts = {(r["y"], r["split"]): r["count"] for r in stratified_split(df, "y", "k").groupBy("y", "split").count().collect()}
     assert [counts[y, "test"] for y in (None, 0, 1)] == [2, 10, 10]
+
+
+def test_encoding_takes_any_number_of_levels(spark):
+    rows = spark.range(12_000).select(F.col("id").cast("string").alias("main_intent"), F.lit(2).alias("cpc"))
+    enc = ML.fit_encoding(rows)
+    assert len(enc.names) == 12_001
+    one = ML.encode(rows.where("main_intent = '77'"), enc).first()["features"]
+    assert len(one) == 12_001 and one[0] == 2 and sum(one) == 3 and one[enc.names.index("main_intent_77")] == 1
+
+
+def test_scaler_centres_and_scales_by_the_population(spark):
+    rows = spark.createDataFrame([([1.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
+    scaler = ML.fit_scaler(rows)
+    assert scaler.means == (2.0, 5.0) and scaler.sds == (1.0, 0.0)
+    assert [r[0] for r in rows.select(scaler.apply(F.col("features"))).collect()] == [[-1.0, 0.0], [1.0, 0.0]]
