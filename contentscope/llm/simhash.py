@@ -71,6 +71,24 @@ def near_fingerprints(fingerprint: DataFrame, max_distance: int = 2) -> DataFram
             .select("a", "b").distinct())
 
 
+def _grouped(docs: DataFrame, words: int, max_distance: int, seed: int, id_column: str, text_column: str) -> DataFrame:
+    """``doc_id``, ``digest`` (of the text), ``fingerprint``, ``component`` (its smallest fingerprint) and ``component_id``."""
+    spark = docs.sparkSession
+    path = new_work_path(spark, "fingerprints")
+    docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("digest"),
+                fingerprints(F.col(text_column), words, seed).alias("fingerprint")).write.parquet(path)
+    marked = spark.read.parquet(path)
+    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(near_fingerprints(marked.select("fingerprint"), max_distance))
+    linked = nodes.join(groups, nodes.fingerprint == groups.node)
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
+    linked = linked.join(smallest, "component").select("node", "component", "group_id")
+    nodes = (nodes.join(linked, nodes.fingerprint == linked.node, "left")
+             .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+                     F.coalesce("group_id", "first_id").alias("component_id")))
+    return marked.join(nodes, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 3, max_distance: int = 2, seed: int = 42,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id it is linked to.
@@ -81,28 +99,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_distance: int = 2
     never the smallest unless all ids of a group are null. Besides the two
     columns only the id is returned, as ``doc_id``.
     """
-    spark = docs.sparkSession
-    path = new_work_path(spark, "fingerprints")
-    docs.select(F.col(id_column).alias("doc_id"), fingerprints(F.col(text_column), words, seed).alias("fingerprint")
-                ).write.parquet(path)
-    marked = spark.read.parquet(path)
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_fingerprints(marked.select("fingerprint"), max_distance))
-    linked = nodes.join(groups, nodes.fingerprint == groups.node)
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    linked = linked.join(smallest, "component").select("node", "group_id")
-    nodes = (nodes.join(linked, nodes.fingerprint == linked.node, "left")
-             .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")))
-    return marked.join(nodes, "fingerprint").select(
+    return _grouped(docs, words, max_distance, seed, id_column, text_column).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, max_distance: int = 2, seed: int = 42) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest ``doc_id`` stays.
 
-    Should rows repeat that id, one of them stays. All columns are kept.
+    Different texts that share a ``doc_id`` are different documents. Should a
+    group's smallest id repeat, one of its rows stays. All columns are kept.
     """
-    groups = near_duplicate_groups(docs, words, max_distance, seed)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__first")).distinct()
-    once = docs.join(first, docs["doc_id"].eqNullSafe(first["__first"]), "left_semi")
-    return once.dropDuplicates(["doc_id"])
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")  # a null id comes last
+    first = (_grouped(docs, words, max_distance, seed, "doc_id", "text").groupBy("component").agg(F.min(order).alias("first"))
+             .select(F.col("first.doc_id").alias("__first"), F.col("first.digest").alias("__first_digest")))
+    marked = docs.withColumn("__digest", F.xxhash64("text"))
+    once = marked.join(first, marked["doc_id"].eqNullSafe(first["__first"])
+                       & (marked["__digest"] == first["__first_digest"]), "left_semi")
+    return once.dropDuplicates(["doc_id", "__digest"]).drop("__digest")

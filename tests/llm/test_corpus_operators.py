@@ -103,6 +103,13 @@ def test_simhash_groups_equal_brute_force(spark, odd_texts, corpus):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted({str(e[2]) for e in expected})
 
 
+def test_one_document_of_each_group_stays_though_ids_repeat(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "green", "blue")]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (7, texts[1]), (None, texts[2]), (8, texts[2]), (9, texts[0].upper())]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(5, texts[0]), (5, texts[1]), (8, texts[2])])
+
+
 def test_close_fingerprints_are_found_whatever_bits_differ(spark):
     rng = random.Random(5)
     values = set()
