@@ -17,7 +17,6 @@ weighted log-loss: regParam = 1 / (C * sum of weights).
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -285,16 +284,12 @@ def fit_unweighted_forest(train: DataFrame, features: Sequence[str], label: str,
 
 # Readable trees -------------------------------------------------------------------------------
 
-_SPLIT = re.compile(r"^(\s*)(If|Else) \(feature (\d+) (<=|>) (\S+)\)\s*$")
-_LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
-
-
 @dataclass(frozen=True)
 class Leaf:
-    """One leaf of a fitted tree: the path conditions ``(feature index, op, threshold text)``."""
+    """One leaf of a fitted tree: the path conditions ``(feature index, op, threshold)``."""
 
     leaf_id: int
-    conditions: tuple[tuple[int, str, str], ...]
+    conditions: tuple[tuple[int, str, float], ...]
     prediction: float
 
     def rule(self, names: Sequence[str]) -> str:
@@ -307,31 +302,24 @@ class Leaf:
         cond = F.lit(True)
         for i, op, value in self.conditions:
             v = values[i]
-            cond = cond & ((v <= F.lit(float(value))) if op == "<=" else (v > F.lit(float(value))))
+            cond = cond & ((v <= F.lit(value)) if op == "<=" else (v > F.lit(value)))
         return cond
 
 
 def tree_leaves(model) -> list[Leaf]:
-    """The leaves of a fitted tree over continuous features, numbered in preorder (left branch first).
-
-    Read from the model's printed structure: each ``If``/``Else`` line sets
-    the condition at its depth and each ``Predict`` line closes a leaf.
-    """
-    path: list[tuple[int, str, str]] = []
+    """The leaves of a fitted tree over continuous features, numbered in preorder (left branch first)."""
     leaves: list[Leaf] = []
-    lines = model.toDebugString.splitlines()[1:]
-    base = None
-    for line in lines:
-        m = _SPLIT.match(line)
-        if m:
-            indent, _, idx, op, value = m.groups()
-            base = len(indent) if base is None else base
-            del path[len(indent) - base:]
-            path.append((int(idx), op, value))
-            continue
-        m = _LEAF.match(line)
-        if m:
-            leaves.append(Leaf(len(leaves), tuple(path), float(m.group(1))))
+
+    def visit(node, path: tuple[tuple[int, str, float], ...]) -> None:
+        if not node.subtreeDepth():
+            leaves.append(Leaf(len(leaves), path, node.prediction()))
+            return
+        split = node.split()
+        feature, threshold = split.featureIndex(), split.threshold()
+        visit(node.leftChild(), (*path, (feature, "<=", threshold)))
+        visit(node.rightChild(), (*path, (feature, ">", threshold)))
+
+    visit(model._java_obj.rootNode(), ())
     return leaves
 
 

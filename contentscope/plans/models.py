@@ -310,7 +310,10 @@ def permutation_importance(spark: SparkSession, root: str, seed: int = 42) -> Da
                     F.slice(ML.FEATURES, F.lit(1), F.col("_start")),
                     F.slice("_donor", F.col("_start") + 1, F.col("_end") - F.col("_start")),
                     F.slice(ML.FEATURES, F.col("_end") + 1, F.lit(n_feat) - F.col("_end")))))
-    scored = model.score(permuted.select("feature", "content_id", LABEL, ML.FEATURES))
+    scored = model.score(permuted.select("feature", LABEL, ML.FEATURES)).drop(ML.FEATURES)
+    scored = store_and_reload(spark, scored, new_work_path(spark, "permuted_scores"))  # each copy is scored once
+    by_id.unpersist()
+    rows.unpersist()
     aucs = M.grouped_roc_auc(scored, "feature", LABEL, "probability")
     out = aucs.select("feature", F.lit(float(base_auc)).alias("base_auc"), F.col("roc_auc").alias("permuted_auc"))
     out = out.withColumn("drop", F.col("base_auc") - F.col("permuted_auc"))
