@@ -2,11 +2,13 @@
 
 Site rules come first. Other URLs are scanned once by an Aho-Corasick automaton
 for strict and soft terms that stand as words of their own. One strict term
-rejects a URL, and so do several distinct soft ones.
+rejects a URL, and so do several distinct soft ones. Many words are harmless
+alone but not in company: ``bets`` is soft, ``free bets`` is strict.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -14,15 +16,44 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Words of adult, gambling, pharmacy, loan and spam sites, each kind with those that usually stand beside them there.
+COMPANIONS = (
+    ("adult erotic naked nude nudes sex sexy",
+     "cam cams chat clips dating movies pics tube videos x xx"),
+    ("bet bets betting blackjack casino casinos gambling jackpot jackpots poker pokies roulette slots sportsbook",
+     "bonus bonuses free live lucky online play spin spins win winner winners winning wins"),
+    ("cialis kamagra levitra meds pharmacy phentermine pill pills steroids tramadol valium viagra xanax",
+     "buy cheap cheapest discount discounted online order overnight wholesale"),
+    ("naked nude", "girls"),
+    ("loan loans payday", "cash guaranteed instant quick"),
+    ("replica replicas", "bags cheap handbags rolex watches"),
+    ("ad ads adverts", "click clicks popup popups server track tracker trackers tracking"),
+    ("backlink backlinks spam", "bot bots farm farms"),
+    ("backlinks followers likes", "buy cheap"),
+)
+
+
+def _pairs(words: str, companions: str) -> set[str]:
+    """Each word before and after each companion, apart and written as one."""
+    return {gap.join(pair) for word in words.split() for other in companions.split()
+            for pair in ((word, other), (other, word)) for gap in (" ", "")}
+
+
 #: Terms that reject a URL on their own.
-STRICT_TERMS = ("bestiality", "camgirl", "camgirls", "hentai", "milf", "porn", "porno", "pornhub", "porntube", "xhamster",
-                "xnxx", "xvideos", "xxx")
+STRICT_TERMS = tuple(sorted({*"""adware bestiality blowjob blowjobs camgirl camgirls camsex camwhore camwhores cumshot
+cumshots deepthroat gangbang gangbangs handjob handjobs hentai linkfarm milf milfs porn porno pornhub pornos pornstar
+pornstars porntube redtube sexcam sexcams upskirt xhamster xnxx xvideos xxx xxxx youporn""".split(),
+                             *(pair for kind in COMPANIONS for pair in _pairs(*kind))}))
 #: Terms of which several distinct ones reject a URL.
-SOFT_TERMS = ("adult", "bet", "betting", "bonus", "casino", "cialis", "escort", "escorts", "fetish", "gambling", "jackpot",
-              "loan", "naked", "nude", "payday", "pills", "poker", "sex", "sexy", "slots", "torrent", "viagra", "warez",
-              "webcam")
+SOFT_TERMS = tuple("""adult adults baccarat backlink backlinks bdsm bet bets betting bingo blackjack bonus bonuses bookie
+bookies bookmaker bookmakers boobs busty casino casinos cialis erotic erotica escort escorts fetish fetishes gamble
+gambler gamblers gambling hookup hookups horny jackpot jackpots kamagra keygen keygens kinky levitra loan loans lottery
+lotto meds naked nsfw nude nudes nudity payday pharmacy phentermine pill pills poker pokies replica replicas roulette sex
+sexy slot slots spam sportsbook sportsbooks steroid steroids stripper strippers striptease swinger swingers topless
+torrent torrents tramadol valium viagra wager wagering wagers warez webcam webcams xanax""".split())
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_GAP = re.compile(r"[\W_]+")
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -35,6 +66,11 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.translate(_LOWER), slash + path
 
 
+def _spaced(text: str) -> str:
+    """The words of a text, with one space before and after each."""
+    return f" {_GAP.sub(' ', text).strip()} "
+
+
 @lru_cache(maxsize=4)
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
     import ahocorasick
@@ -42,20 +78,19 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
     found = ahocorasick.Automaton()
     for is_strict, terms in ((False, soft), (True, strict)):
         for term in terms:
-            found.add_word(term, (is_strict, term))
+            found.add_word(_spaced(term), (is_strict, term.removesuffix("s")))
     if len(found):
         found.make_automaton()
     return found
 
 
 def count_terms(url: str, strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = SOFT_TERMS) -> tuple[int, int]:
-    """How many distinct strict and soft terms a URL holds, each between characters that are no letters or digits."""
-    url, terms = url.translate(_LOWER), _automaton(strict, soft)
-    hits = set()
-    for last, (is_strict, term) in terms.iter(url) if len(terms) else ():
-        first = last - len(term)
-        if (first < 0 or not url[first].isalnum()) and (last + 1 == len(url) or not url[last + 1].isalnum()):
-            hits.add((is_strict, term))
+    """How many distinct strict and soft terms a URL holds, each between characters that are no letters or digits.
+
+    A term of several words is found whatever parts them in the URL. Singular and plural count as one.
+    """
+    terms = _automaton(strict, soft)
+    hits = {hit for _, hit in terms.iter(_spaced(url.translate(_LOWER)))} if len(terms) else set()
     n_strict = sum(is_strict for is_strict, _ in hits)
     return n_strict, len(hits) - n_strict
 

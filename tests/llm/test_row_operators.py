@@ -119,3 +119,22 @@ def test_url_verdicts(spark, url, expected):
     df = spark.createDataFrame([(url,)], "url string").select(url_filter.judge_urls(F.col("url"), SITE_RULES).alias("v"))
     found = df.select("v.*").first()
     assert (found["host"], found["path"], found["rule"], found["verdict"]) == expected
+
+
+@pytest.mark.parametrize("address", [  # made up for this test
+    "free-bets.org", "m.casino-win.net", "adult-x.net", "cheap-pills.org", "spam-farm.org", "ads-track.org", "winbets.casino.org",
+    "onlinecasino.org", "sex-chat.net", "live.poker.org", "a.org/buy_viagra", "instant-loans.net", "pornstars.net", "a.org/nudes/webcams",
+    "replica-watches.net", "lucky-slots.net", "a.org/sportsbook/roulette",
+])
+def test_spam_sites_are_blocked(address):
+    n_strict, n_soft = url_filter.count_terms(f"http://{address}/")
+    assert n_strict or n_soft >= 2
+
+
+@pytest.mark.parametrize("address", [  # made up for this test
+    "bank.org/loans/car-loan", "free-courses.org/adult-education", "farm-track.org/win", "ski.org/live/webcam", "x.org/free/online",
+    "clinic.org/sex-education", "a.org/best-bet-for-dinner", "essex.org/cheap-flights", "farmlink.org/farm-link", "a.org/casinos/casino", "alphabets.org/free",
+])
+def test_ordinary_sites_are_not_blocked(address):
+    n_strict, n_soft = url_filter.count_terms(f"http://{address}/")
+    assert not n_strict and n_soft < 2
