@@ -4,6 +4,8 @@ Markup is stripped to one line for each block, with empty lines where menus,
 forms and other page furniture stood. Text lengths are summed over a sliding
 window of lines. The article lies around the places where these sums surge, up
 to where they dive to nothing; everything between is kept, short lines too.
+Article and main elements only hint at its borders, as pages also mark teasers
+that way, or leave part of the text outside.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Lines whose lengths are summed together.
 WINDOW = 3
-#: Characters in a window at which text surges, on pages that don't mark their article.
+#: Characters in a window at which text surges, and in a line that is a paragraph.
 SURGE = 80
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
@@ -111,18 +113,22 @@ def page_lines(html: str, furniture: bool = False) -> tuple[list[str], list[bool
 def main_text(html: str) -> str:
     """The article's blocks, joined by newlines; "" if the page has none."""
     lines, inside = page_lines(html)
-    marked = any(inside)
-    lengths = np.array([len(text) if here or not marked else 0 for text, here in zip(lines, inside)], np.int64)
+    lengths, marked = np.array([len(text) for text in lines], np.int64), np.array(inside, bool)
     if not lengths.any():
         return ""
-    if marked:
-        return "\n".join(text for text, length in zip(lines, lengths) if length)
+    paragraphs = np.where(lengths >= SURGE, lengths, 0)
+    bordered = lengths[marked].any() and 2 * paragraphs[~marked].sum() <= paragraphs[marked].sum()
+    if bordered:  # the marked elements hold the article, not just a teaser
+        lengths[~marked] = 0
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))  # of each line and those before it
     high = np.flatnonzero(sums >= min(SURGE, int(sums.max())))
     dives = np.flatnonzero(sums == 0)
     before, after = dives[dives < high[0]], dives[dives > high[-1]]
     first, last = before[-1] if len(before) else 0, after[0] if len(after) else len(lines)
-    return "\n".join(text for text in lines[first:last] if text)
+    if bordered:  # a few words between the text and the element's border belong to it, long clutter doesn't
+        first = 0 if lengths[:first].sum() < SURGE else first
+        last = len(lines) if lengths[last:].sum() < SURGE else last
+    return "\n".join(text for text, length in zip(lines[first:last], lengths[first:last]) if length)
 
 
 def extract_main_text(html: Column) -> Column:

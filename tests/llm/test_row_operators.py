@@ -99,6 +99,19 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+PARAGRAPH = "A sentence of the text, with several clauses, which is long enough for a paragraph of an article."
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<article><h2>Teaser</h2></article><nav></nav><nav></nav><div><p>{PARAGRAPH}</p><p>Ok.</p></div>", f"{PARAGRAPH}\nOk."),
+    (f"<main>{'<div>Link</div>' * 30}<nav></nav><nav></nav><p>{PARAGRAPH}</p><p>Ok.</p></main>", f"{PARAGRAPH}\nOk."),
+    (f"<div>Site</div><article><p>{PARAGRAPH}</p><nav></nav><nav></nav><p>Ok.</p></article><div>Imprint</div>", f"{PARAGRAPH}\nOk."),
+    (f"<article></article><p>{PARAGRAPH}</p>", PARAGRAPH),
+])
+def test_marked_elements_only_hint_at_the_article(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_main_text_of_odd_rows(spark, odd_texts):
     rows = odd_texts.select(html_text.extract_main_text(F.col("text")).alias("t")).collect()
     assert len(rows) == odd_texts.count() and all(r["t"] is not None for r in rows)
