@@ -29,15 +29,15 @@ def _tokenizer(name: str) -> str:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Pieces of documents in training sequences, with a checksum of their ids."""
+    """Pieces of documents in training sequences, with their token ids and a checksum of them."""
     packed = packing.pack_documents(docs, _tokenizer(SEQUENCE_VOCABULARY))
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-                         "offset", "sequence_cost")
+    return packed.select("doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "sequence_cost")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of at most 1,024 tokens."""
-    return pack(read_table(spark, root, "documents"))
+    """How all documents are packed into sequences of at most 1,024 tokens; of the ids only the checksum."""
+    return pack(read_table(spark, root, "documents")).drop("ids")
 
 
 def repetition_report(spark: SparkSession, root: str) -> DataFrame:

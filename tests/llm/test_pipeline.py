@@ -19,6 +19,12 @@ def test_each_stage_keeps_documents_as_they_were(spark, odd_texts):
         assert stage(spark, docs.limit(0), root).count() == 0
 
 
+def test_sequences_hold_their_tokens(spark, corpus):
+    out = corpus_pipeline.pack_sequences(spark, corpus, "")
+    assert out.where("length > 0").count() > 0
+    assert out.where("octet_length(ids) <> 4 * length or crc32(ids) <> ids_crc32").count() == 0
+
+
 def test_whole_run(spark):
     root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     out = corpus_pipeline.run(spark, root)
