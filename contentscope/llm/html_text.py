@@ -25,7 +25,7 @@ SURGE = 80
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td
-tfoot th thead tr ul""".split())
+tfoot th thead title tr ul""".split())
 #: Elements that never hold article text.
 FURNITURE = frozenset("aside button datalist dialog footer form header iframe menu nav object select".split())
 #: Words in a class, id or role that mark page furniture.
@@ -39,8 +39,11 @@ ARTICLE_NAMES = frozenset("article entry post story title".split())
 LAYOUT_NAMES = frozenset("has no with without".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-                      r"|<[!?][^>]*>|<[a-z/][^>]*\Z", re.S | re.I)
+_HIDDEN = "script|style|noscript|template|svg|math|textarea"
+#: What is dropped from a page: with its title, and without.
+_DROPPED, _DROPPED_BUT_TITLE = (
+    re.compile(rf"<!--.*?(?:-->|\Z)|<({names})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<[a-z/][^>]*\Z", re.S | re.I)
+    for names in (f"{_HIDDEN}|title", _HIDDEN))
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -64,7 +67,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 def page_lines(html: str, furniture: bool = False) -> tuple[list[str], list[bool]]:
     """A page's lines of text, and which of them lie in an article or main element.
 
-    Page furniture leaves empty lines behind, or its text if ``furniture`` is true. They are one fewer than a
+    Page furniture leaves empty lines behind, or its text if ``furniture`` is true, as does the title. The empty lines are one fewer than a
     window has, so a single advert doesn't part the text around it.
     """
     lines: list[str] = []
@@ -79,7 +82,7 @@ def page_lines(html: str, furniture: bool = False) -> tuple[list[str], list[bool
             inside.append(article > 0)
         parts.clear()
 
-    html = _DROPPED.sub("", html)
+    html = (_DROPPED_BUT_TITLE if furniture else _DROPPED).sub("", html)
     for tag in _TAG.finditer(html):
         if not skipping:
             parts.append(html[at:tag.start()])

@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from contentscope.llm.html_text import page_lines
 SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, warc_date string, "
           "content_type string, block_digest string, record binary")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 
 
 def digest(data: bytes) -> str:
@@ -37,8 +39,43 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, headers, body
 
 
+def _joined(body: bytes) -> bytes:
+    """A chunked body in one piece; one without chunk sizes stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if parts else body
+
+
+def _inflated(body: bytes) -> bytes:
+    """A gzip or deflate body unpacked, as far as it goes if it is cut off; one that isn't packed stays as it is."""
+    parts, rest = [], body
+    try:
+        while rest:
+            member = zlib.decompressobj(zlib.MAX_WBITS + 32)  # either header
+            parts.append(member.decompress(rest))
+            rest = member.unused_data
+    except zlib.error:
+        pass  # what follows the last member is padding
+    return b"".join(parts) if parts else body
+
+
+def plain_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body without its chunked, gzip and deflate encodings. Archives often undo these but keep the headers."""
+    codings = " ".join(value.lower() for name, value in headers
+                       if name.lower() in ("transfer-encoding", "content-encoding"))
+    if "chunked" in codings:
+        body = _joined(body)
+    return _inflated(body) if "gzip" in codings or "deflate" in codings else body
+
+
 def body_text(headers: list[tuple[str, str]], body: bytes) -> str:
-    """The text of a page, all of it: one line for each block, menus included. Other kinds of text stay as they are."""
+    """The text of a page, all of it: one line for each block, title and menus included. Other kinds of text stay as they are."""
+    body = plain_body(headers, body)
     kind = next((value for name, value in headers if name.lower() == "content-type"), "text/html")
     charset = _CHARSET.search(kind.encode("latin-1", "replace")) or _CHARSET.search(body[:1024])
     try:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -258,3 +260,16 @@ def test_derived_records_lead_back_to_their_response(spark):
     metadata = bytes(found[0]["record"]).decode()
     assert 'http-header-etag: "x"' in metadata and f"source-payload-digest: {warc.digest(body)}" in metadata
     assert warc.derive_records(df.limit(0)).count() == 0
+
+
+def test_encoded_bodies_give_their_text():
+    page = "<html><head><title>A title</title></head><body><nav>Menu</nav><p>Größe</p></body></html>".encode()
+    text, packed = "A title\nMenu\nGröße", gzip.compress(page)
+
+    def chunked(body: bytes) -> bytes:
+        return b"".join(b"%X;x=y\r\n%s\r\n" % (len(part), part) for part in (body[:20], body[20:])) + b"0\r\n\r\n"
+
+    zipped, in_chunks = ("Content-Encoding", "gzip"), ("Transfer-Encoding", "chunked")
+    for headers, body in [([], page), ([zipped], packed), ([in_chunks], chunked(page)), ([zipped, in_chunks], chunked(packed)),
+                          ([("content-encoding", "deflate")], zlib.compress(page)), ([zipped, in_chunks], page)]:
+        assert warc.body_text(headers, body) == text
