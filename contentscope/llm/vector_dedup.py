@@ -151,7 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, nearest
     rows = rows.withColumn("vector", F.when(_usable(F.col("vector")), F.col("vector")))
     distinct = (rows.where("vector is not null").groupBy("vector")
                 .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-    points = spark.sparkContext.broadcast(reference_points(distinct, min_cosine, nearest))
+    apart = 1 - 4 * (1 - min_cosine)  # twice as far as linked vectors, so that a dense group has few points of its own
+    points = spark.sparkContext.broadcast(reference_points(distinct, apart, nearest))
     describe = F.arrow_udf(lambda v: _nearest(v, points.value, nearest), "array<int>")
     path = new_work_path(spark, "vectors")
     distinct.withColumn("nearest", describe("vector")).withColumn("node", F.monotonically_increasing_id()).write.parquet(path)

@@ -235,6 +235,18 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
 
 
+def test_links_in_a_dense_group_are_found(spark):
+    rng = np.random.default_rng(0)
+    around = rng.normal(size=(3000, 64))
+    around *= (1 / 0.925 - 1) ** 0.5 / np.linalg.norm(around, axis=1, keepdims=True)
+    around[:, 0] += 1  # cosines of about 0.925 to each other
+    vectors = np.concatenate((around, rng.normal(size=(6000, 64))))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = vector_dedup.near_duplicate_vectors(df).agg(F.sum("n_links")).first()[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert found >= 0.95 * ((unit @ unit.T >= 0.95).sum() - len(unit))
+
+
 def test_no_vectors(spark):
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
