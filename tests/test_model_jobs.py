@@ -9,7 +9,7 @@ from contentscope.operators.splits import client_holdout
 from contentscope.plans import models as P
 from contentscope.plans.snapshot import prepared_pages
 
-from conftest import data_root
+from table_checks import data_root
 
 ROOT = data_root("sf0.01")
 

@@ -12,7 +12,7 @@ from contentscope.operators.splits import client_folds, client_holdout, stratifi
 from contentscope.plans import models as P
 from contentscope.plans.snapshot import prepared_pages
 
-from conftest import data_root
+from table_checks import data_root
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from contentscope.catalog import JOBS
 from contentscope.operators.ordering import Bucketing, asc, desc, global_row_number
 from contentscope.plans.snapshot import prepared_pages
 
-from conftest import data_root
+from table_checks import data_root
 
 MODEL_JOBS = {"logistic_decline_model", "decision_tree_model", "random_forest_model", "boosted_decline_model",
               "decline_model_predictions", "model_comparison_metrics", "best_model_selection",

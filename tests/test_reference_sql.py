@@ -8,7 +8,7 @@ import pytest
 
 from contentscope.catalog import JOBS
 
-from conftest import assert_frames_match, data_root, duck
+from table_checks import assert_frames_match, data_root, duck
 
 WITH_SQL = sorted(name for name, job in JOBS.items() if job.reference_sql is not None)
 SCALES = [s for s in ("sf0.001", "odd") if os.path.isdir(data_root(s))]

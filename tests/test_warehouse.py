@@ -9,7 +9,7 @@ import pytest
 from contentscope.catalog import JOBS
 from contentscope.operators.diagnosis import diagnose
 
-from conftest import data_root
+from table_checks import data_root
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
