@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentscope.llm import bpe, html_text, line_dedup, packing, quality_rules, simhash, site_quality, url_filter
+from contentscope.llm import bpe, html_text, line_dedup, packing, phrases, quality_rules, simhash, site_quality, url_filter
 from contentscope.llm import vector_dedup
 from contentscope.sources.warehouse import read_table
 
@@ -92,3 +92,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links, group and representative of every embedding at a cosine of 0.95 or more."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are bound most closely, over all documents."""
+    return phrases.collocations(read_table(spark, root, "documents"))
