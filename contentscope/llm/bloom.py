@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 KEY_BITS = 5
 #: Space for each key, as long as the filter keeps within its largest size.
 BITS_PER_KEY = 20
-#: Shards are numbered below this.
+#: Shards are numbered below this. The last one is for the longest keys, whose false hits cost most, and has more space.
 MAX_SHARDS = 64
+LAST_SHARD_SPACE = 16
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -55,6 +56,7 @@ def build_filter(keys: DataFrame, most_bytes: int) -> ShardedFilter:
     counts = np.zeros(MAX_SHARDS, np.int64)
     for shard, n in keys.groupBy("shard").count().collect():  # at most MAX_SHARDS rows
         counts[shard] = n
+    counts[-1] *= LAST_SHARD_SPACE
     wanted = -(-counts * BITS_PER_KEY // 64)
     scale = min(1.0, most_bytes / 8 / max(1, int(wanted.sum())))
     sizes = np.where(counts > 0, np.maximum(1, (wanted * scale).astype(np.int64)), 0)

@@ -33,7 +33,7 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 GAPS = b" \t"
 
 #: Bytes of text whose graph is built at once.
-SLICE = 1 << 22
+SLICE = 1 << 21
 #: Largest size of the filter of frequent pairs.
 FILTER_BYTES = 1 << 24
 
