@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 #: The split pattern of byte-level BPE vocabularies of this family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of so much white space are encoded by themselves. The encoder's pattern fails on much longer ones.
+LONG_GAP = 1 << 16
+
 #: Tokens of partial pieces that are packed together.
 GROUP_TOKENS = 1 << 19
 
@@ -41,7 +45,20 @@ def byte_level_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     added = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
     encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    long_gap = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_GAP},}}")
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for gap in long_gap.finditer(text) if len(text) >= LONG_GAP else ():
+            # The last blank belongs to the word after it, as the pattern has it.
+            end = gap.end() if gap.end() == len(text) or text.startswith(tuple(added), gap.end()) else gap.end() - 1
+            parts += [encoding.encode_to_numpy(text[at:gap.start()], allowed_special="all"),
+                      np.array(encoding._encode_single_piece(text[gap.start():end]), np.uint32)]
+            at = end
+        rest = encoding.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    return encode
 
 
 def balance(lengths: np.ndarray, capacity: int, linear: float = 1.0,

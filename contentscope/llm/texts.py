@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,19 @@ SLICE_BYTES = 1 << 18
 
 _FACTOR = 6364136223846793005
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Powers of the factor and its inverse that are kept; those for longer sequences are worked out each time.
+_KEPT_POWERS = 1 << 19
+
+
+@lru_cache(maxsize=2)
+def _kept_powers(factor: int) -> np.ndarray:
+    return _powers(factor, _KEPT_POWERS)
+
+
+def _powers(factor: int, size: int) -> np.ndarray:
+    steps = np.full(size, factor, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps, out=steps)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,13 +54,9 @@ class RollingHash:
 
     def __init__(self, values: np.ndarray) -> None:
         size = len(values) + 1
-        if len(_powers[0]) < size:
-            for i, factor in enumerate((_FACTOR, _INVERSE)):
-                steps = np.full(2 * size, factor, np.uint64)
-                steps[0] = 1
-                _powers[i] = np.multiply.accumulate(steps)
+        up, self._down = (_kept_powers(factor) if size <= _KEPT_POWERS else _powers(factor, size) for factor in (_FACTOR, _INVERSE))
         self._sums = np.zeros(size, np.uint64)
-        np.cumsum(values * _powers[0][:size - 1], out=self._sums[1:])
+        np.cumsum(values * up[:size - 1], out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self._sums[end] - self._sums[start]) * _powers[1][start]
+        return (self._sums[end] - self._sums[start]) * self._down[start]
