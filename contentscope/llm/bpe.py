@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -21,9 +21,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-#: Encoded words that a task remembers; further ones are encoded each time.
-REMEMBERED = 300_000
+#: Bytes, roughly, of words and pairs of tokens that a task remembers; further ones are worked out each time.
+REMEMBERED_BYTES = 128 << 20
+#: What an entry takes besides its text.
+ENTRY_BYTES = 200
 
 #: Texts are rendered in runs of about so many tokens.
 RENDERED_TOKENS = 1 << 16
@@ -54,6 +57,13 @@ class WordEncoder:
             self._tokens.add_word(token, token)
         self._tokens.make_automaton()
         self._compatible: dict[tuple[str, str], bool] = {}
+        self._room = REMEMBERED_BYTES
+
+    def remember(self, entries: dict, key: object, value: object, size: int) -> None:
+        """Adds an entry whose texts have ``size`` bytes, as long as all entries together have room."""
+        if self._room > 0:
+            self._room -= size + ENTRY_BYTES
+            entries[key] = value
 
     def merge(self, text: str) -> list[str]:
         """The tokens of a short text by repeated merging, lowest rank first."""
@@ -73,8 +83,7 @@ class WordEncoder:
         fits = self._compatible.get(pair)
         if fits is None:
             fits = self.merge(before + token) == ([before, token] if before else [token])
-            if len(self._compatible) < 4 * REMEMBERED:
-                self._compatible[pair] = fits
+            self.remember(self._compatible, pair, fits, 0)  # the texts are the vocabulary's
         return fits
 
     def encode(self, word: str) -> list[int]:
@@ -115,6 +124,26 @@ class WordEncoder:
         return [self._ids[token] for token in tokens[1:]]
 
 
+#: All characters up to the last plane that has letters.
+_EVERY_CHARACTER = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+
+
+def _ranges(characters: Iterable[str]) -> str:
+    """The inside of a bracket expression; thousands of single characters there would be tried one by one."""
+    codes = np.array(sorted(map(ord, characters)))
+    gaps = np.flatnonzero(np.diff(codes) > 1)
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(codes[[0, *(gaps + 1)]], codes[[*gaps, -1]]))
+
+
+def library_class(name: str) -> list[str]:
+    """All characters that a class like ``\\p{L}`` has in the ``tokenizers`` library, in runs without gaps.
+
+    Its Unicode version may differ from Python's, and so may the newest letters.
+    """
+    found = pre_tokenizers.Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(_EVERY_CHARACTER)
+    return [run for run, _ in found]
+
+
 class OffsetTable:
     """Strings back to back with the offset of each, to write out many ids at once."""
 
@@ -146,44 +175,45 @@ class TextCodec:
         splits = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self._encoder = WordEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self._pattern = regex.compile(splits[0]["pattern"]["Regex"])
+        pattern = splits[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        self._pattern = regex.compile(pattern)
+        newer, lower = set(), normalizers.Lowercase().normalize_str
+        for name in (r"\p{L}", r"\p{N}"):  # they stand in brackets
+            members = library_class(name)
+            every = "".join(members)
+            newer |= set(every) ^ set(regex.findall(name, _EVERY_CHARACTER))
+            newer |= {c for c in every if unicodedata.category(c) == "Cn"}  # Python doesn't know their small letters
+            pattern = pattern.replace(name, "".join(f"{run[0]}-{run[-1]}" for run in members))
+        self._lower_newer = {ord(c): lower(c) for c in newer}
+        self._newer = re.compile(f"[{_ranges(newer)}]") if newer else None
+        self._exact_pattern = regex.compile(pattern)  # takes ten times as long
         self._added = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in spec["added_tokens"]}
         self._split = re.compile("(" + "|".join(map(re.escape, self._added)) + ")") if self._added else None
         self._characters = {b: c for b, c in _byte_characters().items()}
-        self._remembered: dict[str, bytes] = {}
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, bytes] = {}
         tokens = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         known = [tokens.get(i, "") for i in range(max(tokens) + 1)]
         self._token_text = OffsetTable([f"{t} " for t in known])
         self._numbers = OffsetTable([f"{i} " for i in range(len(known))])
 
-    def _encode_run(self, run: str) -> bytes:
-        ids: list[int] = []
-        for word in self._pattern.findall(run):
-            known = self._words.get(word)
-            if known is None:
-                known = self._encoder.encode(word.encode().decode("latin-1").translate(self._characters))
-                if len(self._words) < REMEMBERED:
-                    self._words[word] = known
-            ids += known
+    def _encode_word(self, word: str) -> bytes:
+        ids = self._encoder.encode(word.encode().decode("latin-1").translate(self._characters))
         found = np.array(ids, "<i4").tobytes()
-        if len(self._remembered) < REMEMBERED:
-            self._remembered[run] = found
+        self._encoder.remember(self._words, word, found, len(word) + len(found))
         return found
 
-    def _encode_plain(self, text: str) -> Iterator[bytes]:
+    def _encode_plain(self, text: str) -> bytes:
+        pattern = self._pattern
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # each character by itself
-        remembered = self._remembered.get
-        # str.split() also splits at U+001C to U+001F, which are no white space here.
-        runs = text.split() if not re.search("[\x1c-\x1f]", text) else regex.split(r"\p{White_Space}+", text)
-        for run in runs:
-            found = remembered(run)
-            yield self._encode_run(run) if found is None else found
+        if self._newer and not text.isascii() and self._newer.search(text):
+            text, pattern = text.translate(self._lower_newer), self._exact_pattern
+        remembered = self._words.get
+        return b"".join(remembered(word) or self._encode_word(word) for word in pattern.findall(text))
 
     def encode(self, text: str) -> np.ndarray:
         parts = self._split.split(text) if self._split else [text]
         return np.frombuffer(b"".join(
-            self._added[part] if i % 2 else b"".join(self._encode_plain(part)) for i, part in enumerate(parts)), "<i4")
+            self._added[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts)), "<i4")
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         return self._token_text.render(ids, counts)

@@ -28,12 +28,18 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option
 tfoot th thead title tr ul""".split())
 #: Elements that never hold article text.
 FURNITURE = frozenset("aside button datalist dialog footer form header iframe menu nav object select".split())
-#: Words in a class, id or role that mark page furniture.
-FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising advertorial adverts alert alertdialog banner
-breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr header
-masthead menu modal nav navbar navigation newsletter notice notices notification outbrain pagination popup promo
-related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar
-widget""".split())
+#: Elements that part the article from the rest of the page.
+BORDERS = frozenset("footer header nav".split())
+#: Words that mark page furniture wherever they stand in a class, id or role.
+FURNITURE_NAMES = frozenset("""ads advert advertisement advertising advertorial adverts alertdialog breadcrumb breadcrumbs
+complementary contentinfo disqus gdpr masthead nav navbar newsletter outbrain pagination popup promo sidebar signup
+sponsored taboola toolbar""".split())
+#: Words that do so alone or beside others of these lists. An article may well have ``related-work`` or a ``notice-period``.
+AMBIGUOUS_NAMES = frozenset("""ad alert banner comment comments consent cookie cookies footer header menu modal navigation
+notice notices notification related replies reply respond share sharing skip social sponsor subscribe widget""".split())
+COMPANIONS = frozenset("""area articles bar block bottom box btn button buttons column container content footer form global icons
+inner items left link links list main media message module outer overlay page pages panel policy posts primary right row
+secondary section site slot stories sub text thread to top unit us wrap wrapper""".split())
 #: Words that make a header part of the article, and those of names that only describe a page's layout.
 ARTICLE_NAMES = frozenset("article entry post story title".split())
 LAYOUT_NAMES = frozenset("has no with without".split())
@@ -59,7 +65,8 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             words = set(_WORD.findall(name))
             if in_article or words & ARTICLE_NAMES:
                 words.discard("header")
-            if words & FURNITURE_NAMES and not words & LAYOUT_NAMES:
+            known = words & AMBIGUOUS_NAMES and words <= AMBIGUOUS_NAMES | FURNITURE_NAMES | COMPANIONS
+            if (known or words & FURNITURE_NAMES) and not words & LAYOUT_NAMES:
                 return True
     return False
 
@@ -67,8 +74,9 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 def page_lines(html: str, furniture: bool = False) -> tuple[list[str], list[bool]]:
     """A page's lines of text, and which of them lie in an article or main element.
 
-    Page furniture leaves empty lines behind, or its text if ``furniture`` is true, as does the title. The empty lines are one fewer than a
-    window has, so a single advert doesn't part the text around it.
+    Page furniture leaves empty lines behind, or its text if ``furniture`` is true, as does the title. Menus, headers and
+    footers leave as many as a window has, which parts the text around them. Adverts and the like leave one fewer, however
+    many follow each other.
     """
     lines: list[str] = []
     inside: list[bool] = []
@@ -98,8 +106,10 @@ def page_lines(html: str, furniture: bool = False) -> tuple[list[str], list[bool
             continue
         if not (closing or furniture or name in VOID) and _is_furniture(name, attributes, article > 0):
             end_line()
-            lines.extend([""] * (WINDOW - 1))
-            inside.extend([article > 0] * (WINDOW - 1))
+            wanted = WINDOW if name in BORDERS else WINDOW - 1
+            while lines[-wanted:] != [""] * wanted:
+                lines.append("")
+                inside.append(article > 0)
             skipping, skipped = name, 1
         elif name in BLOCKS:
             end_line()

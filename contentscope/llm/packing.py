@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contentscope.llm.texts import release_memory
+
 #: The split pattern of byte-level BPE vocabularies of this family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -124,6 +126,7 @@ def _pack(batches: Iterator[pa.RecordBatch], encode: Callable[[str], np.ndarray]
             written += whole
             if held >= GROUP_TOKENS or written >= 4 * GROUP_TOKENS:
                 yield flush()
+        release_memory()
     yield flush()
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from contentscope.llm.texts import RollingHash, text_slices
+from contentscope.llm.texts import RollingHash, release_memory, text_slices
 
 #: Largest share of a text's word characters inside n-grams that repeat an earlier one, by n (the published Gopher
 #: limits).
@@ -146,6 +146,7 @@ def _measure(column: pa.Array) -> pa.Array:
     parts = [measure_texts(*part) for part in text_slices(column)]
     joined = [pa.array(np.concatenate([p[name] for p in parts]) if parts else [], kind)
               for name, kind in COLUMNS.items()]
+    release_memory()
     return pa.StructArray.from_arrays(joined, names=list(COLUMNS))
 
 

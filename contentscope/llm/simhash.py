@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from contentscope.llm.components import connected_components
+from contentscope.llm.texts import release_memory
 from contentscope.session import new_work_path
 
 #: Shingle hashes whose bits are counted at once.
@@ -45,7 +46,9 @@ def fingerprints(text: Column, words: int = 3, seed: int = 42) -> Column:
 
     def of(texts: pa.Array) -> pa.Array:
         found = (text_fingerprint((t.as_py() or "").encode(), words, seed) for t in texts)
-        return pa.array(np.fromiter(found, np.uint64, len(texts)).view(np.int64))
+        out = pa.array(np.fromiter(found, np.uint64, len(texts)).view(np.int64))
+        release_memory()
+        return out
 
     return F.arrow_udf(of, "long")(text)
 

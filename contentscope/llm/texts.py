@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +30,18 @@ def _powers(factor: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(steps, out=steps)
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system.
+
+    Spark keeps Python workers for later tasks. What they hold on to counts
+    against the executor's limit even while they idle.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some systems have it
+    if trim:
+        trim(0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts back to back, and the offsets at which each begins and ends; nulls are empty."""
     if not len(column):
