@@ -109,6 +109,7 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("leakage_ablation", models.leakage_ablation, None),
     Job("permutation_importance", models.permutation_importance, None),
     Job("out_of_fold_scores", models.out_of_fold_scores, None),
+    Job("model_difference_interval", models.model_difference_interval),
     Job("out_of_fold_metrics", models.out_of_fold_metrics, None),
     Job("cluster_archetypes", models.cluster_archetypes, None),
     Job("cluster_profiles", models.cluster_profiles, None),

@@ -16,27 +16,26 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-#: What counts as a decimal number; Spark's own cast also takes Java's type suffixes, as in 12d.
-DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+#: Letters of numbers that Spark's cast takes but that aren't decimal: type suffixes as in 12d, and hexadecimal ones.
+OTHER_FORMS = "dDfFxXpP"
 
 
 def parse_decimal(c: str | Column) -> Column:
     """Text to double; blank, unparseable, NaN and infinite values become null."""
-    text = F.trim(_col(c))
-    v = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
+    v = F.translate(_col(c), OTHER_FORMS, "_" * len(OTHER_FORMS)).try_cast("double")
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
-def parse_decimal_sql(name: str) -> str:
-    """SQL text of ``parse_decimal`` over column ``name`` (one expression object per column)."""
-    text = f"trim(CAST(`{name}` AS STRING))"
-    v = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE '{DECIMAL}' AND abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END"
+def parse_decimal_sql(name: str, is_text: bool = True) -> str:
+    """SQL text of ``parse_decimal`` over column ``name`` (one expression object per column); numbers aren't parsed again."""
+    v = (f"try_cast(translate(`{name}`, '{OTHER_FORMS}', '{'_' * len(OTHER_FORMS)}') AS DOUBLE)" if is_text
+         else f"CAST(`{name}` AS DOUBLE)")
+    return f"CASE WHEN abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END"
 
 
-def parse_count_sql(name: str) -> str:
+def parse_count_sql(name: str, is_text: bool = True) -> str:
     """SQL text of the integer part of ``parse_decimal`` (the cast truncates toward zero)."""
-    return f"try_cast({parse_decimal_sql(name)} AS BIGINT)"
+    return f"try_cast({parse_decimal_sql(name, is_text)} AS BIGINT)"
 
 
 def round_half_up(v: Column, digits: int) -> Column:

@@ -92,9 +92,10 @@ def fill_category_sql(name: str) -> str:
 
 def clean_types(df: DataFrame) -> DataFrame:
     """Numbers parsed and zero-filled (counts as longs), categories filled: one projection."""
-    exprs = {}
+    exprs, kinds = {}, dict(df.dtypes)
     for c in NUMERIC_COLUMNS:
-        parsed = parse_count_sql(c) if c in COUNT_COLUMNS else parse_decimal_sql(c)
+        parse = parse_count_sql if c in COUNT_COLUMNS else parse_decimal_sql
+        parsed = parse(c, is_text=kinds[c] == "string")
         exprs[c] = F.expr(f"coalesce({parsed}, CAST(0 AS {parsed_type(c).upper()}))")
     exprs.update({c: F.expr(fill_category_sql(c)) for c in CATEGORY_COLUMNS})
     exprs.update({c: coerce_boolean(F.col(c)) for c in BOOLEAN_COLUMNS if c in df.columns})

@@ -4,24 +4,21 @@ A window with no ``PARTITION BY`` sends every row to one task. Global ranks,
 percentile ranks, exact quantiles and the ranking metrics all need an order
 over a whole table, so they share one distributed building block:
 
-1. Draw a bounded sample of the sort key and freeze ``K - 1`` of its values as
-   literal bucket edges (edges are drawn from the whole key, tie-breakers
+1. Let Spark partition the rows into ranges of the whole sort key, tie-breakers
    included, so even a value held by a third of the rows spreads over many
-   buckets).
-2. Tag every row with its bucket by a binary search over the edges, which is
-   a pure function of the row's key: recomputing a lost partition tags it the
-   same way, whatever sample was drawn.
+   partitions.
+2. Store the rows with the number of their partition, the bucket. A lost task
+   then reads the same buckets again, whatever Spark sampled for the ranges.
 3. Run the window inside each bucket and add the totals of all earlier
    buckets, taken from a ``K``-row table that is broadcast (its size is bounded
    by ``K``, not by the data).
 
-The result is exact; the edges only affect balance. Small inputs use a single
-bucket and skip the sampling job.
+The result is exact; the ranges only affect balance. Small inputs use a single
+bucket and aren't stored.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -59,8 +56,6 @@ class Bucketing:
     """How finely to split an ordered table."""
 
     rows_per_bucket: int = 2_000_000
-    sample_per_bucket: int = 32
-    seed: int = 17
 
     def buckets_for(self, n: int) -> int:
         return max(1, math.ceil(n / self.rows_per_bucket))
@@ -69,65 +64,17 @@ class Bucketing:
 DEFAULT_BUCKETING = Bucketing()
 
 
-def _at_or_after(edge: tuple, keys: Sequence[OrderKey]) -> Column:
-    """True when a row sorts at or after ``edge`` in the lexicographic key order."""
-    expr: Column | None = None
-    for key, value in reversed(list(zip(keys, edge))):
-        c, v = F.col(key.column), F.lit(value)
-        strictly_after = (c < v) if key.descending else (c > v)
-        expr = (strictly_after | (c == v)) if expr is None else (strictly_after | ((c == v) & expr))
-    return expr
-
-
-def _bucket_expr(edges: list[tuple], keys: Sequence[OrderKey]) -> Column:
-    """Number of edges at or before the row: a balanced binary search of ``when``s."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_at_or_after(edges[mid - 1], keys), search(mid, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(edges))
-
-
-def _compare(keys: Sequence[OrderKey], a: tuple, b: tuple) -> int:
-    for key, x, y in zip(keys, a, b):
-        if x != y:
-            before = (x > y) if key.descending else (x < y)
-            return -1 if before else 1
-    return 0
-
-
-def _sample_edges(df: DataFrame, keys: Sequence[OrderKey], n: int, buckets: int,
-                  bucketing: Bucketing) -> list[tuple]:
-    target = buckets * bucketing.sample_per_bucket
-    fraction = min(1.0, 2.0 * target / max(n, 1))
-    rows = (df.select(*[k.column for k in keys])
-            .sample(withReplacement=False, fraction=fraction, seed=bucketing.seed)
-            .collect())
-    sample = sorted((tuple(r) for r in rows), key=functools.cmp_to_key(functools.partial(_compare, keys)))
-    edges: list[tuple] = []
-    for i in range(1, buckets):
-        edge = sample[min(len(sample) - 1, (i * len(sample)) // buckets)] if sample else None
-        if edge is not None and (not edges or _compare(keys, edges[-1], edge) < 0):
-            edges.append(edge)
-    return edges
-
-
 def tag_buckets(df: DataFrame, keys: Sequence[OrderKey], bucketing: Bucketing = DEFAULT_BUCKETING,
                 n: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_order_bucket`` (contiguous, ordered key ranges); return the bucket count."""
     n = df.count() if n is None else n
     buckets = bucketing.buckets_for(n)
-    if buckets > 1:  # the sample, the windows and the offsets then read a stored table instead of running the input again
-        path = new_work_path(df.sparkSession, "ordered-input")
-        df.write.parquet(path)
-        df = df.sparkSession.read.parquet(path)
-    edges = _sample_edges(df, keys, n, buckets, bucketing) if buckets > 1 else []
-    if not edges:
+    if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0)), 1
-    return df.withColumn(BUCKET, _bucket_expr(edges, keys)), len(edges) + 1
+    path = new_work_path(df.sparkSession, "ordered-input")
+    (df.repartitionByRange(buckets, *[k.sort_expr() for k in keys]).withColumn(BUCKET, F.spark_partition_id())
+     .write.parquet(path))
+    return df.sparkSession.read.parquet(path), buckets
 
 
 def _bucket_offsets(tagged: DataFrame, value_cols: Sequence[str] | None) -> DataFrame:

@@ -24,7 +24,7 @@ def competing_pages(queries: DataFrame) -> DataFrame:
     leading = -F.col("first.impressions")
     return found.select("client_hash_id", "query_hash_id", "pages", "impressions",
                         F.col("first.content_hash_id").alias("leading_content_hash_id"),
-                        (leading / F.col("impressions")).alias("leading_share"),
+                        F.try_divide(leading, F.col("impressions")).alias("leading_share"),
                         (F.col("impressions") - leading).alias("split_impressions"))
 
 

@@ -10,6 +10,7 @@ session's checkpoint folder and read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from contentscope.operators import metrics as M
 from contentscope.operators import models as ML
 from contentscope.operators.ordering import asc, desc, exact_quantiles, global_row_number, grouped_quantiles
+from contentscope.operators.resampling import difference_intervals
 from contentscope.operators.scoring import (
     CONFIDENCE_LEVELS, CONTEXT_COLUMNS, FINAL_ACTIONS, FINAL_QUEUE_COLUMNS, blend_rules)
 from contentscope.operators.signals import standardize, value_counts
@@ -342,6 +344,34 @@ def out_of_fold_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return store_and_reload(spark, out, new_work_path(spark, "out_of_fold_scores"))
 
 
+def scores_of_other_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Every page's score by each decline model, fitted on the other client folds, and by the rules: one row for each scorer."""
+    prepared = prepared_pages(spark, root)
+    enc = ML.fit_encoding(prepared)
+    path = new_work_path(spark, "fold_vectors")
+    rows = store_and_reload(spark, ML.encode(client_folds(prepared, k), enc).select(
+        "content_id", "client_id", LABEL, "fold", ML.FEATURES), path)
+    present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    if len(present) < 2:
+        raise ValueError("out-of-fold scores need pages of at least two clients")
+
+    def scored(name: str, fold: int) -> DataFrame:
+        model = ML.fit_named(name, rows.where(F.col("fold") != fold), enc)
+        return model.score(rows.where(F.col("fold") == fold)).select(
+            F.lit(name).alias("scorer"), "content_id", "client_id", F.col(LABEL).alias("label"), F.col("probability").alias("score"))
+
+    parts = ML.in_parallel([lambda name=name, fold=fold: scored(name, fold) for name in ML.MODEL_NAMES for fold in present])
+    baseline = baseline_queue_of(spark, root).select("content_id", F.col("baseline_refresh_score").alias("score"))
+    rules = rows.join(baseline, "content_id").select(
+        F.lit("baseline").alias("scorer"), "content_id", "client_id", F.col(LABEL).alias("label"), "score")
+    return store_and_reload(spark, reduce(DataFrame.unionByName, [*parts, rules]), new_work_path(spark, "fold_scores"))
+
+
+def model_difference_interval(spark: SparkSession, root: str, resamples: int = 1000) -> DataFrame:
+    """Whether one decline model ranks pages better than another or than the rules, or only by chance."""
+    return difference_intervals(scores_of_other_folds(spark, root), (*ML.MODEL_NAMES, "baseline"), resamples)
+
+
 # Archetypes -----------------------------------------------------------------------------------
 
 CLUSTER_FEATURES = ("log_impressions_90d", "ctr", "avg_position", "engagement_rate", "days_since_last_update",

@@ -82,13 +82,19 @@ CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
+#: Reads as null where a field is missing. No field holds it, so that an empty text in quotes stays a text.
+MISSING = "\0missing\0"
+
+
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV export read as text; missing-value tokens become null, except in ids.
 
+    An id is null only where nothing stands between the commas; ``""`` is an empty id.
+
     Columns bind by header name; when the file has no ``source_row``, an
     line number in the order of file names is added so first-occurrence rules stay defined.
     """
-    raw = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True, nullValue=MISSING).csv(path)
     cols = {c: F.when(F.col(c).isin(list(CSV_NULL_TOKENS)), F.lit(None)).otherwise(F.col(c)) for c in raw.columns if c not in ("content_id", "client_id")}
     if "source_row" in raw.columns:
         return raw.withColumns({**cols, "source_row": F.col("source_row").cast("long")})

@@ -13,7 +13,7 @@ from contentscope.operators.ordering import (
     percentile_rank, running_total, with_ranks)
 
 # Tiny buckets force many ranges even on small inputs.
-SMALL = Bucketing(rows_per_bucket=37, sample_per_bucket=8, seed=3)
+SMALL = Bucketing(rows_per_bucket=37)
 
 
 def skewed_rows(n: int = 600, seed: int = 7) -> list[tuple]:

@@ -67,3 +67,13 @@ def test_csv_export_keeps_quotes_and_the_order_of_files(spark, tmp_path):
     rows = read_snapshot_csv(spark, str(tmp_path)).orderBy("source_row").collect()
     assert rows[0]["provider_used"] == 'first "quoted", text'
     assert [r["source_row"] for r in rows] == list(range(1, 502))
+
+
+def test_csv_export_keeps_empty_and_null_ids_apart(spark):
+    """Made-up lines with an empty id, a missing one, and text that looks like a missing value."""
+    rows = [("", "c", "x"), (None, "c", ""), ("NA", "", None), ('a,"b\\\n', None, "nan")]
+    df = spark.createDataFrame(rows, "content_id string, client_id string, provider_used string")
+    path = fresh("ids")
+    write_ordered_csv(df, path, df.columns, [asc("client_id")])
+    back = {(r["content_id"], r["client_id"], r["provider_used"]) for r in read_snapshot_csv(spark, path).collect()}
+    assert back == {("", "c", "x"), (None, "c", None), ("NA", "", None), ('a,"b\\\n', None, None)}
