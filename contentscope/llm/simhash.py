@@ -2,9 +2,10 @@
 
 Two 64-bit fingerprints at most d bits apart differ in at most d of their
 eight bytes, so at least 8 - d bytes agree at their positions. The index lists
-each distinct fingerprint under every set of 8 - d positions with its bytes
-there. Fingerprints that meet have their shared positional bytes tallied;
-those with the guaranteed minimum are verified by their differing bits.
+each distinct fingerprint under a few sets of one position fewer, with its bytes
+there. The sets are chosen so that whichever d bytes differ, one set has none of
+them. Fingerprints that meet have their shared positional bytes tallied; those
+that reach the guaranteed minimum are verified by their differing bits.
 """
 
 from __future__ import annotations
@@ -53,14 +54,25 @@ def fingerprints(text: Column, words: int = 3, seed: int = 42) -> Column:
     return F.arrow_udf(of, "long")(text)
 
 
+def position_sets(max_distance: int) -> list[tuple[int, ...]]:
+    """Sets of 7 - ``max_distance`` of the eight byte positions, one of which avoids any ``max_distance`` positions."""
+    missed, chosen = set(combinations(range(8), max_distance)), []
+    every = list(combinations(range(8), max(1, 7 - max_distance)))
+    while missed:
+        best = max(every, key=lambda kept: sum(not set(kept) & set(lost) for lost in missed))
+        chosen.append(best)
+        missed = {lost for lost in missed if set(best) & set(lost)}
+    return chosen
+
+
 def near_fingerprints(fingerprint: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints at most ``max_distance`` bits apart.
 
-    A fingerprint has at most 2,080 others within two bits, and a list of the
-    index holds at most 65,536 of them then, so neither grows with the input.
+    A fingerprint has at most 2,080 others within two bits. Unlike texts seldom
+    meet in a list, which has the same five bytes for that distance.
     """
     least_shared = 8 - max_distance
-    masks = [reduce(add, (255 << 8 * p for p in kept)) for kept in combinations(range(8), least_shared)]
+    masks = [reduce(add, (255 << 8 * p for p in kept)) for kept in position_sets(max_distance)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     entries = F.array(*[F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bytes"))
                         for i, m in enumerate(signed)])

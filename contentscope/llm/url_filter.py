@@ -4,6 +4,10 @@ Site rules come first. Other URLs are scanned once by an Aho-Corasick automaton
 for strict and soft terms that stand as words of their own. One strict term
 rejects a URL, and so do several distinct soft ones. Many words are harmless
 alone but not in company: ``bets`` is soft, ``free bets`` is strict.
+
+Everyday words weigh less. ``loans`` and ``pills`` count only beside a soft term,
+and pairs like ``ad tracking`` only in a host's name, as articles are written
+about them too.
 """
 
 from __future__ import annotations
@@ -11,20 +15,26 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words of adult, gambling, pharmacy, loan and spam sites, each kind with those that usually stand beside them there.
+#: Words of gambling, pharmacy and adult sites, each kind with those that usually stand beside them there.
 COMPANIONS = (
-    ("adult erotic naked nude nudes sex sexy",
-     "cam cams chat clips dating movies pics tube videos x xx"),
     ("bet bets betting blackjack casino casinos gambling jackpot jackpots poker pokies roulette slots sportsbook",
      "bonus bonuses free live lucky online play spin spins win winner winners winning wins"),
-    ("cialis kamagra levitra meds pharmacy phentermine pill pills steroids tramadol valium viagra xanax",
+    ("cialis kamagra levitra phentermine tramadol valium viagra xanax",
      "buy cheap cheapest discount discounted online order overnight wholesale"),
     ("naked nude", "girls"),
+)
+#: The same for words that also stand in the addresses of ordinary articles. They count in a host's name.
+HOST_COMPANIONS = (
+    ("adult erotic naked nude nudes sex sexy",
+     "cam cams chat clips dating movies pics tube videos x xx"),
+    ("meds pharmacy pill pills steroids",
+     "buy cheap cheapest discount discounted online order overnight wholesale"),
     ("loan loans payday", "cash guaranteed instant quick"),
     ("replica replicas", "bags cheap handbags rolex watches"),
     ("ad ads adverts", "click clicks popup popups server track tracker trackers tracking"),
@@ -44,13 +54,16 @@ STRICT_TERMS = tuple(sorted({*"""adware bestiality blowjob blowjobs camgirl camg
 cumshots deepthroat gangbang gangbangs handjob handjobs hentai linkfarm milf milfs porn porno pornhub pornos pornstar
 pornstars porntube redtube sexcam sexcams upskirt xhamster xnxx xvideos xxx xxxx youporn""".split(),
                              *(pair for kind in COMPANIONS for pair in _pairs(*kind))}))
+#: Terms that do so in a host's name.
+HOST_TERMS = tuple(sorted({pair for kind in HOST_COMPANIONS for pair in _pairs(*kind)}))
 #: Terms of which several distinct ones reject a URL.
-SOFT_TERMS = tuple("""adult adults baccarat backlink backlinks bdsm bet bets betting bingo blackjack bonus bonuses bookie
-bookies bookmaker bookmakers boobs busty casino casinos cialis erotic erotica escort escorts fetish fetishes gamble
-gambler gamblers gambling hookup hookups horny jackpot jackpots kamagra keygen keygens kinky levitra loan loans lottery
-lotto meds naked nsfw nude nudes nudity payday pharmacy phentermine pill pills poker pokies replica replicas roulette sex
-sexy slot slots spam sportsbook sportsbooks steroid steroids stripper strippers striptease swinger swingers topless
-torrent torrents tramadol valium viagra wager wagering wagers warez webcam webcams xanax""".split())
+SOFT_TERMS = tuple("""baccarat bdsm bet bets betting blackjack bookie bookies bookmaker bookmakers boobs busty casino casinos
+cialis erotic erotica fetish fetishes gamble gambler gamblers gambling hookup hookups horny jackpot jackpots kamagra keygen
+keygens kinky levitra nsfw nude nudes payday phentermine poker pokies roulette sexy sportsbook sportsbooks stripper strippers
+striptease swinger swingers topless tramadol valium viagra wager wagering wagers warez xanax""".split())
+#: Terms that count as soft beside a soft one.
+EVERYDAY_TERMS = tuple("""adult adults backlink backlinks bingo bonus bonuses escort escorts loan loans lottery lotto meds naked
+nudity pharmacy pill pills replica replicas sex slot slots spam steroid steroids torrent torrents webcam webcams""".split())
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _GAP = re.compile(r"[\W_]+")
@@ -72,27 +85,36 @@ def _spaced(text: str) -> str:
 
 
 @lru_cache(maxsize=4)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
+def _automaton(*kinds: tuple[str, ...]):
+    """Finds the terms of all kinds, each with the number of its kind; a term of several kinds has the last."""
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for is_strict, terms in ((False, soft), (True, strict)):
+    for kind, terms in enumerate(kinds):
         for term in terms:
-            found.add_word(_spaced(term), (is_strict, term.removesuffix("s")))
+            found.add_word(_spaced(term), (kind, term.removesuffix("s")))
     if len(found):
         found.make_automaton()
     return found
 
 
-def count_terms(url: str, strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = SOFT_TERMS) -> tuple[int, int]:
+def _found(text: str, *kinds: tuple[str, ...]) -> set[tuple[int, str]]:
+    terms = _automaton(*kinds)
+    return {hit for _, hit in terms.iter(_spaced(text))} if len(terms) else set()
+
+
+def count_terms(url: str, strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = SOFT_TERMS,
+                host_only: tuple[str, ...] = HOST_TERMS, everyday: tuple[str, ...] = EVERYDAY_TERMS) -> tuple[int, int]:
     """How many distinct strict and soft terms a URL holds, each between characters that are no letters or digits.
 
-    A term of several words is found whatever parts them in the URL. Singular and plural count as one.
+    A term of several words is found whatever parts them in the URL, ``%20``
+    included. Singular and plural count as one. Terms of ``host_only`` are strict
+    in the host, and those of ``everyday`` are soft if a soft one is there too.
     """
-    terms = _automaton(strict, soft)
-    hits = {hit for _, hit in terms.iter(_spaced(url.translate(_LOWER)))} if len(terms) else set()
-    n_strict = sum(is_strict for is_strict, _ in hits)
-    return n_strict, len(hits) - n_strict
+    hits = _found(unquote(url).translate(_LOWER), everyday, soft, strict)
+    of_kind = [sum(kind == k for kind, _ in hits) for k in range(3)]
+    n_strict = of_kind[2] + len(_found(split_url(url)[0], host_only))
+    return n_strict, of_kind[1] + of_kind[0] if of_kind[1] else 0
 
 
 def matching_rule(host: str, path: str, rules: dict[str, list[str]]) -> str | None:
@@ -112,7 +134,8 @@ def judge_urls(url: Column, rules: Iterable[tuple[str, str]] = (), strict: Itera
     rule fits its host and all subdomains if the URL's path starts with the
     rule's. Other URLs are blocked for one strict term or ``min_soft`` distinct
     soft ones. Null URLs and those without ``://`` have an empty host and path,
-    fit no rule, and are still scanned for terms.
+    fit no rule, and are still scanned for terms. Terms of a host and everyday
+    terms are those of ``count_terms``.
     """
     verdicts = {rule: verdict for verdict, rule in rules}
     by_domain: dict[str, list[str]] = {}

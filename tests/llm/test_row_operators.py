@@ -137,7 +137,7 @@ def test_url_verdicts(spark, url, expected):
 @pytest.mark.parametrize("address", [  # made up for this test
     "free-bets.org", "m.casino-win.net", "adult-x.net", "cheap-pills.org", "spam-farm.org", "ads-track.org", "winbets.casino.org",
     "onlinecasino.org", "sex-chat.net", "live.poker.org", "a.org/buy_viagra", "instant-loans.net", "pornstars.net", "a.org/nudes/webcams",
-    "replica-watches.net", "lucky-slots.net", "a.org/sportsbook/roulette",
+    "replica-watches.net", "lucky-slots.net", "a.org/sportsbook/roulette", "a.org/free%20bets", "a.org/casino%2Fbonus",
 ])
 def test_spam_sites_are_blocked(address):
     n_strict, n_soft = url_filter.count_terms(f"http://{address}/")
@@ -147,6 +147,7 @@ def test_spam_sites_are_blocked(address):
 @pytest.mark.parametrize("address", [  # made up for this test
     "bank.org/loans/car-loan", "free-courses.org/adult-education", "farm-track.org/win", "ski.org/live/webcam", "x.org/free/online",
     "clinic.org/sex-education", "a.org/best-bet-for-dinner", "essex.org/cheap-flights", "farmlink.org/farm-link", "a.org/casinos/casino", "alphabets.org/free",
+    "a.org/how-to-stop-spam-bots", "a.org/privacy/ad-tracking", "a.org/sex-education/adults", "a.org/pills/steroids", "a.org/ford-escort/loans",
 ])
 def test_ordinary_sites_are_not_blocked(address):
     n_strict, n_soft = url_filter.count_terms(f"http://{address}/")
