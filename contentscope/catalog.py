@@ -109,12 +109,15 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("leakage_ablation", models.leakage_ablation, None),
     Job("permutation_importance", models.permutation_importance, None),
     Job("out_of_fold_scores", models.out_of_fold_scores, None),
+    Job("calibrated_decline_probability", models.calibrated_decline_probability),
     Job("model_difference_interval", models.model_difference_interval),
     Job("out_of_fold_metrics", models.out_of_fold_metrics, None),
     Job("cluster_archetypes", models.cluster_archetypes, None),
     Job("cluster_profiles", models.cluster_profiles, None),
     Job("clean_daily_fact", warehouse.clean_daily_fact, lambda: S.warehouse_sql("clean_daily_fact")),
     Job("snapshot_vs_daily_reconciliation", warehouse.snapshot_vs_daily_reconciliation, lambda: S.warehouse_sql("snapshot_vs_daily_reconciliation")),
+    Job("unusual_traffic_days", warehouse.unusual_traffic_days, lambda: S.warehouse_sql("unusual_traffic_days")),
+    Job("monthly_input_drift", warehouse.monthly_input_drift, lambda: S.warehouse_sql("monthly_input_drift")),
     Job("competing_pages", warehouse.competing_pages, lambda: S.warehouse_sql("competing_pages")),
     Job("page_month_history", warehouse.page_month_history, lambda: S.warehouse_sql("page_month_history")),
     Job("update_followup", warehouse.update_followup, lambda: S.warehouse_sql("update_followup")),

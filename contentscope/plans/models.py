@@ -16,6 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -344,6 +345,22 @@ def out_of_fold_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return store_and_reload(spark, out, new_work_path(spark, "out_of_fold_scores"))
 
 
+def calibrated_decline_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Model scores turned into decline probabilities that can be taken at face value.
+
+    Each fold's scores are corrected by the non-decreasing function that fits the
+    labels of all other folds best, so no page's own client has a say in it.
+    """
+    pages = prepared_pages(spark, root).select("content_id", "client_id", LABEL)
+    scores = pages.join(out_of_fold_scores(spark, root), "content_id").select(
+        "content_id", "client_id", LABEL, "fold", "probability")
+    scores = store_and_reload(spark, scores, new_work_path(spark, "scores_to_calibrate"))
+    folds = sorted(r["fold"] for r in scores.select("fold").distinct().collect())
+    fit = IsotonicRegression(featuresCol="probability", labelCol=LABEL, predictionCol="calibrated_probability").fit
+    models = ML.in_parallel([lambda fold=fold: fit(scores.where(F.col("fold") != fold)) for fold in folds])
+    return reduce(DataFrame.unionByName, [model.transform(scores.where(F.col("fold") == fold)) for fold, model in zip(folds, models)])
+
+
 def scores_of_other_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Every page's score by each decline model, fitted on the other client folds, and by the rules: one row for each scorer."""
     prepared = prepared_pages(spark, root)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentscope.operators import deliveries, page_changes
+from contentscope.operators import deliveries, drift, page_changes, traffic_days
 from contentscope.operators import warehouse as W
 from contentscope.operators.cleaning import prepare_features
 from contentscope.operators.diagnosis import diagnose
@@ -179,6 +179,29 @@ def clean_daily_fact(spark: SparkSession, root: str) -> DataFrame:
     return stored.where("clean").select(*W.DAILY_COLUMNS)
 
 
+def unusual_traffic_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a visible page's impressions leapt or collapsed against its own recent weeks."""
+    daily, end = _daily_and_end(spark, root)
+    checked = deliveries.checked_daily(daily, read_table(spark, root, "dim_clients"), end)
+    needed = checked.select("report_date", *W.PAGE_KEYS, "gsc_impressions", "reasons")
+    return traffic_days.unusual_days(store_and_reload(spark, needed, new_work_path(spark, "checked_impressions")))
+
+
+def monthly_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's model inputs shifted from the month before.
+
+    The months so far are stored as bin counts. The newest one is added from its
+    own rows, as it would be each month, and compared with the stored counts.
+    """
+    clean = clean_daily_fact(spark, root)
+    newest = clean.agg(F.max("month")).first()[0]
+    path = new_work_path(spark, "input_bins")
+    for rows in (clean.where(F.col("month") < newest), clean.where(F.col("month") == newest)):
+        counts = drift.bin_counts(rows)
+        counts.write.mode("append").partitionBy("month").parquet(path)
+    return drift.monthly_drift(spark.read.schema(counts.schema).parquet(path))
+
+
 def snapshot_vs_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """An exported page snapshot compared, field by field, with the same pages rebuilt from the daily facts."""
     daily, end = _daily_and_end(spark, root)
