@@ -121,6 +121,9 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("competing_pages", warehouse.competing_pages, lambda: S.warehouse_sql("competing_pages")),
     Job("page_month_history", warehouse.page_month_history, lambda: S.warehouse_sql("page_month_history")),
     Job("update_followup", warehouse.update_followup, lambda: S.warehouse_sql("update_followup")),
+    Job("page_topic_groups", warehouse.page_topic_groups, lambda: S.warehouse_sql("page_topic_groups")),
+    Job("updated_page_matches", warehouse.updated_page_matches, lambda: S.warehouse_sql("updated_page_matches")),
+    Job("demand_forecast", warehouse.demand_forecast),
     Job("click_engagement_queue", signals.click_engagement_queue, lambda: S.prepared_query("click_engagement_queue")),
     Job("signal_cross_cuts", signals.signal_cross_cuts, lambda: S.prepared_query("signal_cross_cuts")),
     Job("future_risk_queue", models.future_risk_queue),

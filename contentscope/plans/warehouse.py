@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentscope.operators import deliveries, drift, page_changes, traffic_days
+from contentscope.operators import deliveries, drift, forecast, page_changes, topics, traffic_days, update_matches
 from contentscope.operators import warehouse as W
 from contentscope.operators.cleaning import prepare_features
 from contentscope.operators.diagnosis import diagnose
 from contentscope.operators.scoring import baseline_queue
 from contentscope.session import new_work_path
-from contentscope.sources.sinks import read_months, store_and_reload, write_month_partitions
+from contentscope.sources.sinks import read_months, store_and_reload, write_metrics, write_month_partitions
 from contentscope.sources.warehouse import latest_report_date, read_daily, read_table, read_warehouse
 
 
@@ -226,3 +226,28 @@ def update_followup(spark: SparkSession, root: str) -> DataFrame:
     start, end = daily.agg(F.min("report_date"), F.max("report_date")).first()
     return page_changes.update_followup(read_table(spark, root, "dim_content"), read_table(spark, root, "dim_clients"),
                                         daily, start, end)
+
+
+def page_topic_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's pages that serve the same topic, with the page that leads it."""
+    return topics.page_topics(read_table(spark, root, "dim_content"), read_table(spark, root, "fact_content_query"))
+
+
+def updated_page_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Each updated page beside the most similar page that wasn't updated, and what followed for both."""
+    daily = read_daily(spark, root)
+    start, end = daily.agg(F.min("report_date"), F.max("report_date")).first()
+    return update_matches.updated_page_matches(read_table(spark, root, "dim_content"), read_table(spark, root, "dim_clients"),
+                                               daily, start, end)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each visible page's search impressions over the next four weeks, with such forecasts for past dates.
+
+    The errors of the past forecasts, and of repeating the last four weeks, are stored as metrics.
+    """
+    clean = clean_daily_fact(spark, root)
+    found = forecast.demand_forecast(clean, clean.agg(F.max("report_date")).first()[0])
+    found = store_and_reload(spark, found, new_work_path(spark, "demand_forecast"))
+    write_metrics(forecast.forecast_errors(found), new_work_path(spark, "demand_forecast_errors"))
+    return found
