@@ -1,11 +1,12 @@
 """Repeated passages across a corpus, found by winnowing over line hashes and deleted after their first use.
 
-A window is the shortest run of lines with at least ``min_words`` words. From
-each window the smallest line hash is its fingerprint, so any passage of that
-many words, wherever it lies, brings the same fingerprints with it. Windows
-that share a fingerprint are compared whole; windows are taken forwards and
-backwards from every line, so overlapping matches extend to the full repeated
-passage on both sides. Only DataFrame functions are used.
+A window is the shortest run of lines with at least ``min_words`` words. The
+position of its smallest line hash is a fingerprint, so any passage of that many
+words, wherever it lies, brings the same fingerprints with it. Fingerprints are
+joined on their hash. Around those that occur elsewhere too, the match is
+extended to both sides: each window that holds the position is compared, and
+overlapping ones make up the full repeated passage. Text without a shared
+fingerprint is never compared. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contentscope.session import new_work_path
+from contentscope.sources.sinks import store_and_reload
+
 
 def _line_words(line: Column) -> Column:
     """The words of a line, taken as its spaces and one more; 0 for a blank line."""
@@ -30,29 +34,38 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
         i.alias("number"), F.xxhash64(line).alias("hash"), _line_words(line).cast("long").alias("words")))
-    texts = (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("digest"), lines.alias("lines"))
-             .groupBy("doc_id", "digest").agg(F.first("lines").alias("lines")))
-    rows = (texts.select("doc_id", "digest", F.explode("lines").alias("line"))
-            .select("doc_id", "digest", "line.*").where("words > 0"))
-    text = Window.partitionBy("doc_id", "digest")
+    # Within a struct, a null id equals another one.
+    texts = (docs.where("text is not null")
+             .select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("doc"), lines.alias("lines"))
+             .groupBy("doc").agg(F.first("lines").alias("lines")))
+    rows = texts.select("doc", F.explode("lines").alias("line")).select("doc", "line.*").where("words > 0")
+    text = Window.partitionBy("doc")
     ordered = text.orderBy("number")
     rows = (rows.withColumn("end_word", F.sum("words").over(ordered))
             .withColumn("start_word", F.col("end_word") - F.col("words")))
 
     def windows(frame: Window) -> DataFrame:
         return rows.select(
-            "doc_id", "digest", F.min("number").over(frame).alias("first"), F.max("number").over(frame).alias("last"),
-            F.sum("words").over(frame).alias("words"), F.min("hash").over(frame).alias("fingerprint"),
+            "doc", F.min("number").over(frame).alias("first"), F.max("number").over(frame).alias("last"),
+            F.sum("words").over(frame).alias("words"), F.min(F.struct("hash", "number")).over(frame).alias("least"),
             F.xxhash64(F.collect_list("hash").over(frame)).alias("content"))
 
     forwards = windows(text.orderBy("start_word").rangeBetween(0, min_words - 1))
     backwards = windows(text.orderBy("end_word").rangeBetween(1 - min_words, 0))
     found = forwards.unionByName(backwards).where(F.col("words") >= min_words)
-    place = F.struct("doc_id", "digest", "first")
-    origins = (found.groupBy("fingerprint", "content").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+
+    fingerprints = found.select("doc", "least").distinct().select("doc", "least.*")
+    spark = docs.sparkSession
+    fingerprints = store_and_reload(spark, fingerprints, new_work_path(spark, "line-fingerprints"))
+    elsewhere = fingerprints.groupBy("hash").count().where("count > 1").select("hash")
+    shared = fingerprints.join(elsewhere, "hash").groupBy("doc").agg(F.collect_list("number").alias("shared"))
+    around = found.join(shared, "doc").where(F.array_contains("shared", F.col("least.number")))
+
+    place = F.struct("doc", "first")
+    origins = (around.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
                .where("origin <> latest").drop("latest"))
-    later = found.join(origins, ["fingerprint", "content"]).where(place > F.col("origin"))
-    return later.select("doc_id", "digest", F.explode(F.sequence("first", "last")).alias("number")).distinct()
+    later = around.join(origins, "content").where(place > F.col("origin"))
+    return later.select("doc.*", F.explode(F.sequence("first", "last")).alias("number")).distinct()
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentscope.llm.components import connected_components, local_roots
+from contentscope.llm.components import local_roots
+from contentscope.operators.components import connected_components
 from contentscope.session import new_work_path
 
 #: Vectors that are compared with each other at once, at most.
