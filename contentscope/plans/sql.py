@@ -45,6 +45,7 @@ def warehouse_sql(name: str) -> str:
     """Reference SQL of a warehouse job, with the intermediate views it builds on."""
     views = {
         "momentum_training_table": {"momentum": "momentum_features", "mix": "query_mix_features"},
+        "page_age_curve": {"clean": "clean_daily_fact"},
         "page_tiers": {"rates": "page_90d_rates"},
         "time_split_cutoffs": {"labels": "forward_window_labels"},
         "snapshot_vs_daily_reconciliation": {"fact_content_daily": "daily_by_page_owner", "rates": "page_90d_rates",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentscope.operators import deliveries, drift, forecast, page_changes, topics, traffic_days, update_matches
+from contentscope.operators import deliveries, drift, forecast, page_age, page_changes, topics, traffic_days, update_matches
 from contentscope.operators import warehouse as W
 from contentscope.operators.cleaning import prepare_features
 from contentscope.operators.diagnosis import diagnose
@@ -251,3 +251,9 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     found = store_and_reload(spark, found, new_work_path(spark, "demand_forecast"))
     write_metrics(forecast.forecast_errors(found), new_work_path(spark, "demand_forecast_errors"))
     return found
+
+
+def page_age_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How a page's search traffic grows and fades with age, per content type."""
+    clean = clean_daily_fact(spark, root)
+    return page_age.page_age_curve(clean, read_table(spark, root, "dim_content"), clean.agg(F.max("report_date")).first()[0])
