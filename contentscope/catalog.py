@@ -124,6 +124,7 @@ JOBS: dict[str, Job] = {job.name: job for job in (
     Job("page_topic_groups", warehouse.page_topic_groups, lambda: S.warehouse_sql("page_topic_groups")),
     Job("updated_page_matches", warehouse.updated_page_matches, lambda: S.warehouse_sql("updated_page_matches")),
     Job("demand_forecast", warehouse.demand_forecast),
+    Job("queue_backtest", warehouse.queue_backtest, lambda: S.warehouse_sql("queue_backtest")),
     Job("page_age_curve", warehouse.page_age_curve, lambda: S.warehouse_sql("page_age_curve")),
     Job("click_engagement_queue", signals.click_engagement_queue, lambda: S.prepared_query("click_engagement_queue")),
     Job("signal_cross_cuts", signals.signal_cross_cuts, lambda: S.prepared_query("signal_cross_cuts")),

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentscope.operators import deliveries, drift, forecast, page_age, page_changes, topics, traffic_days, update_matches
+from contentscope.operators import (backtest, deliveries, drift, forecast, page_age, page_changes, topics, traffic_days,
+                                    update_matches)
 from contentscope.operators import warehouse as W
 from contentscope.operators.cleaning import prepare_features
 from contentscope.operators.diagnosis import diagnose
@@ -257,3 +258,9 @@ def page_age_curve(spark: SparkSession, root: str) -> DataFrame:
     """How a page's search traffic grows and fades with age, per content type."""
     clean = clean_daily_fact(spark, root)
     return page_age.page_age_curve(clean, read_table(spark, root, "dim_content"), clean.agg(F.max("report_date")).first()[0])
+
+
+def queue_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the rule-based queue, built on past dates, put the pages first that declined afterwards."""
+    daily, end = _daily_and_end(spark, root)
+    return backtest.queue_backtest(daily, read_table(spark, root, "dim_content"), end)
