@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from contentscope.operators import metrics as M
@@ -180,3 +181,14 @@ def test_scaler_centres_and_scales_by_the_population(spark):
     scaler = ML.fit_scaler(rows)
     assert scaler.means == (2.0, 5.0) and scaler.sds == (1.0, 0.0)
     assert [r[0] for r in rows.select(scaler.apply(F.col("features"))).collect()] == [[-1.0, 0.0], [1.0, 0.0]]
+
+
+def test_deep_forest_is_grown_in_groups_and_every_tree_votes(spark):
+    rows = spark.range(400).select(F.col("id").cast("double").alias("x"), (F.col("id") * 7 % 10).cast("double").alias("y"),
+                                   (F.col("id") % 3 == 0).cast("int").alias("label"))
+    model = ML.fit_unweighted_forest(rows, ["x", "y"], "label", trees=30)
+    assert [forest.getNumTrees for forest in model.model] == [25, 5]
+    scored = model.score(ML.encode(rows, model.enc)).toPandas()
+    trees = [tree for forest in model.model for tree in forest.trees]
+    votes = [[tree.predictProbability(v)[1] for tree in trees] for v in map(Vectors.dense, scored[["x", "y"]].values[:20])]
+    assert scored["probability"].head(20).tolist() == pytest.approx([sum(v) / 30 for v in votes])
