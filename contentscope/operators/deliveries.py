@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentscope.operators.warehouse import DAILY_COLUMNS, page_90d_rates, page_tiers, trend_class
+from contentscope.session import new_work_path
+from contentscope.sources.sinks import store_and_reload
 from contentscope.sources.warehouse import days_before
 
 #: What identifies a row of the daily fact.
@@ -21,16 +23,34 @@ def checked_daily(daily: DataFrame, clients: DataFrame, end: dt.date, lag: int =
     right. ``before_tracking``: dated before its client's search tracking.
     ``too_fresh``: in the last ``lag`` days up to ``end``, which still change.
     ``month`` is taken from the date, whatever was delivered.
+
+    Few keys occur more than once. Their hashes are looked up first, so that only
+    rows with such a hash are shuffled to be compared.
     """
-    rows = (daily.withColumn("month", F.date_format("report_date", "yyyy-MM"))
-            .select(*DAILY_COLUMNS).distinct())
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*DAILY_KEYS))
+    rows = daily.withColumns({"month": F.date_format("report_date", "yyyy-MM"), "_key": F.xxhash64(*DAILY_KEYS)})
+    repeated = repeated_keys(rows)
+    single = rows.join(repeated, "_key", "left_anti").select(*DAILY_COLUMNS, F.lit(1).alias("_versions"))
+    several = (rows.join(repeated, "_key", "left_semi").select(*DAILY_COLUMNS).distinct()
+               .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*DAILY_KEYS))))
     starts = clients.select("client_hash_id", "gsc_data_start")
     reasons = F.array_compact(F.array(
-        F.when(versions > 1, "restated"),
+        F.when(F.col("_versions") > 1, "restated"),
         F.when(F.col("report_date") < F.col("gsc_data_start"), "before_tracking"),
         F.when(F.col("report_date") > F.lit(days_before(end, lag)), "too_fresh")))
-    return rows.join(starts, "client_hash_id", "left").select(*DAILY_COLUMNS, reasons.alias("reasons"))
+    return single.union(several).join(starts, "client_hash_id", "left").select(*DAILY_COLUMNS, reasons.alias("reasons"))
+
+
+#: Up to so many hashes are sent to every executor (some 100 MB). With more, rows are shuffled to them.
+SENT_KEYS = 4_000_000
+
+
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """The values of ``_key`` that occur more than once, stored. Nothing but ``_key`` is shuffled."""
+    spark = rows.sparkSession
+    # Dealt out before they are counted: most keys are single, so counting within the input's splits would only fill memory.
+    counts = rows.select("_key").repartition("_key").groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
+    found = store_and_reload(spark, counts.where("n > 1").select("_key"), new_work_path(spark, "repeated_keys"))
+    return F.broadcast(found) if found.count() <= SENT_KEYS else found
 
 
 TOTAL_FIELDS = ("impressions_90d", "clicks_90d", "pageviews_90d", "sessions_90d", "engaged_sessions_90d",

@@ -62,6 +62,25 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METRICS_SCHEMA).json(path)
 
 
+#: Folders that a task keeps open while it writes. Only the rows of further ones are sorted first.
+OPEN_FOLDERS = 100
+
+
+def write_folders(rows: DataFrame, path: str, by: Sequence[str] = ("month",), mode: str = "overwrite") -> None:
+    """Parquet with one folder for each value of ``by``, written as the rows come.
+
+    Otherwise Spark sorts all rows of a task by folder first. Daily facts take
+    little room in Parquet but much in memory, so that these sorts spill.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, OPEN_FOLDERS)
+    try:
+        rows.write.mode(mode).partitionBy(*by).parquet(path)
+    finally:
+        conf.set(setting, before)
+
+
 def write_month_partitions(daily: DataFrame, path: str) -> None:
     """Store the daily fact partitioned by ``month`` (one folder per month)."""
     daily.write.mode("overwrite").partitionBy("month").parquet(path)

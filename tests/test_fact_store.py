@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from contentscope.operators.deliveries import checked_daily
@@ -54,3 +55,15 @@ def test_deliveries_change_only_their_months(spark, deliveries, tmp_path):
     assert changed[2, "2026-01"] == (0, True) and changed[2, "2026-02"] == (2, True)
     assert not any(rewritten for (delivery, _), (_, rewritten) in changed.items() if delivery > 2)
     assert {month for delivery, month in changed if delivery == 4} == {"2026-01", "2026-02", "2026-03"}
+
+
+def test_only_rows_with_repeated_keys_are_shuffled(spark, deliveries, monkeypatch, capsys):
+    clients = spark.createDataFrame([("c", Y(2025, 1, 1))], "client_hash_id string, gsc_data_start date")
+    rows = deliveries[0].unionByName(deliveries[1]).unionByName(deliveries[1])
+    found = checked_daily(rows, clients, Y(2026, 3, 9))
+    found.explain()
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", capsys.readouterr().out)
+    restated = [r["gsc_impressions"] for r in found.where(F.array_contains("reasons", "restated")).collect()]
+    assert sorted(restated) == [10, 11] and found.count() == 6
+    monkeypatch.setattr("contentscope.operators.deliveries.SENT_KEYS", 0)
+    assert sorted(map(str, checked_daily(rows, clients, Y(2026, 3, 9)).collect())) == sorted(map(str, found.collect()))
