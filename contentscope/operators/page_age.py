@@ -19,8 +19,7 @@ def observed_blocks(clean: DataFrame, content: DataFrame, end: dt.date, days: in
     before its first clean row, as long as blocks end by ``end``.
     """
     pages = content.select("content_hash_id", "content_type", F.col("content_created_at").alias("created"))
-    daily = clean.groupBy("content_hash_id", "report_date").agg(F.sum("gsc_impressions").alias("n"))
-    rows = daily.join(pages, "content_hash_id")
+    rows = clean.select("content_hash_id", "report_date", F.col("gsc_impressions").alias("n")).join(pages, "content_hash_id")
     block = F.floor(F.datediff("report_date", "created") / days).cast("int")
     # Rows dated before a page was made fall into negative blocks. They count only for its first date.
     totals = rows.groupBy("content_hash_id", block.alias("age_block")).agg(F.sum("n").alias("n"), F.min("report_date").alias("first"))
