@@ -25,8 +25,10 @@ def every_day(checked: DataFrame) -> DataFrame:
     """
     clean = F.size("reasons") == 0
     end = checked.where(clean).agg(F.max("report_date")).first()[0]
-    days = checked.groupBy(*PAGE_KEYS, "report_date").agg(
-        F.max(F.when(clean, F.greatest("gsc_impressions", F.lit(0)))).alias("x")).where(F.col("report_date") <= F.lit(end))
+    known = F.when(clean, F.greatest("gsc_impressions", F.lit(0)))
+    # All that follows is done page by page, so one shuffle by page serves it.
+    days = (checked.where(F.col("report_date") <= F.lit(end)).select(*PAGE_KEYS, "report_date", known.alias("x"))
+            .repartition(*PAGE_KEYS).groupBy(*PAGE_KEYS, "report_date").agg(F.max("x").alias("x")))
     page = Window.partitionBy(*PAGE_KEYS)
     following = F.coalesce(F.lead("report_date").over(page.orderBy("report_date")), F.date_add(F.lit(end), 1))
     days = (days.withColumn("first", F.min(F.when(F.col("x").isNotNull(), F.col("report_date"))).over(page))
