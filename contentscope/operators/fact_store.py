@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from contentscope.operators.deliveries import checked_daily
 from contentscope.operators.warehouse import DAILY_COLUMNS
+from contentscope.sources.sinks import write_folders
 from contentscope.sources.warehouse import days_before, month_of
 
 LOG_SCHEMA = ("delivery int, month string, clean_rows long, clean_impressions long, rewritten boolean, "
@@ -72,7 +73,7 @@ class FactStore:
         among all rows delivered so far. Rows delivered before change nothing.
         """
         dated = rows.withColumn("month", F.date_format("report_date", "yyyy-MM")).select(*DAILY_COLUMNS)
-        dated.hint("rebalance", "month").write.partitionBy("month").parquet(f"{self.path}/delivered/{delivery}")
+        write_folders(dated, f"{self.path}/delivered/{delivery}", mode="error")
         paths = [f"{self.path}/delivered/{i}" for i in range(1, delivery + 1)]
         parts = [self.spark.read.schema(dated.schema).parquet(path) for path in paths]
         # What reaches the driver has one row for each month.
@@ -84,7 +85,7 @@ class FactStore:
         if before and latest > previous:  # rows that were too fresh until now
             touched |= {m for m in before if m >= month_of(days_before(previous, lag))}
         delivered = reduce(DataFrame.unionByName, parts).where(F.col("month").isin(sorted(touched)))
-        checked = checked_daily(delivered, clients, latest, lag).persist()
+        checked = checked_daily(delivered, clients, latest, lag)
         found = {r["month"]: r.asDict() for r in month_states(checked).collect()}
 
         log, changed = [], {"clean": [], "aside": []}
@@ -100,9 +101,7 @@ class FactStore:
         for kind, some in changed.items():
             chosen = checked.where(F.col("month").isin(some) & ((F.size("reasons") == 0) == (kind == "clean")))
             if some:
-                (chosen.drop(*["reasons"] * (kind == "clean")).hint("rebalance", "month")
-                 .write.partitionBy("month").parquet(f"{self.path}/{kind}/{delivery}"))
-        checked.unpersist()
+                write_folders(chosen.drop(*["reasons"] * (kind == "clean")), f"{self.path}/{kind}/{delivery}", mode="error")
         names = [field.split()[0] for field in LOG_SCHEMA.split(", ")]
         (self.spark.createDataFrame([tuple(row[c] for c in names) for row in log], LOG_SCHEMA).coalesce(1)
          .write.parquet(f"{self.path}/log/{delivery}"))
