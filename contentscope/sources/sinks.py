@@ -83,7 +83,7 @@ def write_folders(rows: DataFrame, path: str, by: Sequence[str] = ("month",), mo
 
 def write_month_partitions(daily: DataFrame, path: str) -> None:
     """Store the daily fact partitioned by ``month`` (one folder per month)."""
-    daily.write.mode("overwrite").partitionBy("month").parquet(path)
+    write_folders(daily, path)
 
 
 def read_months(spark: SparkSession, path: str, months: Sequence[str],

@@ -77,3 +77,15 @@ def test_csv_export_keeps_empty_and_null_ids_apart(spark):
     write_ordered_csv(df, path, df.columns, [asc("client_id")])
     back = {(r["content_id"], r["client_id"], r["provider_used"]) for r in read_snapshot_csv(spark, path).collect()}
     assert back == {("", "c", "x"), (None, "c", None), ("NA", "", None), ('a,"b\\\n', None, None)}
+
+
+def test_month_folders_are_written_without_sorting(spark, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    df = spark.range(10).select("id", F.concat(F.lit("2026-0"), F.col("id") % 3 + 1).alias("month"))
+    writer, before = type(df.write), spark.conf.get(setting)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, *a, **b: (seen.append(int(spark.conf.get(setting))), write(self, *a, **b))[1])
+    path = fresh("months")
+    write_month_partitions(df, path)
+    assert seen[0] > 3 and spark.conf.get(setting) == before
+    assert read_months(spark, path, ["2026-01"], df.schema).count() == 4
