@@ -10,6 +10,7 @@ import pytest
 from contentscope.operators.deliveries import checked_daily
 from contentscope.operators.fact_store import FactStore
 from contentscope.operators.warehouse import DAILY_COLUMNS
+from contentscope.sources.sinks import write_folders
 from contentscope.sources.warehouse import read_daily
 from pyspark.sql import functions as F
 
@@ -67,3 +68,12 @@ def test_only_rows_with_repeated_keys_are_shuffled(spark, deliveries, monkeypatc
     assert sorted(restated) == [10, 11] and found.count() == 6
     monkeypatch.setattr("contentscope.operators.deliveries.SENT_KEYS", 0)
     assert sorted(map(str, checked_daily(rows, clients, Y(2026, 3, 9)).collect())) == sorted(map(str, found.collect()))
+
+
+def test_deliveries_are_written_as_they_come(spark, deliveries, tmp_path, monkeypatch):
+    clients = spark.createDataFrame([("c", Y(2025, 1, 1))], "client_hash_id string, gsc_data_start date")
+    written = []
+    monkeypatch.setattr("contentscope.operators.fact_store.write_folders",
+                        lambda rows, path, **options: (written.append(path), write_folders(rows, path, **options)))
+    FactStore(spark, str(tmp_path), deliveries[0].schema).take(deliveries[0], clients, 1)
+    assert written == [f"{tmp_path}/{kind}/1" for kind in ("delivered", "clean", "aside")]
