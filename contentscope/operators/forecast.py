@@ -32,8 +32,12 @@ def weekly_origins(clean: DataFrame, end: dt.date, origins: int, least: int) ->
     """
     n_weeks = AHEAD * (origins - 1) + BACK
     week = F.floor(F.datediff(F.lit(end), F.col("report_date")) / 7)
-    sums = [F.coalesce(F.sum(F.when(week == i, F.col("gsc_impressions"))), F.lit(0)) for i in range(n_weeks)]
-    pages = clean.groupBy(*PAGE_KEYS).agg(F.min("report_date").alias("first"), F.array(*sums).alias("all_weeks"))
+    # Rows are dealt out by page before anything is summed. Facts come by date, so a part of them holds most pages for
+    # a few days: summing there would keep all weeks of all pages in memory and shrink little.
+    days = clean.select(*PAGE_KEYS, week.alias("week"), "report_date", "gsc_impressions").repartition(*PAGE_KEYS)
+    by_week = days.groupBy(*PAGE_KEYS, "week").agg(F.min("report_date").alias("first"), F.sum("gsc_impressions").alias("n"))
+    sums = [F.coalesce(F.sum(F.when(F.col("week") == i, F.col("n"))), F.lit(0)) for i in range(n_weeks)]
+    pages = by_week.groupBy(*PAGE_KEYS).agg(F.min("first").alias("first"), F.array(*sums).alias("all_weeks"))
 
     def total(first: Column, n: int) -> Column:
         return F.aggregate(F.slice("all_weeks", first, n), F.lit(0).cast("long"), lambda a, b: a + b)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
+from contentscope.operators.forecast import weekly_origins
 from contentscope.operators.page_age import observed_blocks
 from contentscope.operators.traffic_days import every_day
 
@@ -33,3 +35,12 @@ def test_every_day_shuffles_once_by_page(spark, capsys):
     days = every_day(daily(spark).withColumn("reasons", F.array().cast("array<string>")))
     assert len(shuffles(days, capsys)) == 1
     assert days.agg(F.count("*"), F.sum("x")).first() == (119, 1770)
+
+
+def test_weeks_are_summed_after_the_only_shuffle(spark, capsys):
+    rows = weekly_origins(daily(spark), dt.date(2026, 3, 1), 1, 1)
+    capsys.readouterr()
+    rows.explain()
+    _, before = capsys.readouterr().out.split("Exchange")  # plans are printed from the last step to the first
+    assert "Aggregate" not in before
+    assert [(r["client_hash_id"], r["last_impressions"]) for r in rows.orderBy("client_hash_id").collect()] == [("c0", 630), ("c1", 644)]
