@@ -43,12 +43,17 @@ def checked_daily(daily: DataFrame, clients: DataFrame, end: dt.date, lag: int =
 #: Up to so many hashes are sent to every executor (some 100 MB). With more, rows are shuffled to them.
 SENT_KEYS = 4_000_000
 
+#: Hashes that one task counts. They take ten times the room in memory that they take when shuffled, so Spark's own
+#: choice, which goes by the latter, gives a task more than it can hold.
+COUNTED_KEYS = 1_000_000
+
 
 def repeated_keys(rows: DataFrame) -> DataFrame:
     """The values of ``_key`` that occur more than once, stored. Nothing but ``_key`` is shuffled."""
     spark = rows.sparkSession
     # Dealt out before they are counted: most keys are single, so counting within the input's splits would only fill memory.
-    counts = rows.select("_key").repartition("_key").groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
+    parts = -(-rows.count() // COUNTED_KEYS) or 1
+    counts = rows.select("_key").repartition(parts, "_key").groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
     found = store_and_reload(spark, counts.where("n > 1").select("_key"), new_work_path(spark, "repeated_keys"))
     return F.broadcast(found) if found.count() <= SENT_KEYS else found
 

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from contentscope.operators import deliveries
 from contentscope.operators.forecast import weekly_origins
 from contentscope.operators.page_age import observed_blocks
 from contentscope.operators.traffic_days import every_day
@@ -44,3 +45,13 @@ def test_weeks_are_summed_after_the_only_shuffle(spark, capsys):
     _, before = capsys.readouterr().out.split("Exchange")  # plans are printed from the last step to the first
     assert "Aggregate" not in before
     assert [(r["client_hash_id"], r["last_impressions"]) for r in rows.orderBy("client_hash_id").collect()] == [("c0", 630), ("c1", 644)]
+
+
+def test_each_task_counts_few_keys_whatever_the_session_s_partitions(spark, monkeypatch, capsys):
+    keys = daily(spark).select((F.col("gsc_impressions") % 50).alias("_key"))
+    counted = []
+    store = deliveries.store_and_reload
+    monkeypatch.setattr(deliveries, "COUNTED_KEYS", 4)
+    monkeypatch.setattr(deliveries, "store_and_reload", lambda spark, rows, path: counted.append(rows) or store(spark, rows, path))
+    assert sorted(r["_key"] for r in deliveries.repeated_keys(keys).collect()) == list(range(10))
+    assert any(keys.endswith(", 15") for keys in shuffles(counted[0], capsys))
