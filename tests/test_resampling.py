@@ -6,6 +6,8 @@ import random
 
 import pytest
 from contentscope.operators import metrics as M
+from contentscope.operators import resampling
+from contentscope.operators.ordering import Bucketing, tag_buckets
 from contentscope.operators.resampling import client_draws, difference_intervals, resampled_metrics
 from pyspark.sql import functions as F
 
@@ -46,3 +48,14 @@ def test_equal_scorers_differ_by_nothing_and_better_ones_by_more_than_chance(sco
     same, better = found["roc_auc", "good", "same"], found["roc_auc", "good", "chance"]
     assert (same["difference"], same["lower"], same["upper"], same["excludes_zero"]) == (0, 0, 0, False)
     assert better["lower"] < better["difference"] < better["upper"] and better["excludes_zero"]
+
+
+def test_a_ranking_is_cut_into_parts_and_not_repeated_for_each_resample(scored, monkeypatch):
+    def found():
+        return {(r["scorer"], r["resample"]): tuple(r)[2:] for r in resampled_metrics(scored, 60).collect()}
+
+    whole, ranked = found(), []
+    monkeypatch.setattr(resampling, "PART", Bucketing(rows_per_bucket=100))
+    monkeypatch.setattr(resampling, "tag_buckets", lambda rows, *a: ranked.append(rows.count()) or tag_buckets(rows, *a))
+    assert found() == whole and len(whole) == 3 * 61
+    assert ranked[0] <= scored.count()
