@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from contentscope.operators import metrics as M
@@ -192,3 +193,16 @@ def test_deep_forest_is_grown_in_groups_and_every_tree_votes(spark):
     trees = [tree for forest in model.model for tree in forest.trees]
     votes = [[tree.predictProbability(v)[1] for tree in trees] for v in map(Vectors.dense, scored[["x", "y"]].values[:20])]
     assert scored["probability"].head(20).tolist() == pytest.approx([sum(v) / 30 for v in votes])
+
+
+def test_forest_grows_the_same_trees_without_searching_each_row_from_the_root(spark, monkeypatch):
+    rows = spark.range(1000).select(*[(F.col("id") * p % 97).cast("double").alias(f"x{p}") for p in (3, 5, 7, 11)],
+                                    (F.col("id") * 3 % 97 > F.col("id") * 5 % 89).cast("int").alias("label"))
+    enc = ML.Encoding(ML.FeatureSpec(("x3", "x5", "x7", "x11"), ()), {})
+    grown = ML.fit_forest(rows, enc, "label", trees=10).model
+    assert grown.getCacheNodeIds() and grown.getMaxMemoryInMB() == ML.FOREST_STATISTICS_MB < 256
+    monkeypatch.setattr(ML, "RandomForestRegressor", lambda **params: RandomForestRegressor(
+        **params | {"cacheNodeIds": False, "maxMemoryInMB": 256}))
+    plain = ML.fit_forest(rows, enc, "label", trees=10).model
+    assert grown.totalNumNodes > 100
+    assert [t.toDebugString.split("\n", 1)[1] for t in grown.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.trees]
