@@ -16,7 +16,7 @@ from contentscope.sources.warehouse import days_before
 DAILY_KEYS = ("report_date", "client_hash_id", "content_hash_id")
 
 
-def checked_daily(daily: DataFrame, clients: DataFrame, end: dt.date, lag: int = 3) -> DataFrame:
+def checked_daily(daily: DataFrame, clients: DataFrame, end: dt.date, lag: int = 3, reused: bool = False) -> DataFrame:
     """The distinct daily rows, each with ``reasons`` for setting it aside (empty for a clean row).
 
     ``restated``: its key has several versions, and nothing tells which is
@@ -25,13 +25,17 @@ def checked_daily(daily: DataFrame, clients: DataFrame, end: dt.date, lag: int =
     ``month`` is taken from the date, whatever was delivered.
 
     Few keys occur more than once. Their hashes are looked up first, so that only
-    rows with such a hash are shuffled to be compared.
+    rows with such a hash are shuffled to be compared. If the result is ``reused``,
+    they are stored, so that they are found and compared only once.
     """
     rows = daily.withColumns({"month": F.date_format("report_date", "yyyy-MM"), "_key": F.xxhash64(*DAILY_KEYS)})
     repeated = repeated_keys(rows)
     single = rows.join(repeated, "_key", "left_anti").select(*DAILY_COLUMNS, F.lit(1).alias("_versions"))
-    several = (rows.join(repeated, "_key", "left_semi").select(*DAILY_COLUMNS).distinct()
+    # Dealt out by key first, so that one shuffle serves both steps and no task looks for copies that lie in other splits.
+    several = (rows.join(repeated, "_key", "left_semi").select(*DAILY_COLUMNS).repartition(*DAILY_KEYS).distinct()
                .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*DAILY_KEYS))))
+    if reused:
+        several = store_and_reload(daily.sparkSession, several, new_work_path(daily.sparkSession, "repeated_rows"))
     starts = clients.select("client_hash_id", "gsc_data_start")
     reasons = F.array_compact(F.array(
         F.when(F.col("_versions") > 1, "restated"),

@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,19 +73,23 @@ class FactStore:
         among all rows delivered so far. Rows delivered before change nothing.
         """
         dated = rows.withColumn("month", F.date_format("report_date", "yyyy-MM")).select(*DAILY_COLUMNS)
+        seen = Observation()  # gathered while the rows are written, so they aren't read again for it
+        dated = dated.observe(seen, F.max("report_date").alias("latest"), F.collect_set("month").alias("months"),
+                              F.count_if(F.col("report_date").isNull()).alias("undated"))
         write_folders(dated, f"{self.path}/delivered/{delivery}", mode="error")
+        if seen.get["undated"]:
+            raise TypeError(f"delivery {delivery} has {seen.get['undated']} rows without report_date")
         paths = [f"{self.path}/delivered/{i}" for i in range(1, delivery + 1)]
         parts = [self.spark.read.schema(dated.schema).parquet(path) for path in paths]
         # What reaches the driver has one row for each month.
         before = {r["month"]: r for r in self.log(delivery - 1).where(F.col("delivery") == delivery - 1).collect()} if delivery > 1 else {}
-        months = {r["month"]: r["latest"] for r in parts[-1].groupBy("month").agg(F.max("report_date").alias("latest")).collect()}
         previous = max((r["latest"] for r in before.values()), default=dt.date.min)
-        latest = max([previous, *months.values()])
-        touched = set(months)
+        latest = max(previous, seen.get["latest"] or previous)
+        touched = set(seen.get["months"])
         if before and latest > previous:  # rows that were too fresh until now
             touched |= {m for m in before if m >= month_of(days_before(previous, lag))}
         delivered = reduce(DataFrame.unionByName, parts).where(F.col("month").isin(sorted(touched)))
-        checked = checked_daily(delivered, clients, latest, lag)
+        checked = checked_daily(delivered, clients, latest, lag, reused=True)
         found = {r["month"]: r.asDict() for r in month_states(checked).collect()}
 
         log, changed = [], {"clean": [], "aside": []}

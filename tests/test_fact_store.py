@@ -8,7 +8,7 @@ import re
 
 import pytest
 from contentscope.operators.deliveries import checked_daily
-from contentscope.operators.fact_store import FactStore
+from contentscope.operators.fact_store import FactStore, month_states
 from contentscope.operators.warehouse import DAILY_COLUMNS
 from contentscope.sources.sinks import write_folders
 from contentscope.sources.warehouse import read_daily
@@ -77,3 +77,35 @@ def test_deliveries_are_written_as_they_come(spark, deliveries, tmp_path, monkey
                         lambda rows, path, **options: (written.append(path), write_folders(rows, path, **options)))
     FactStore(spark, str(tmp_path), deliveries[0].schema).take(deliveries[0], clients, 1)
     assert written == [f"{tmp_path}/{kind}/1" for kind in ("delivered", "clean", "aside")]
+
+
+def test_repeated_rows_are_compared_once_for_each_delivery(spark, deliveries, tmp_path, monkeypatch, capsys):
+    clients = spark.createDataFrame([("c", Y(2025, 1, 1))], "client_hash_id string, gsc_data_start date")
+    checked = []
+    monkeypatch.setattr("contentscope.operators.fact_store.month_states", lambda rows: checked.append(rows) or month_states(rows))
+    store = FactStore(spark, str(tmp_path / "fact"), deliveries[0].schema)
+    for number in (1, 2):
+        store.take(deliveries[number], clients, number)
+        capsys.readouterr()
+        checked[-1].explain()
+        assert "Window" not in capsys.readouterr().out  # versions are counted there
+    assert {(r["month"], r["clean_rows"], r["rewritten"]) for r in store.log(2).where("delivery = 2").collect()} == {
+        ("2026-01", 1, False), ("2026-03", 0, False)}
+
+
+def test_repeated_rows_are_shuffled_once(spark, deliveries, capsys):
+    clients = spark.createDataFrame([("c", Y(2025, 1, 1))], "client_hash_id string, gsc_data_start date")
+    found = checked_daily(deliveries[1].unionByName(deliveries[2]), clients, Y(2026, 3, 9))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(report_date") == 1
+    assert found.count() == 2
+
+
+def test_rows_without_a_date_are_refused(spark, deliveries, tmp_path):
+    clients = spark.createDataFrame([("c", Y(2025, 1, 1))], "client_hash_id string, gsc_data_start date")
+    undated = deliveries[0].withColumn("report_date", F.lit(None).cast("date"))
+    store = FactStore(spark, str(tmp_path / "fact"), undated.schema)
+    with pytest.raises(TypeError):
+        store.take(deliveries[0].unionByName(undated), clients, 1)
+    assert not (tmp_path / "fact" / "log").exists()
