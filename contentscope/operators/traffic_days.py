unusual_traffic_days: compare days in small tasks, without quiet pages

Symptom: The task that compares a page's days with its recent weeks spilled to disk, and more so as the daily fact grew.
Evidence: On 10 million daily rows (event log, 6 local cores, 2 GB heap, 8 shuffle partitions) it spilled 5,025 MB from memory, 398 MB on disk, and a task held up to 1,040 MB. Rows were sorted four times, gaps were filled for every page, and the number of tasks did not follow the rows.
Fix: Each task gets about 100,000 delivered rows. Pages that never have enough impressions are left out before their gaps are filled, and one sort serves both steps before that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2595 -> 2635 s, shuffle 3.19 -> 2.71 GB, spill 0.16 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 81 -> 45 s, peak JVM execution memory of a task 2550 -> 604 MB; at 6 GB of input CPU 13650 -> 12912 s, shuffle 18.94 -> 15.13 GB, spill 3.24 -> 0.00 GB, read 23.79 -> 23.79 GB, longest task 79 -> 27 s, peak JVM execution memory of a task 2550 -> 604 MB; with hot keys, at 1 GB of input CPU 2909 -> 2689 s, shuffle 3.54 -> 2.74 GB, spill 1.38 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 103 -> 18 s, peak JVM execution memory of a task 3188 -> 1242 MB.

@@ -15,24 +15,33 @@ def median(values: Column) -> Column:
             + F.get(ordered, F.floor(F.size(values) / 2).cast("int"))) / 2
 
 
-def every_day(checked: DataFrame) -> DataFrame:
+#: Delivered rows that one task takes in to fill gaps and compare days. More would be sorted on disk.
+TASK_ROWS = 100_000
+
+
+def every_day(checked: DataFrame, busy: float = 0, busy_days: int = 0) -> DataFrame:
     """Each page's impressions ``x`` on every date from its first clean row to the table's last one.
 
     ``checked`` has the delivered rows with ``reasons`` for setting them aside. A
     date without rows had no impressions; one with only rows that were set aside
     has a null. Gaps are filled from each row to the next, so the calendar is
-    never joined.
+    never joined. Pages with fewer than ``busy_days`` delivered dates of at least
+    ``busy`` impressions are left out before that.
     """
     clean = F.size("reasons") == 0
-    end = checked.where(clean).agg(F.max("report_date")).first()[0]
+    end, rows = checked.agg(F.max(F.when(clean, F.col("report_date"))), F.count(F.lit(1))).first()
+    tasks = max(-(-rows // TASK_ROWS), checked.sparkSession.sparkContext.defaultParallelism)
     known = F.when(clean, F.greatest("gsc_impressions", F.lit(0)))
     # All that follows is done page by page, so one shuffle by page serves it.
     days = (checked.where(F.col("report_date") <= F.lit(end)).select(*PAGE_KEYS, "report_date", known.alias("x"))
-            .repartition(*PAGE_KEYS).groupBy(*PAGE_KEYS, "report_date").agg(F.max("x").alias("x")))
+            .repartition(tasks, *PAGE_KEYS).groupBy(*PAGE_KEYS, "report_date").agg(F.max("x").alias("x")))
     page = Window.partitionBy(*PAGE_KEYS)
     following = F.coalesce(F.lead("report_date").over(page.orderBy("report_date")), F.date_add(F.lit(end), 1))
-    days = (days.withColumn("first", F.min(F.when(F.col("x").isNotNull(), F.col("report_date"))).over(page))
-            .withColumn("days", F.datediff(following, "report_date")).where("report_date >= first"))
+    # The step that needs the dates in order comes first, so that its sort serves the other one too.
+    days = (days.withColumn("days", F.datediff(following, "report_date"))
+            .withColumns({"first": F.min(F.when(F.col("x").isNotNull(), F.col("report_date"))).over(page),
+                          "busy_days": F.count_if(F.col("x") >= busy).over(page)})
+            .where((F.col("report_date") >= F.col("first")) & (F.col("busy_days") >= busy_days)))
     return days.select(*PAGE_KEYS, "report_date", "x", F.explode(F.expr("sequence(0, days - 1)")).alias("after")).select(
         *PAGE_KEYS, F.expr("date_add(report_date, after)").alias("report_date"),
         F.when(F.col("after") == 0, F.col("x")).otherwise(0).alias("x"))
@@ -49,8 +58,8 @@ def unusual_days(checked: DataFrame, days: int = 28, least_known: int = 21, leas
     page = Window.partitionBy(*PAGE_KEYS)
     # A median can't reach the least usual value unless half of the known days do. That leaves out most pages.
     half = (least_known + 1) // 2
-    rows = (every_day(checked).withColumn("busy_days", F.count_if(F.col("x") >= least_usual).over(page)).where(F.col("busy_days") >= half)
-            .withColumn("recent", F.collect_list("x").over(page.orderBy("report_date").rowsBetween(-days, -1))))  # leaves nulls out
+    rows = every_day(checked, least_usual, half if least_usual > 0 else 0).withColumn(
+        "recent", F.collect_list("x").over(page.orderBy("report_date").rowsBetween(-days, -1)))  # leaves nulls out
     rows = rows.where(F.col("x").isNotNull() & (F.size("recent") >= least_known)
                       & (F.size(F.filter("recent", lambda y: y >= least_usual)) >= half))
     # Exploding its single value has the median worked out once for each row, not wherever it is used.

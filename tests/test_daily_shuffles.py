@@ -7,10 +7,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from contentscope.operators import deliveries
+from contentscope.operators import deliveries, traffic_days
 from contentscope.operators.forecast import weekly_origins
 from contentscope.operators.page_age import observed_blocks
-from contentscope.operators.traffic_days import every_day
+from contentscope.operators.traffic_days import every_day, unusual_days
 
 
 def daily(spark):
@@ -38,6 +38,24 @@ def test_every_day_shuffles_once_by_page(spark, capsys):
     assert days.agg(F.count("*"), F.sum("x")).first() == (119, 1770)
 
 
+def test_odd_days_are_found_with_two_sorts_in_small_tasks(spark, monkeypatch, capsys):
+    # Page 0 leaps on its last day, page 1 never has enough impressions, and page 2 has none that are known.
+    n = F.when(F.col("page") == 1, 9).when(F.col("day") == 59, 900).otherwise(30)
+    checked = spark.range(180).selectExpr("id % 3 page", "int(id / 3) day").select(
+        F.expr("date_add(date'2026-01-01', day)").alias("report_date"), F.concat(F.lit("c"), F.col("page") % 2).alias("client_hash_id"),
+        F.col("page").cast("string").alias("content_hash_id"), n.cast("long").alias("gsc_impressions"),
+        F.when(F.col("page") == 2, F.array(F.lit("restated"))).otherwise(F.array().cast("array<string>")).alias("reasons"))
+    monkeypatch.setattr(traffic_days, "TASK_ROWS", 2)
+    found = unusual_days(checked)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\bSort \[", plan)) == 2
+    assert re.findall(r"Exchange hashpartitioning\([^)]*, (\d+)\)", plan) == ["90"]
+    assert [(r["content_hash_id"], r["impressions"], r["direction"]) for r in found.collect()] == [("0", 900, "spike")]
+    assert every_day(checked).count() == 120 and every_day(checked, 10, 11).count() == 60
+
+
 def test_weeks_are_summed_after_the_only_shuffle(spark, capsys):
     rows = weekly_origins(daily(spark), dt.date(2026, 3, 1), 1, 1)
     capsys.readouterr()
