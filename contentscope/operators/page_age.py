@@ -23,6 +23,8 @@ def observed_blocks(clean: DataFrame, content: DataFrame, end: dt.date, days: in
     block = F.floor(F.datediff("report_date", "created") / days).cast("int")
     # Rows dated before a page was made fall into negative blocks. They count only for its first date.
     totals = rows.groupBy("content_hash_id", block.alias("age_block")).agg(F.sum("n").alias("n"), F.min("report_date").alias("first"))
+    # Both uses below read the few totals, not the daily rows.
+    totals = store_and_reload(clean.sparkSession, totals, new_work_path(clean.sparkSession, "age_block_totals"))
     seen = totals.groupBy("content_hash_id").agg(F.min("first").alias("first")).join(pages, "content_hash_id")
     from_block = F.greatest(F.ceil((F.datediff("first", "created") - late) / days), F.lit(0)).cast("int")
     to_block = (F.floor((F.datediff(F.lit(end), "created") + 1) / days) - 1).cast("int")

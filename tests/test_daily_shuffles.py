@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from contentscope.operators import deliveries, traffic_days
+from contentscope.operators import deliveries, page_age, traffic_days
 from contentscope.operators.forecast import weekly_origins
 from contentscope.operators.page_age import observed_blocks
 from contentscope.operators.traffic_days import every_day, unusual_days
@@ -32,6 +32,19 @@ def test_page_ages_are_summed_without_a_shuffle_by_date(spark, capsys):
     assert [(r["age_block"], r["total"]) for r in blocks.orderBy("age_block").collect()] == [(0, 210), (1, 660)]
 
 
+def test_page_ages_read_the_daily_rows_once(spark, monkeypatch, capsys):
+    content = spark.sql("select '0' content_hash_id, 'article' content_type, date'2026-01-01' content_created_at")
+    stored, store = [], page_age.store_and_reload
+    monkeypatch.setattr(page_age, "store_and_reload", lambda spark, rows, path: stored.append(rows) or store(spark, rows, path))
+    unknown = daily(spark).withColumns({"content_hash_id": F.lit(None).cast("string"), "gsc_impressions": F.lit(None).cast("long")})
+    blocks = observed_blocks(daily(spark).unionByName(unknown), content, F.lit("2026-03-01").cast("date"), 30, 7)
+    assert len(stored) == 1 and not any("report_date" in keys for keys in shuffles(stored[0], capsys))
+    capsys.readouterr()
+    blocks.explain()
+    assert "Range" not in capsys.readouterr().out  # the made-up daily rows
+    assert [(r["total"], r["before"]) for r in blocks.orderBy("age_block").collect()] == [(210, None), (660, 210)]
+
+
 def test_every_day_shuffles_once_by_page(spark, capsys):
     days = every_day(daily(spark).withColumn("reasons", F.array().cast("array<string>")))
     assert len(shuffles(days, capsys)) == 1
